@@ -1,0 +1,22 @@
+"""Join helpers that keep broadcasts behind an explicit size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (rows) shipped to every task.  Lookups above it join by shuffle, where
+# adaptive execution still converts to a broadcast if the runtime size turns out small
+# and splits skewed keys of the event side.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows per partition and only counts them, so
+    it is cheap for a lookup and bounded for a large table.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
