@@ -151,3 +151,46 @@ def name_directory(spark, root):
     use_utc(spark)
     return timelines.name_directory(read_table(spark, root, USERS), read_table(spark, root, COURSES),
                                     read_table(spark, root, DISCUSSIONS))
+
+
+def live_dashboard(spark, root):
+    """Every live metric of both feeds at their latest event times, as one snapshot."""
+    from campusflow.operators.dashboard import activity_metric_rows, payment_metric_rows
+    lms = lms_events(spark, root)
+    pay = payment_events(spark, root)
+    act = activity_metric_rows(lms, read_table(spark, root, USERS), read_table(spark, root, COURSES),
+                               read_table(spark, root, DISCUSSIONS),
+                               lms.agg(F.max("timecreated")).scalar())
+    money = payment_metric_rows(pay, read_table(spark, root, ENROL_METHODS),
+                                read_table(spark, root, COURSES), pay.agg(F.max("created")).scalar())
+    return (act.withColumn("feed", F.lit("lms"))
+            .unionByName(money.withColumn("feed", F.lit("payment")))
+            .select("feed", "metric", "member", "value"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# lookup queries return; the tests compare the DataFrame results with it.
+LOOKUP_USERS_SQL = """
+SELECT id AS user_id, firstname || ' ' || lastname AS fullname FROM lms_users
+"""
+
+LOOKUP_COURSES_SQL = """
+SELECT id AS course_id, fullname AS course_name FROM courses WHERE format = 'topics'
+"""
+
+LOOKUP_DISCUSSIONS_SQL = """
+SELECT id AS discussion_id, name AS discussion_title FROM forum_discussions
+"""
+
+ENROL_COURSE_LOOKUP_SQL = """
+SELECT e.id AS enrol_id, e.courseid AS course_id, c.fullname AS course_name
+FROM enrol_methods e LEFT JOIN courses c ON c.id = e.courseid AND c.format = 'topics'
+"""
+
+NAME_DIRECTORY_SQL = """
+SELECT 'user' AS kind, id, firstname || ' ' || lastname AS name FROM lms_users
+UNION ALL
+SELECT 'course' AS kind, id, fullname AS name FROM courses WHERE format = 'topics'
+UNION ALL
+SELECT 'discussion' AS kind, id, name FROM forum_discussions
+"""

@@ -208,7 +208,8 @@ def next_offsets(spark, root, read: DataFrame | None = None, previous: DataFrame
     return topics.next_offsets(read if read is not None else read_inbound(spark, root), previous)
 
 
-def _land(spark, root, kind: str, run_ts=None, previous=None, work=None) -> tuple[str, str]:
+def _land(spark, root, kind: str, run_ts=None, previous=None, work=None,
+          rows_per_file: int = landing.LANDING_ROWS_PER_FILE) -> tuple[str, str]:
     """One landing run of a route; returns (landing folder, positions folder)."""
     from campusflow.operators.relay import clean_messages
     use_utc(spark)
@@ -229,7 +230,7 @@ def _land(spark, root, kind: str, run_ts=None, previous=None, work=None) -> tupl
                         F.to_json(F.col("cleaned")).alias("body"),
                         F.col("value").alias("original"), "timestamp"))
     out = f"{work}/{kind}"
-    landing.land_events(rows, out, run_ts)
+    landing.land_events(rows, out, run_ts, rows_per_file=rows_per_file)
     # Save the read position only after the write has committed.
     saved = spark.createDataFrame(
         [(t, p, e) for (t, p), e in ends.items()], "topic string, partition int, next_offset bigint")
@@ -330,3 +331,203 @@ def conformed_raw_tables(spark, root) -> dict:
                                                           schemas.RAW_DISCUSSION),
     }
     return out
+
+
+# ---- the daily build ----------------------------------------------------------------
+
+def _saved_positions(spark, path):
+    return spark.read.parquet(path) if tables_io.table_exists(spark, path) else None
+
+
+# Landing file size of the daily build: large files for the warehouse path (the small
+# landing jobs keep about ten rows per file, as the downstream loader expects).
+BUILD_ROWS_PER_FILE = 500_000
+
+
+def build_warehouse(spark, root, run_ts=None, warehouse_root=None,
+                    rows_per_file: int = BUILD_ROWS_PER_FILE):
+    """Daily build: land the routes from the saved positions, snapshot the reference tables,
+    load raw once, rebuild staging and dimensions, and merge new rows into both facts.
+
+    Re-running on the same ``warehouse_root`` lands only newer messages and leaves the
+    facts unchanged when nothing is new.  Returns one row per table with its row count.
+    """
+    use_utc(spark)
+    wh = warehouse_root or new_work_dir(spark, "warehouse")
+    run_ts = run_ts or _default_run_ts(spark, root)
+    stamp = run_ts.strftime("%Y%m%dT%H%M%S")
+    raw, stg, mart = f"{wh}/raw_layer", f"{wh}/staging_layer", f"{wh}/mart_layer"
+
+    # Land the three routes from the saved positions; positions are saved after the write.
+    for kind in ("lms", "payment", "error"):
+        positions = f"{wh}/positions/{kind}"
+        previous = _saved_positions(spark, positions)
+        _, saved = _land(spark, root, kind, run_ts, previous, f"{wh}/landing", rows_per_file)
+        tables_io.materialize(spark.read.parquet(saved), positions)
+
+    # Reference tables, credentials left out.
+    from campusflow.schemas import CREDENTIAL_COLUMNS
+    for name in REFERENCE_TABLES:
+        snapshot.snapshot_table(lambda n=name: read_table(spark, root, n), f"{raw}/{name}",
+                                CREDENTIAL_COLUMNS.get(name, ()))
+
+    # Raw event tables: each committed landing file loaded once.
+    if tables_io.table_exists(spark, f"{wh}/landing/lms"):
+        landing.load_landed_files(
+            spark, f"{wh}/landing/lms", f"{LANDED_LMS_DDL}, date string, hour string",
+            f"{raw}/moodle_events", f"{wh}/_checkpoints/raw-lms",
+            transform=lambda s: s.drop("partition", "offset", "date", "hour"))
+    if tables_io.table_exists(spark, f"{wh}/landing/payment"):
+        landing.load_landed_files(
+            spark, f"{wh}/landing/payment", spark.read.parquet(f"{wh}/landing/payment").schema,
+            f"{raw}/stripe_events", f"{wh}/_checkpoints/raw-payments",
+            transform=lambda s: s.drop("partition", "offset", "date", "hour"))
+
+    # Staging and dimensions, rebuilt in full.
+    ref = {n: spark.read.parquet(f"{raw}/{n}") for n in REFERENCE_TABLES}
+    staged = {
+        "stg_course": models.stg_course(ref[COURSES]),
+        "stg_category": models.stg_category(ref[CATEGORIES]),
+        "stg_enrol": models.stg_enrol(ref[ENROL_METHODS]),
+        "stg_discussion": models.stg_discussion(ref[DISCUSSIONS]),
+        "stg_user": models.stg_user(ref[USERS]),
+    }
+    for name, df in staged.items():
+        tables_io.materialize(df, f"{stg}/{name}")
+    s = {n: spark.read.parquet(f"{stg}/{n}") for n in staged}
+    lms_raw = spark.read.schema(schemas.LMS_EVENT).parquet(f"{raw}/moodle_events") \
+        if tables_io.table_exists(spark, f"{raw}/moodle_events") else None
+    pay_raw = spark.read.parquet(f"{raw}/stripe_events") \
+        if tables_io.table_exists(spark, f"{raw}/stripe_events") else None
+    if lms_raw is not None:
+        (models.stg_lms_events(lms_raw).withColumn("day", F.to_date("timecreated"))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{stg}/stg_moodle_events"))
+    if pay_raw is not None:
+        (models.stg_payment_events(pay_raw).withColumn("day", F.to_date("created"))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{stg}/stg_stripe_events"))
+    dims = {
+        "dim_course": models.dim_course(s["stg_course"]),
+        "dim_category": models.dim_category(s["stg_category"]),
+        "dim_discussion": models.dim_discussion(s["stg_discussion"]),
+        "dim_user": models.dim_user(s["stg_user"]),
+        "dim_date": models.dim_date(spark, messages=read_inbound(spark, root).select("timestamp")),
+    }
+    for name, df in dims.items():
+        tables_io.materialize(df, f"{mart}/{name}")
+
+    # Facts: rows newer than each table's latest time, merged by key into touched days.
+    if lms_raw is not None:
+        fact = facts.fact_lms_events(
+            spark.read.parquet(f"{stg}/stg_moodle_events").drop("day"), s["stg_course"],
+            s["stg_category"])
+        load_fact_incremental(spark, fact, f"{mart}/fact_moodle_events", "moodle_event_id",
+                              LMS_CLUSTER, FACT_LMS_DDL, f"{wh}/_staging/fact_moodle_events-{stamp}")
+    if pay_raw is not None:
+        fact = facts.fact_payments(
+            spark.read.parquet(f"{stg}/stg_stripe_events").drop("day"), s["stg_enrol"],
+            s["stg_course"])
+        load_fact_incremental(spark, fact, f"{mart}/fact_stripe_events", "stripe_event_id",
+                              PAYMENT_CLUSTER, FACT_PAYMENT_DDL,
+                              f"{wh}/_staging/fact_stripe_events-{stamp}")
+
+    tables = [("raw_layer", n, f"{raw}/{n}") for n in (*REFERENCE_TABLES, "moodle_events", "stripe_events")]
+    tables += [("staging_layer", n, f"{stg}/{n}") for n in (*staged, "stg_moodle_events", "stg_stripe_events")]
+    tables += [("mart_layer", n, f"{mart}/{n}") for n in (*dims, "fact_moodle_events", "fact_stripe_events")]
+    counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(layer).alias("layer"), F.lit(n).alias("table"), "rows")
+              for layer, n, p in tables if tables_io.table_exists(spark, p)]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# staging, dimension and position queries return; the tests compare with it.
+STG_COURSE_SQL = """
+SELECT id, category, shortname, fullname, format, visible <> 0 AS visible,
+       make_timestamp(startdate * 1000000) AS startdate, make_timestamp(enddate * 1000000) AS enddate,
+       make_timestamp(timecreated * 1000000) AS timecreated,
+       make_timestamp(timemodified * 1000000) AS timemodified
+FROM courses
+"""
+
+STG_CATEGORY_SQL = """
+SELECT id, name, parent, coursecount, visible <> 0 AS visible,
+       make_timestamp(timemodified * 1000000) AS timemodified
+FROM course_categories
+"""
+
+STG_ENROL_SQL = """
+SELECT id, enrol, status, courseid, name, enrolperiod, enrolstartdate, enrolenddate, cost, currency,
+       make_timestamp(timecreated * 1000000) AS timecreated,
+       make_timestamp(timemodified * 1000000) AS timemodified
+FROM enrol_methods
+"""
+
+STG_DISCUSSION_SQL = """
+SELECT id, course, name, userid, usermodified, make_timestamp(timemodified * 1000000) AS timemodified
+FROM forum_discussions
+"""
+
+STG_USER_SQL = """
+SELECT id, auth, deleted <> 0 AS deleted, username, firstname, lastname, email,
+       emailstop <> 0 AS emailstop, phone1, phone2, institution, city, country,
+       make_timestamp(firstaccess * 1000000) AS firstaccess,
+       make_timestamp(lastlogin * 1000000) AS lastlogin,
+       make_timestamp(timecreated * 1000000) AS timecreated,
+       make_timestamp(timemodified * 1000000) AS timemodified
+FROM lms_users
+"""
+
+DIM_COURSE_SQL = """
+SELECT id AS course_id, shortname, fullname, format, make_timestamp(startdate * 1000000) AS startdate,
+       make_timestamp(enddate * 1000000) AS enddate, visible <> 0 AS visible
+FROM courses WHERE format = 'topics'
+"""
+
+DIM_CATEGORY_SQL = """
+SELECT id AS category_id, name AS category_name, parent, coursecount, visible <> 0 AS visible
+FROM course_categories
+"""
+
+DIM_DISCUSSION_SQL = """
+SELECT id AS discussion_id, course AS course_id, name AS discussion_name, userid AS creator_user_id,
+       usermodified AS last_modified_by, make_timestamp(timemodified * 1000000) AS last_modified_at
+FROM forum_discussions
+"""
+
+DIM_USER_SQL = """
+SELECT id AS user_id, username, firstname, lastname, email, phone1, institution, city, country,
+       make_timestamp(firstaccess * 1000000) AS firstaccess,
+       make_timestamp(lastlogin * 1000000) AS lastlogin,
+       make_timestamp(timecreated * 1000000) AS timecreated,
+       make_timestamp(timemodified * 1000000) AS timemodified,
+       CAST(make_timestamp(lastlogin * 1000000) AS DATE) AS lastlogin_date
+FROM lms_users WHERE deleted = 0
+"""
+
+DIM_DATE_SQL = """
+WITH bounds AS (
+  SELECT least(DATE '2025-01-01', min(CAST(timezone('UTC', "timestamp") AS DATE))) AS lo,
+         greatest(DATE '2026-01-01', max(CAST(timezone('UTC', "timestamp") AS DATE))) AS hi
+  FROM inbound_messages
+), days AS (
+  SELECT CAST(d AS DATE) AS d
+  FROM bounds, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) t(d)
+)
+SELECT d AS date_key, strftime(d, '%Y-%m-%d') AS full_date, strftime(d, '%A') AS day_of_week,
+       strftime(d, '%a') AS day_of_week_short, strftime(d, '%Y-%m') AS year_month,
+       strftime(d, '%B') AS month, strftime(d, '%Y') AS year, CAST(year(d) AS BIGINT) AS year_number,
+       CASE WHEN dayofweek(d) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS is_weekday_or_weekend
+FROM days
+"""
+
+NEXT_OFFSETS_SQL = """
+SELECT topic, "partition", max("offset") + 1 AS next_offset
+FROM inbound_messages GROUP BY topic, "partition"
+"""
+
+SNAPSHOT_USERS_SQL = """
+SELECT * EXCLUDE (password, secret) FROM lms_users
+"""
