@@ -37,7 +37,8 @@ def breaching_windows(events: DataFrame, time_col: str,
 
 
 def run_alert_stream(env: DataFrame, feed: str, out: str, checkpoint: str,
-                     trigger: dict | None = None, tz: str = LOCAL_TZ) -> StreamingQuery:
+                     trigger: dict | None = None, tz: str = LOCAL_TZ,
+                     threshold: int = timelines.ALERT_THRESHOLD) -> StreamingQuery:
     """Start the alert query of one feed.
 
     Each micro-batch with a breach writes its updated windows to ``out/alerts`` and one
@@ -45,7 +46,7 @@ def run_alert_stream(env: DataFrame, feed: str, out: str, checkpoint: str,
     id, so a replayed batch overwrites its own output.
     """
     events, time_col = feed_events(env, feed)
-    alerts = breaching_windows(drop_late_events(events, time_col), time_col)
+    alerts = breaching_windows(drop_late_events(events, time_col), time_col, threshold)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
