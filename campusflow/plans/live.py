@@ -156,8 +156,14 @@ def name_directory(spark, root):
 def live_dashboard(spark, root):
     """Every live metric of both feeds at their latest event times, as one snapshot."""
     from campusflow.operators.dashboard import activity_metric_rows, payment_metric_rows
-    lms = lms_events(spark, root)
-    pay = payment_events(spark, root)
+    from campusflow.session import new_work_dir
+    # Parse the feed once: every metric below reads the narrow event tables written here.
+    work = new_work_dir(spark, "dashboard")
+    cleaned = cleaned_feed(spark, root)
+    parse.parse_lms_stream(cleaned).write.parquet(f"{work}/lms_events")
+    parse.parse_payment_stream(cleaned).write.parquet(f"{work}/payment_events")
+    lms = spark.read.parquet(f"{work}/lms_events")
+    pay = spark.read.parquet(f"{work}/payment_events")
     act = activity_metric_rows(lms, read_table(spark, root, USERS), read_table(spark, root, COURSES),
                                read_table(spark, root, DISCUSSIONS),
                                lms.agg(F.max("timecreated")).scalar())

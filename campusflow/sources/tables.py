@@ -26,7 +26,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer input splits than cores.
+
+    A feed stored as a few large, unsplittable files would otherwise parse on a handful of
+    tasks.  A scan of many files already has enough splits and is left as it is, so large
+    inputs are never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_inbound(spark: SparkSession, root: str) -> DataFrame:
     """The inbound message envelope: ``value, topic, partition, offset, timestamp``."""
-    return read_table(spark, root, INBOUND).select(
+    env = read_table(spark, root, INBOUND).select(
         "value", "topic", "partition", "offset", "timestamp")
+    return spread(env)
