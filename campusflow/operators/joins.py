@@ -5,18 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (rows) shipped to every task.  Lookups above it join by shuffle, where
-# adaptive execution still converts to a broadcast if the runtime size turns out small
-# and splits skewed keys of the event side.
+# Largest lookup shipped to every task, as stored bytes of its source files and as rows.
+# Lookups above the bounds join by shuffle; adaptive execution still converts such a join
+# to a broadcast when the runtime size turns out small, and splits skewed event keys.
+MAX_BROADCAST_FILE_BYTES = 64 * 1024 * 1024
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+def source_bytes(df: DataFrame) -> int | None:
+    """Total size of the files ``df`` reads (an upper bound of what it holds), or None
+    when it does not read files.  Only file lengths are listed, never their contents."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    sizes = df.sparkSession.read.format("binaryFile").load(files).select("length")
+    return int(sizes.agg(F.sum("length")).first()[0] or 0)
 
-    The check reads at most ``max_rows + 1`` rows per partition and only counts them, so
-    it is cheap for a lookup and bounded for a large table.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_FILE_BYTES,
+                       max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is proven small.
+
+    For a file-backed lookup the proof is the stored size of its source files; otherwise
+    at most ``max_rows + 1`` rows per partition are counted.
     """
+    size = source_bytes(df)
+    if size is not None:
+        return F.broadcast(df) if size <= max_bytes else df
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
