@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campusflow.functions.time import LOCAL_TZ
 from campusflow.operators import parse, relay, reports, timelines

@@ -42,8 +42,8 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs that write intermediate tables, stream checkpoints or outboxes put them under
     this folder so that any executor can read them after a failure.  On a local master
-    with no setting, a fresh local folder is created and recorded in the session; on a
-    cluster the setting is required.
+    with no setting, a fresh local folder is created and set as the context's checkpoint
+    folder; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -54,7 +54,6 @@ def shared_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="campusflow-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

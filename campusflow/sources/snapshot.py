@@ -6,7 +6,6 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SNAPSHOT_ATTEMPTS = 3
 

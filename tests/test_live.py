@@ -1,7 +1,6 @@
 """Live metrics, boards, presence, sessions and timelines on small hand-built inputs,
 plus brute-force checks on the sample tables."""
 
-import datetime as dt
 
 import pandas as pd
 from pyspark.sql import functions as F
