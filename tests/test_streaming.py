@@ -77,3 +77,31 @@ def test_watermark_drops_late_rows_per_window(spark):
     assert updated == [240, 300]
     outbox = spark.read.parquet(f"{work}/out/outbox").collect()
     assert all(m["message"].startswith("[Sliding Moodle Alert]\n• ") for m in outbox)
+
+
+def test_live_activity_metrics_stream_equals_batch(spark, data_dir):
+    from campusflow.operators.dashboard import activity_metric_rows
+    from campusflow.plans import live as live_plans
+    from campusflow.streaming import live_metrics
+
+    root = f"{data_dir}/sf0.001"
+    env = spark.read.parquet(f"{root}/inbound_messages.parquet")
+    work = tempfile.mkdtemp(prefix="live-")
+    src = _write_batches(env, 3, f"{work}/src")
+    tables = {n: spark.read.parquet(f"{root}/{t}.parquet") for n, t in
+              (("users", "lms_users"), ("courses", "courses"), ("discussions", "forum_discussions"))}
+    out, cp = f"{work}/out", f"{work}/cp"
+    # Stop after the first batches, then resume from the checkpoint.
+    q = live_metrics.run_live_activity_metrics(_stream(spark, src), lambda: tables, out, cp,
+                                               {"processingTime": "1 second"})
+    q.processAllAvailable()
+    q.stop()
+    q = live_metrics.run_live_activity_metrics(_stream(spark, src), lambda: tables, out, cp, DRAIN)
+    q.awaitTermination()
+    served = live_metrics.served_metrics(spark, out).select("metric", "member", "value")
+    events = live_plans.lms_events(spark, root)
+    as_of = events.agg(F.max("timecreated")).first()[0]
+    batch = activity_metric_rows(events, tables["users"], tables["courses"], tables["discussions"],
+                                 F.lit(as_of).cast("timestamp"))
+    assert served.count() == batch.count()
+    assert served.exceptAll(batch).count() == 0
