@@ -65,3 +65,46 @@ def alert_messages(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> DataFr
 def dead_letter_report(spark: SparkSession, root: str) -> DataFrame:
     """Error-route messages per day and reason, with their share of the day's messages."""
     return reports.dead_letter_report(cleaned_feed(spark, root))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the sliding
+# counts: an independent statement of the relay's routing rules (UTF-8 JSON object, no
+# repeated key, the effective event name) and of the 5-minute windows sliding by 1 minute.
+_ROUTABLE_BODIES_SQL = """
+WITH bodies AS (
+  SELECT "partition" AS p, "offset" AS o, try(decode(value)) AS j FROM inbound_messages
+), objects AS (
+  SELECT p, o, j, json_keys(j) AS k FROM bodies
+  WHERE j IS NOT NULL AND json_valid(j) AND json_type(j) = 'OBJECT'
+), named AS (
+  SELECT p, o, j,
+         CASE WHEN list_contains(k, 'eventname') THEN json_extract_string(j, '$.eventname')
+              WHEN list_contains(k, 'type') THEN json_extract_string(j, '$.type') END AS name
+  FROM objects WHERE len(k) = len(list_distinct(k))
+)
+"""
+
+_EPOCH_SQL = """CASE WHEN json_type(j, '$.{field}') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+  THEN make_timestamp(CAST(floor(CAST(json_extract(j, '$.{field}') AS DOUBLE) * 1000000) AS BIGINT)) END"""
+
+_WINDOWS_SQL = """
+, windows AS (
+  SELECT date_trunc('minute', t) - to_minutes(CAST(r.k AS BIGINT)) AS window_start
+  FROM timed, range(5) r(k) WHERE t IS NOT NULL
+)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS events
+FROM windows GROUP BY window_start
+"""
+
+LMS_SLIDING_COUNTS_SQL = (_ROUTABLE_BODIES_SQL + """
+, timed AS (
+  SELECT """ + _EPOCH_SQL.format(field="timecreated") + """ AS t FROM named
+  WHERE name IN ('\\core\\event\\user_loggedin', '\\core\\event\\user_loggedout',
+                 '\\core\\event\\course_viewed', '\\mod_forum\\event\\discussion_viewed')
+)""" + _WINDOWS_SQL)
+
+PAYMENT_SLIDING_COUNTS_SQL = (_ROUTABLE_BODIES_SQL + """
+, timed AS (
+  SELECT """ + _EPOCH_SQL.format(field="created") + """ AS t FROM named
+  WHERE name = 'charge.succeeded'
+)""" + _WINDOWS_SQL)

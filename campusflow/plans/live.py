@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.time import DEFAULT_HORIZON_SECONDS, LOCAL_TZ
 from campusflow.operators import enrich, metrics, parse, presence, timelines
-from campusflow.plans.feed import cleaned_feed
+from campusflow.plans.feed import _EPOCH_SQL, _ROUTABLE_BODIES_SQL, cleaned_feed
 from campusflow.session import use_utc
 from campusflow.sources.tables import COURSES, DISCUSSIONS, ENROL_METHODS, USERS, read_table
 
@@ -200,3 +200,24 @@ SELECT 'course' AS kind, id, fullname AS name FROM courses WHERE format = 'topic
 UNION ALL
 SELECT 'discussion' AS kind, id, name FROM forum_discussions
 """
+
+# The relay's reading of an id: numbers truncate, booleans give 1/0, digit strings parse.
+_USERID_SQL = """CASE json_type(j, '$.userid')
+  WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(j, '$.userid') AS BIGINT)
+  WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(j, '$.userid') AS BIGINT)
+  WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract(j, '$.userid') AS DOUBLE)) AS BIGINT)
+  WHEN 'BOOLEAN' THEN CASE WHEN CAST(json_extract(j, '$.userid') AS BOOLEAN) THEN 1 ELSE 0 END
+  WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(j, '$.userid'), '[+-]?[0-9]+')
+                           THEN TRY_CAST(json_extract_string(j, '$.userid') AS BIGINT) END
+END"""
+
+ONLINE_USERS_SQL = (_ROUTABLE_BODIES_SQL + """
+, presence AS (
+  SELECT """ + _USERID_SQL + """ AS user_id, name, """ + _EPOCH_SQL.format(field="timecreated") + """ AS t, p, o
+  FROM named WHERE name IN ('\\core\\event\\user_loggedin', '\\core\\event\\user_loggedout')
+)
+SELECT user_id FROM presence
+WHERE user_id IS NOT NULL AND t IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY t DESC, p DESC, o DESC) = 1
+    AND name = '\\core\\event\\user_loggedin'
+""")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from campusflow.operators import facts, models
-from campusflow.plans import live, warehouse
+from campusflow.plans import feed, live, warehouse
 from campusflow.sources import topics
 from tests.conftest import T0, ts
 
@@ -33,6 +33,9 @@ REFERENCE_SQL = {
     "dim_date": (warehouse.dim_date, warehouse.DIM_DATE_SQL),
     "next_offsets": (warehouse.next_offsets, warehouse.NEXT_OFFSETS_SQL),
     "snapshot_reference_tables": (warehouse.snapshot_reference_tables, warehouse.SNAPSHOT_USERS_SQL),
+    "lms_sliding_counts": (feed.lms_sliding_counts, feed.LMS_SLIDING_COUNTS_SQL),
+    "payment_sliding_counts": (feed.payment_sliding_counts, feed.PAYMENT_SLIDING_COUNTS_SQL),
+    "online_users": (live.online_users, live.ONLINE_USERS_SQL),
 }
 
 
