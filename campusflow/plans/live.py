@@ -221,3 +221,30 @@ WHERE user_id IS NOT NULL AND t IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY t DESC, p DESC, o DESC) = 1
     AND name = '\\core\\event\\user_loggedin'
 """)
+
+_COURSEID_SQL = _USERID_SQL.replace("$.userid", "$.courseid")
+
+TOTAL_LMS_EVENTS_SQL = (_ROUTABLE_BODIES_SQL + """
+, ev AS (
+  SELECT name, """ + _USERID_SQL + """ AS userid, """ + _EPOCH_SQL.format(field="timecreated") + """ AS t
+  FROM named WHERE name IN ('\\core\\event\\user_loggedin', '\\core\\event\\user_loggedout',
+                            '\\core\\event\\course_viewed', '\\mod_forum\\event\\discussion_viewed')
+), bound AS (SELECT max(t) AS a FROM ev)
+SELECT count(DISTINCT struct_pack(n := name, u := userid, s := floor(epoch(t)))) AS events
+FROM ev, bound WHERE t > a - INTERVAL 24 HOUR AND t <= a
+""")
+
+COURSE_VIEWS_SQL = (_ROUTABLE_BODIES_SQL + """
+, ev AS (
+  SELECT name, """ + _USERID_SQL + """ AS userid, """ + _COURSEID_SQL + """ AS courseid,
+         """ + _EPOCH_SQL.format(field="timecreated") + """ AS t
+  FROM named WHERE name IN ('\\core\\event\\user_loggedin', '\\core\\event\\user_loggedout',
+                            '\\core\\event\\course_viewed', '\\mod_forum\\event\\discussion_viewed')
+), bound AS (SELECT max(t) AS a FROM ev)
+SELECT ev.courseid AS course_id, count(DISTINCT struct_pack(u := userid, s := floor(epoch(t)))) AS views
+FROM ev, bound, courses c
+WHERE ev.name = '\\core\\event\\course_viewed' AND ev.courseid <> 0 AND c.id = ev.courseid
+  AND c.format = 'topics' AND length(c.fullname) > 0
+  AND t > a - INTERVAL 24 HOUR AND t <= a
+GROUP BY ev.courseid
+""")

@@ -36,6 +36,8 @@ REFERENCE_SQL = {
     "lms_sliding_counts": (feed.lms_sliding_counts, feed.LMS_SLIDING_COUNTS_SQL),
     "payment_sliding_counts": (feed.payment_sliding_counts, feed.PAYMENT_SLIDING_COUNTS_SQL),
     "online_users": (live.online_users, live.ONLINE_USERS_SQL),
+    "total_lms_events": (live.total_lms_events, live.TOTAL_LMS_EVENTS_SQL),
+    "course_views": (live.course_views, live.COURSE_VIEWS_SQL),
 }
 
 
