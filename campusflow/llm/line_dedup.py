@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from campusflow.llm.common import cut, slices
+from campusflow.llm.common import broadcast_counted, cut, slices
 
 _LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 _BLANK = b" \t\n\v\f\r"
@@ -84,10 +84,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # Rows are counted first, as that combines before the shuffle; documents are then
     # counted exactly among the few lines that can reach the threshold.
     often = lines.groupBy("line").count().where(F.col("count") >= min_docs).select("line")
-    holders = cut(lines.join(often, "line"))
+    holders = cut(lines.join(broadcast_counted(cut(often)), "line"))
     repeated = holders.groupBy("line").agg(F.count_distinct("id").alias("n"),
                                            F.max("id").alias("keeper")).where(F.col("n") >= min_docs)
-    drops = (holders.join(repeated, "line").where("id < keeper")
+    drops = (holders.join(broadcast_counted(cut(repeated)), "line").where("id < keeper")
              .groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_repeated")))
     joined = docs.join(drops, docs[id_col] == drops["_id"], "left").drop("_id")
     kept = [f for f in docs.schema.fields]
