@@ -84,7 +84,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                   .groupBy("_id").agg(F.collect_list(F.struct(
                       (F.col("at") - F.col("offset")).alias("start"), "window", "item"))
                       .alias("_found")))
-    candidates = broadcast_counted(cut(candidates), 20_000)
+    candidates = cut(candidates)
 
     placed_docs = (docs.join(candidates, docs[id_col].eqNullSafe(candidates["_id"]), "left")
                    .drop("_id").withColumn("_w", words(F.col(text_col))))
