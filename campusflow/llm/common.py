@@ -58,3 +58,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             size += n
         if start < batch.num_rows:
             yield batch.slice(start)
+    pa.default_memory_pool().release_unused()  # workers stay alive between tasks

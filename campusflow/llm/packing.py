@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from campusflow.llm.common import slices
 
 # Words whose tokens each worker remembers; others are tokenised again.
-_MEMORY = 200_000
+_MEMORY = 150_000
 # A run of letters whose lower case is one letter each, so that it is one word to the
 # tokenizer, and full stops or commas after it, which are a token of their own.
 _PLAIN = r"^(?P<word>[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}]+)(?P<stop>[.,]*)$"
@@ -36,13 +36,13 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(end)]] = True
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
 
-    def _encode(self, chunks: list[str]) -> list[np.ndarray]:
+    def _encode(self, chunks: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32) for x in found]
+        return [np.array(x.ids, np.uint32).tobytes() for x in found]
 
-    def _learn(self, chunks: list[str]) -> dict[str, np.ndarray]:
+    def _learn(self, chunks: list[str]) -> dict[str, bytes]:
         """Ids of chunks.  Plain words go in long lines, which their word ends part again."""
         split = pc.extract_regex(pa.array(chunks, pa.string()), _PLAIN)
         coded = pc.utf8_lower(pc.struct_field(split, "word")).dictionary_encode()
@@ -50,8 +50,9 @@ class WordTokenizer:
         for start in range(0, len(words), 500):
             some = words[start:start + 500]
             line = self._encode([" ".join(some)])[0]
-            stops = np.flatnonzero(self.ends[line]) + 1
-            ids += np.split(line, stops[:-1]) if len(stops) == len(some) else self._encode(some)
+            stops = (4 * np.flatnonzero(self.ends[np.frombuffer(line, np.uint32)]) + 4).tolist()
+            ids += ([line[a:b] for a, b in zip([0, *stops], stops)] if len(stops) == len(some)
+                    else self._encode(some))
         marks = pc.struct_field(split, "stop")
         mark_ids = {x: self._encode([x])[0] for x in pc.unique(marks).to_pylist() if x}
         found, rest = {}, []
@@ -59,7 +60,7 @@ class WordTokenizer:
             if word is None:
                 rest.append(chunk)
             else:
-                found[chunk] = np.concatenate([ids[word], mark_ids[mark]]) if mark else ids[word]
+                found[chunk] = ids[word] + mark_ids[mark] if mark else ids[word]
         return found | dict(zip(rest, self._encode(rest)))
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
@@ -74,13 +75,13 @@ class WordTokenizer:
         table = [known[x] if x in known else new[x] for x in names]
         for x in missing[:max(0, _MEMORY - len(known))]:
             known[x] = new[x]
-        sizes = np.fromiter(map(len, table), np.int64, len(table))
+        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
         heads = np.cumsum(sizes) - sizes
         codes = coded.indices.to_numpy()
         n = sizes[codes]
         ends = np.r_[0, np.cumsum(n)]
         where = np.repeat(heads[codes] - ends[:-1], n) + np.arange(ends[-1])
-        ids = np.concatenate([np.zeros(0, np.uint32), *table])[where]
+        ids = np.frombuffer(b"".join(table), np.uint32)[where]
         return np.split(ids, ends[chunks.offsets.to_numpy()[1:-1]]) if len(texts) else []
 
 
@@ -165,7 +166,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
         sequence = TaskContext.get().partitionId() << 32
         ends = np.array([end_id], np.uint32)
         docs, ids, size = [], [], 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             kind = batch["id"].type
             docs += batch["id"].to_pylist()
             for found in encode(batch["text"]):
