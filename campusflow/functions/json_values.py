@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # Variant scalar types that count as a JSON number.
 _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
-# Largest epoch second we convert (9999-12-31); larger values would overflow.
-_MAX_EPOCH_SECONDS = 253402300799
+# Largest epoch second that a timestamp holds (microseconds in 64 bits).
+MAX_EPOCH_SECONDS = 9223372036854
 
 
 def variant_type(v: Column) -> Column:
@@ -52,7 +52,7 @@ def json_integer(v: Column) -> Column:
     objects, out-of-range values) gives null.
     """
     text = F.try_variant_get(v, "$", "string")
-    from_text = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    from_text = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
     return F.when(is_json_string(v), from_text).otherwise(F.try_variant_get(v, "$", "bigint"))
 
 
@@ -71,7 +71,7 @@ def json_epoch_seconds(v: Column) -> Column:
     """A JSON number of epoch seconds as a UTC timestamp; quoted or missing gives null."""
     seconds = F.try_variant_get(v, "$", "decimal(20,6)")
     return F.when(
-        is_json_number(v) & (F.abs(seconds) <= _MAX_EPOCH_SECONDS),
+        is_json_number(v) & (F.abs(seconds) <= MAX_EPOCH_SECONDS),
         F.timestamp_seconds(seconds),
     )
 

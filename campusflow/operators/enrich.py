@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.operators.joins import broadcast_if_small
 from campusflow.operators.relay import (
     COURSE_VIEWED, DISCUSSION_VIEWED, USER_LOGGEDIN, USER_LOGGEDOUT)
 
@@ -41,27 +40,30 @@ def enrol_course_lookup(enrol: DataFrame, courses: DataFrame) -> DataFrame:
 
     ``course_name`` is null when the course is missing or not in the topics format.
     """
-    names = broadcast_if_small(lookup_courses(courses))
+    names = lookup_courses(courses)
     return (enrol.select(F.col("id").alias("enrol_id"), F.col("courseid").alias("course_id"))
             .join(names, "course_id", "left")
             .select("enrol_id", "course_id", "course_name"))
 
 
-def enrich_lms_events(events: DataFrame, users: DataFrame, courses: DataFrame,
-                      discussions: DataFrame) -> DataFrame:
-    """Add ``fullname``, ``course_name`` and ``discussion_title`` by left joins.
+def add_titles(events: DataFrame, courses: DataFrame, discussions: DataFrame) -> DataFrame:
+    """Add ``course_name`` and ``discussion_title`` by left joins.
 
     The discussion title is looked up on ``objectid`` whatever the event kind;
     ``classify_lms_events`` decides where a title counts.
     """
-    u = broadcast_if_small(lookup_users(users)).withColumnRenamed("user_id", "_uid")
-    c = broadcast_if_small(lookup_courses(courses)).withColumnRenamed("course_id", "_cid")
-    d = broadcast_if_small(lookup_discussions(discussions)).withColumnRenamed("discussion_id", "_did")
-    return (events
-            .join(u, events["userid"] == u["_uid"], "left")
-            .join(c, F.col("courseid") == c["_cid"], "left")
-            .join(d, F.col("objectid") == d["_did"], "left")
-            .drop("_uid", "_cid", "_did"))
+    c = lookup_courses(courses).withColumnRenamed("course_id", "_cid")
+    d = lookup_discussions(discussions).withColumnRenamed("discussion_id", "_did")
+    return (events.join(c, F.col("courseid") == c["_cid"], "left")
+            .join(d, F.col("objectid") == d["_did"], "left").drop("_cid", "_did"))
+
+
+def enrich_lms_events(events: DataFrame, users: DataFrame, courses: DataFrame,
+                      discussions: DataFrame) -> DataFrame:
+    """Add ``fullname``, ``course_name`` and ``discussion_title`` by left joins."""
+    u = lookup_users(users).withColumnRenamed("user_id", "_uid")
+    named = events.join(u, events["userid"] == u["_uid"], "left").drop("_uid")
+    return add_titles(named, courses, discussions)
 
 
 def event_kind(eventname, courseid, course_name, objectid, discussion_title):
@@ -92,8 +94,8 @@ def enrich_payments(payments: DataFrame, enrol_courses: DataFrame) -> DataFrame:
 
     ``itemid`` is text; only optionally signed digits match an enrolment id.
     """
-    lookup = broadcast_if_small(enrol_courses.select("enrol_id", "course_id", "course_name"))
-    item = F.when(F.col("itemid").rlike(r"^[+-]?[0-9]+$"), F.col("itemid").try_cast("bigint"))
+    lookup = enrol_courses.select("enrol_id", "course_id", "course_name")
+    item = F.when(F.col("itemid").rlike(r"^[+-]?[0-9]+\z"), F.col("itemid").try_cast("bigint"))
     return (payments.withColumn("_item", item)
             .join(lookup, F.col("_item") == lookup["enrol_id"], "left")
             .drop("_item", "enrol_id"))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.functions.time import utc_date
-from campusflow.operators.joins import broadcast_if_small
 
 FORUM_DISCUSSIONS = "forum_discussions"
 
@@ -32,7 +31,7 @@ def row_fingerprint(cols: list[Column]) -> Column:
 
 def digits_to_long(c: Column) -> Column:
     """Text of optionally signed digits as a 64-bit integer; anything else is null."""
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def fact_lms_events(stg_events: DataFrame, stg_course: DataFrame, stg_category: DataFrame) -> DataFrame:
@@ -44,9 +43,9 @@ def fact_lms_events(stg_events: DataFrame, stg_course: DataFrame, stg_category:
     """
     staged = ("eventname", "objecttable", "objectid", "userid", "courseid", "timecreated")
     groups = stg_events.groupBy(*staged).agg(F.count(F.lit(1)).alias("_n"))
-    course = broadcast_if_small(stg_course.select(F.col("id").alias("_cid"),
-                                                  F.col("category").alias("_cat")))
-    category = broadcast_if_small(stg_category.select(F.col("id").alias("category_id")))
+    course = stg_course.select(F.col("id").alias("_cid"),
+                                                  F.col("category").alias("_cat"))
+    category = stg_category.select(F.col("id").alias("category_id"))
     joined = (groups.join(course, F.col("courseid") == F.col("_cid"), "left")
               .join(category, F.col("_cat") == F.col("category_id"), "left"))
     fingerprint = row_fingerprint(
@@ -75,10 +74,10 @@ def fact_payments(stg_payments: DataFrame, stg_enrol: DataFrame, stg_course: Dat
     # One row per id; copies re-sent under one id keep a deterministic representative.
     unique = (paid.groupBy("id").agg(F.max(F.struct(*value_cols)).alias("p"))
               .select("id", "p.*"))
-    enrol = broadcast_if_small(stg_enrol.select(F.col("id").alias("_eid"),
-                                                F.col("courseid").alias("course_id")))
-    course = broadcast_if_small(stg_course.select(F.col("id").alias("_cid"),
-                                                  F.col("category").alias("category_id")))
+    enrol = stg_enrol.select(F.col("id").alias("_eid"),
+                                                F.col("courseid").alias("course_id"))
+    course = stg_course.select(F.col("id").alias("_cid"),
+                                                  F.col("category").alias("category_id"))
     joined = (unique.withColumn("_item", digits_to_long(F.col("metadata_itemid")))
               .join(enrol, F.col("_item") == F.col("_eid"), "left")
               .join(course, F.col("course_id") == F.col("_cid"), "left"))
@@ -101,13 +100,14 @@ def high_water_mark(target: DataFrame | None, target_ts: str = "created_at") ->
 
 
 def rows_after_high_water(src: DataFrame, target: DataFrame | None, src_ts: str = "created_at",
-                          target_ts: str = "created_at") -> DataFrame:
-    """Rows strictly newer than the target's latest time; all rows for a missing or empty
-    target.  Rows with a null time qualify only when everything is loaded."""
+                          target_ts: str = "created_at", lookback_seconds: int = 0) -> DataFrame:
+    """Rows strictly newer than the target's latest time less ``lookback_seconds``; all rows
+    for a missing or empty target.  A look-back picks up events that arrived late; rows that
+    are known already must then be merged by key.  Rows with a null time qualify only when everything is loaded."""
     mark = high_water_mark(target, target_ts)
     if mark is None:
         return src
-    return src.filter(F.when(mark.isNull(), F.lit(True)).otherwise(F.col(src_ts) > mark))
+    return src.filter(F.when(mark.isNull(), F.lit(True)).otherwise(F.col(src_ts) > mark - F.expr(f"INTERVAL {int(lookback_seconds)} SECONDS")))
 
 
 def merge_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from campusflow.functions.json_values import MAX_EPOCH_SECONDS
 from campusflow.functions.time import utc_date
 from campusflow.operators.enrich import TOPICS_FORMAT
 
-_MAX_EPOCH_SECONDS = 253402300799
-
 DIM_DATE_START = dt.date(2025, 1, 1)
 DIM_DATE_END = dt.date(2026, 1, 1)
 
@@ -20,7 +19,7 @@ DIM_DATE_END = dt.date(2026, 1, 1)
 def epoch_ts(col: str) -> Column:
     """Epoch seconds as a UTC timestamp: 0 is 1970-01-01 00:00:00, null stays null."""
     c = F.col(col)
-    return F.when(F.abs(c) <= _MAX_EPOCH_SECONDS, F.timestamp_seconds(c)).alias(col)
+    return F.when(F.abs(c) <= MAX_EPOCH_SECONDS, F.timestamp_seconds(c)).alias(col)
 
 
 def flag(df: DataFrame, col: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from campusflow import schemas
 from campusflow.functions.json_values import (
-    is_json_object, json_epoch_seconds, json_flag, json_number, json_string, json_text)
+    MAX_EPOCH_SECONDS, is_json_object, json_epoch_seconds, json_flag, json_number, json_string, json_text)
 from campusflow.operators.relay import LMS_ROUTE, PAYMENT_ROUTE
 
 _LMS_STRINGS = ("eventname", "component", "action", "target", "objecttable", "crud")
@@ -103,7 +103,7 @@ def parse_payment_events(cleaned: DataFrame) -> DataFrame:
         F.col("w.id").alias("id"),
         F.col("w.object").alias("object"),
         F.col("w.api_version").alias("api_version"),
-        F.when(F.abs(F.col("w.created")) <= 253402300799,
+        F.when(F.abs(F.col("w.created")) <= MAX_EPOCH_SECONDS,
                F.timestamp_seconds(F.col("w.created"))).alias("created"),
         F.struct(charge.alias("object")).alias("data"),
         F.col("w.livemode").alias("livemode"),

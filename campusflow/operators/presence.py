@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.time import second_of, to_ts
 from campusflow.operators.enrich import lookup_users
-from campusflow.operators.joins import broadcast_if_small
 from campusflow.operators.relay import USER_LOGGEDIN, USER_LOGGEDOUT
 
 SESSION_BUCKET_SECONDS = 3600
@@ -47,7 +46,7 @@ def online_users(events: DataFrame, as_of=None) -> DataFrame:
 
 def online_user_names(online: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct display names of online users; unknown users and null names drop out."""
-    names = broadcast_if_small(lookup_users(users))
+    names = lookup_users(users)
     return (online.join(names, "user_id").filter(F.col("fullname").isNotNull())
             .select("fullname").distinct())
 

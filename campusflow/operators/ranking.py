@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campusflow.operators.joins import broadcast_if_small
 
 # Ids per rank block: rows of one block are numbered in one task.
 RANK_BLOCK = 1 << 20
@@ -39,7 +38,7 @@ def rank_by_count(df: DataFrame, count_col: str, id_col: str, k: int | None = No
 def leaderboard(counts: DataFrame, names: DataFrame, id_col: str, name_col: str,
                 count_col: str, unit: str, k: int | None = None) -> DataFrame:
     """Inner join of counts to current names, ranked, with a label ``<name> (<n> <unit>)``."""
-    joined = counts.join(broadcast_if_small(names), id_col)
+    joined = counts.join(names, id_col)
     ranked = rank_by_count(joined, count_col, id_col, k)
     label = F.concat(F.col(name_col), F.lit(" ("), F.col(count_col).cast("string"),
                      F.lit(f" {unit})"))

@@ -59,18 +59,41 @@ DEFAULT_TOKEN = "wh-3f9c2e71d8a04b6e"
 ENVELOPE_COLUMNS = ("value", "topic", "partition", "offset", "timestamp")
 
 
+def _closed(text: Column, quote: str = "") -> Column:
+    """The text as first element of an array, closed by a checksum of itself.  Parsers stop at
+    the end of a value; here anything after it breaks the array or loses the checksum."""
+    return F.concat(F.lit("["), text, F.lit("," + quote), F.xxhash64(text).cast("string"),
+                    F.lit(quote + "]"))
+
+
+def parse_strict(text: Column) -> Column:
+    """The text as VARIANT if all of it is one JSON value without repeated keys, else null."""
+    parsed = F.try_parse_json(_closed(text))
+    last = F.try_variant_get(parsed, "$[1]", "bigint")
+    return F.when(last == F.xxhash64(text), F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def is_json(text: Column) -> Column:
+    """Whether all of the text is one JSON value; objects may repeat keys."""
+    parts = F.from_json(_closed(text, '"'), "array<string>",
+                        {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    return F.coalesce((F.size(parts) == 2)
+                      & (F.get(parts, F.lit(1)) == F.xxhash64(text).cast("string")), F.lit(False))
+
+
 def parse_bodies(env: DataFrame) -> DataFrame:
     """Add ``parsed`` (the body as VARIANT, null when unusable), ``body_map`` (the body as
     ``map<string,variant>``, null unless a JSON object) and ``reason`` (dead-letter code)."""
     text = F.col("value").cast("string")
     utf8 = F.coalesce(F.is_valid_utf8(F.col("value")), F.lit(True))
     staged = env.withColumn("_utf8", utf8).withColumn(
-        "parsed", F.when(F.col("_utf8"), F.try_parse_json(text)))
+        "parsed", F.when(F.col("_utf8"), parse_strict(text)))
     reason = (
         F.when(~F.col("_utf8"), F.lit(INVALID_UTF8))
         .when(F.col("parsed").isNull(),
-              F.when(F.json_object_keys(text).isNotNull(), F.lit(DUPLICATE_KEY))
-              .otherwise(F.lit(INVALID_JSON)))
+              F.when(~is_json(text), F.lit(INVALID_JSON))
+              .when(text.rlike(r"^\s*\{"), F.lit(DUPLICATE_KEY))
+              .otherwise(F.lit(NOT_OBJECT)))
         .when(F.col("body_map").isNull(), F.lit(NOT_OBJECT))
     )
     return (staged
@@ -159,8 +182,9 @@ def filter_by_token(env: DataFrame, token: str = DEFAULT_TOKEN) -> DataFrame:
     exactly equal to ``token``.  Objects repeating a key are judged on their text.
     """
     text = F.col("value").cast("string")
-    keys = F.json_object_keys(text)
-    parsed = F.try_parse_json(text)
+    whole = is_json(text) & text.rlike(r"^\s*\{")
+    keys = F.when(whole, F.json_object_keys(text))
+    parsed = parse_strict(text)
     token_value = F.coalesce(
         json_string(F.try_variant_get(parsed, "$.token", "variant")),
         F.when(parsed.isNull(), F.get_json_object(text, "$.token")),

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campusflow.functions.json_values import json_epoch_seconds, json_number, json_text
 from campusflow.functions.time import utc_date
-from campusflow.operators.joins import broadcast_if_small
-from campusflow.operators.relay import COURSE_VIEWED, ERROR_ROUTE, USER_LOGGEDIN
+from campusflow.operators.relay import COURSE_VIEWED, ERROR_ROUTE, UNROUTED, USER_LOGGEDIN
 
 
 def activity_star_report(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
     """Events and distinct users per (day, category name, event name)."""
-    names = broadcast_if_small(dim_category.select("category_id", "category_name"))
+    names = dim_category.select("category_id", "category_name")
     return (fact.join(names, "category_id", "left")
             .groupBy("date_key", "category_name", "eventname")
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")))
@@ -93,3 +95,94 @@ def dead_letter_report(routed: DataFrame) -> DataFrame:
     errors = per.filter("_err").drop("_err")
     return (errors.join(totals, "day")
             .select("day", "reason", "messages", (F.col("messages") / F.col("_all")).alias("share")))
+
+
+def course_funnel(lms_fact: DataFrame, payment_fact: DataFrame) -> DataFrame:
+    """Per (course, day): distinct viewers, discussion viewers and buyers, counted apart."""
+    def people(fact: DataFrame, step: str) -> DataFrame:
+        return fact.select("course_id", "date_key", "user_id", F.lit(step).alias("step"))
+
+    steps = (people(lms_fact.filter(F.col("eventname") == COURSE_VIEWED), "viewers")
+             .union(people(lms_fact.filter(F.col("discussion_id").isNotNull()), "discussion_viewers"))
+             .union(people(payment_fact, "buyers"))
+             .filter("course_id <> 0 and date_key is not null and user_id is not null").distinct())
+    return steps.groupBy("course_id", "date_key").agg(
+        *(F.count(F.when(F.col("step") == x, 1)).alias(x)
+          for x in ("viewers", "discussion_viewers", "buyers")))
+
+
+def payment_failures(cleaned: DataFrame) -> DataFrame:
+    """Failed and refunded charges per (UTC day, card brand, currency), with their amounts in
+    minor units.  ``cleaned`` is the relay's output; these events have no route there.  Each
+    event id counts once, by its earliest copy; events without an id count each."""
+    body = F.col("cleaned")
+    charge = F.try_element_at(body, F.lit("data"))
+
+    def value(path: str):
+        return F.try_variant_get(charge, f"$.object.{path}", "variant")
+
+    events = (cleaned.filter(F.col("reason") == UNROUTED)
+              .withColumn("kind", F.coalesce("eventname", json_text(F.try_element_at(body, F.lit("type")))))
+              .filter(F.col("kind").isin("charge.failed", "charge.refunded"))
+              .select("kind", "partition", "offset", json_text(F.try_element_at(body, F.lit("id"))).alias("id"),
+                      utc_date(json_epoch_seconds(F.try_element_at(body, F.lit("created")))).alias("day"),
+                      json_text(value("payment_method_details.card.brand")).alias("card_brand"),
+                      json_text(value("currency")).alias("currency"),
+                      json_number(value("amount")).cast("bigint").alias("amount"),
+                      json_number(value("amount_refunded")).cast("bigint").alias("amount_refunded")))
+    place = F.struct("partition", "offset")
+    once = (events.groupBy("id", F.when(F.col("id").isNull(), place).alias("_own"))
+            .agg(F.min_by(F.struct(*events.columns), place).alias("e")).select("e.*"))
+    failed = F.col("kind") == "charge.failed"
+    return once.groupBy("day", "card_brand", "currency").agg(
+        F.count(F.when(failed, 1)).alias("failed"), F.count(F.when(~failed, 1)).alias("refunded"),
+        F.coalesce(F.sum(F.when(failed, F.col("amount"))), F.lit(0)).alias("failed_amount"),
+        F.coalesce(F.sum(F.when(~failed, F.col("amount_refunded"))), F.lit(0)).alias("refunded_amount"))
+
+
+def star_report(lms_fact: DataFrame, payment_fact: DataFrame, dimensions: dict[str, DataFrame],
+                by: tuple[str, ...]) -> DataFrame:
+    """Events, distinct users and money of both stars by any columns of the dimensions.
+
+    ``dimensions`` maps the key column that facts and dimension share to the dimension; a
+    column of ``by`` comes from the first dimension that has it.  Currencies stay apart.
+    """
+    keys = ["date_key", "user_id", "course_id", "category_id"]
+    activity = lms_fact.select(F.lit("activity").alias("star"), *keys, F.lit(None).cast("string").alias("currency"),
+                               F.lit(None).cast("bigint").alias("amount"))
+    rows = activity.union(payment_fact.select(F.lit("payment"), *keys, "currency", "amount"))
+    left = list(by)
+    for key, dimension in dimensions.items():
+        own = [x for x in left if x in dimension.columns]
+        left = [x for x in left if x not in own]
+        if own:
+            chosen = dimension.select(F.col(key).alias("_key"), *(F.col(x).alias(f"by_{x}") for x in own))
+            rows = rows.join(chosen, F.col(key) == F.col("_key"), "left").drop("_key")
+    if left:
+        raise ValueError(f"no dimension has {left}")
+    return (rows.groupBy("star", *(F.col(f"by_{x}").alias(x) for x in by), "currency")
+            .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).alias("amount")))
+
+
+def check_references(references: list[tuple[str, DataFrame, dict[str, tuple[DataFrame, str]]]]) -> DataFrame:
+    """Rows of each key column that lack a value or point to no dimension row.
+
+    ``references`` lists (table name, table, {key column: (dimension, its key)}).  Values are
+    counted before they meet the dimensions, so a frequent key is one row of the join.
+    """
+    def check(name: str, table: DataFrame, column: str, dimension: DataFrame, key: str) -> DataFrame:
+        found = table.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+        known = dimension.select(F.col(key).alias("known")).distinct()
+        is_id = dict(table.dtypes)[column] != "date"
+        missing = F.col("value").isNull() | ((F.col("value") == 0) if is_id else F.lit(False))
+        orphan = ~missing & F.col("known").isNull()
+        return found.join(known, F.col("value") == F.col("known"), "left").agg(
+            *(F.coalesce(F.sum(F.when(x, F.col("n"))), F.lit(0)).alias(y) for x, y in (
+                (F.lit(True), "rows"), (missing, "missing"), (orphan, "orphans"))),
+            F.count(F.when(orphan, 1)).alias("orphan_keys")).select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "*")
+
+    return reduce(DataFrame.unionByName, [
+        check(name, table, column, *target) for name, table, targets in references
+        for column, target in targets.items()])

@@ -58,8 +58,9 @@ def discussion_view_timeline(classified: DataFrame, start=None, end=None) -> Dat
 
 
 def hourly_course_trend(classified: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
-    """Course views per course and local clock hour (``yyyy-MM-dd-HH``), not de-duplicated."""
-    rows = classified.filter((F.col("kind") == COURSE_VIEW) & F.col("timecreated").isNotNull())
+    """Course views per course and local clock hour (``yyyy-MM-dd-HH``), not de-duplicated.
+    Views without a time count under a null hour."""
+    rows = classified.filter(F.col("kind") == COURSE_VIEW)
     return (rows.groupBy(F.col("courseid").alias("course_id"),
                          local_format(F.col("timecreated"), "yyyy-MM-dd-HH", tz).alias("hour"))
             .agg(F.count(F.lit(1)).alias("views")))

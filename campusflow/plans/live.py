@@ -48,8 +48,9 @@ def enrich_lms_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classified_events(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched LMS events with their live ``kind``."""
-    return enrich.classify_lms_events(enrich_lms_events(spark, root))
+    """LMS events with course, discussion and their live ``kind``."""
+    return enrich.classify_lms_events(enrich.add_titles(
+        lms_events(spark, root), read_table(spark, root, COURSES), read_table(spark, root, DISCUSSIONS)))
 
 
 def classify_lms_events(spark: SparkSession, root: str) -> DataFrame:

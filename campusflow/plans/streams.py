@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from campusflow.session import new_work_dir, use_utc
 from campusflow.sources.tables import (
-    COURSES, DISCUSSIONS, ENROL_METHODS, INBOUND, USERS, read_table)
+    COURSES, DISCUSSIONS, ENROL_METHODS, INBOUND, USERS, read_table, table_path)
+from campusflow.sources.tables_io import read_if_exists
 from campusflow.sources.topics import stream_topic
 from campusflow.streaming import alerts, live_metrics, presence_stream, relay_stream
 
@@ -20,9 +21,10 @@ DRAIN = {"availableNow": True}
 
 
 def inbound_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The inbound table read as a stream (files in arrival order)."""
-    return stream_topic(spark, root, options={"pathGlobFilter": f"{INBOUND}.parquet"},
-                        max_files_per_trigger=max_files_per_trigger)
+    """The inbound table, one file or a folder of files, read as a stream."""
+    # As a pattern, since a stream's plain path must be a folder.
+    path = table_path(root, INBOUND).replace(".parquet", "[.]parquet")
+    return stream_topic(spark, path, max_files_per_trigger=max_files_per_trigger)
 
 
 def _alert_stream(spark, root, feed):
@@ -31,10 +33,10 @@ def _alert_stream(spark, root, feed):
     query = alerts.run_alert_stream(inbound_stream(spark, root), feed, work,
                                     f"{work}/_checkpoint", DRAIN)
     query.awaitTermination()
-    try:
-        return alerts.latest_alerts(spark.read.parquet(f"{work}/alerts"))
-    except Exception:
+    found = read_if_exists(spark, f"{work}/alerts")
+    if found is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, events bigint")
+    return alerts.latest_alerts(found)
 
 
 def lms_alert_stream(spark, root):
@@ -66,9 +68,8 @@ def online_users_stream(spark, root):
     query = presence_stream.run_presence_stream(inbound_stream(spark, root), f"{work}/updates",
                                                 f"{work}/_checkpoint", DRAIN)
     query.awaitTermination()
-    try:
-        updates = spark.read.parquet(f"{work}/updates")
-    except Exception:
+    updates = read_if_exists(spark, f"{work}/updates")
+    if updates is None:
         return spark.createDataFrame([], "user_id bigint")
     return presence_stream.current_presence(updates)
 

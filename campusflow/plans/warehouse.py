@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,37 +133,38 @@ def _payment_fact_from(spark, root, env):
 
 
 def load_fact_incremental(spark: SparkSession, fact: DataFrame, path: str, key: str,
-                          cluster_by: tuple, ddl: str, staging: str) -> None:
-    """One daily run: keep rows newer than the table's latest ``created_at`` (all rows when
-    the table is missing or empty) and merge them by ``key`` into the touched days."""
-    target = spark.read.schema(ddl).parquet(path) if tables_io.table_exists(spark, path) else None
-    new_rows = facts.rows_after_high_water(fact, target)
-    if target is not None and new_rows.isEmpty():
-        return
-    tables_io.merge_into_day_table(spark, new_rows, path, key, "date_key", cluster_by, staging, ddl)
-
-
-def fact_lms_events_incremental(spark, root, split=INCREMENTAL_SPLIT):
+                          cluster_by: tuple, ddl: str, staging: str, lookback_seconds: int = 0,
+                          key_has_day: bool = False) -> None:
+    """One daily run: keep rows newer than the table's latest ``created_at`` less
+    ``lookback_seconds`` (all rows when the table is missing or empty) and merge them by
+    ``key`` into the touched days."""
+    target = tables_io.read_if_exists(spark, path, ddl)
+    new_rows = facts.rows_after_high_water(fact, target, lookback_seconds=lookback_seconds)
+    tables_io.merge_into_day_table(spark, new_rows, path, key, "date_key", cluster_by, staging, ddl,
+                                   key_has_day)
+
+
+def fact_lms_events_incremental(spark, root, split=INCREMENTAL_SPLIT, lookback_seconds=0):
     """Two daily runs of the activity fact; returns the table after the second."""
     use_utc(spark)
     work = new_work_dir(spark, "fact-lms")
     path = f"{work}/fact_lms_events"
-    for i, until in enumerate((split, None)):
+    for until in (split, None):
         fact = _lms_fact_from(spark, root, _feed_before(spark, root, until))
         load_fact_incremental(spark, fact, path, "moodle_event_id", LMS_CLUSTER, FACT_LMS_DDL,
-                              f"{work}/staging-{i}")
+                              f"{work}/staging", lookback_seconds, key_has_day=True)
     return spark.read.schema(FACT_LMS_DDL).parquet(path).select(*facts.FACT_LMS_COLUMNS)
 
 
-def fact_payments_incremental(spark, root, split=INCREMENTAL_SPLIT):
+def fact_payments_incremental(spark, root, split=INCREMENTAL_SPLIT, lookback_seconds=0):
     """Two daily runs of the payment fact; returns the table after the second."""
     use_utc(spark)
     work = new_work_dir(spark, "fact-payments")
     path = f"{work}/fact_payments"
-    for i, until in enumerate((split, None)):
+    for until in (split, None):
         fact = _payment_fact_from(spark, root, _feed_before(spark, root, until))
         load_fact_incremental(spark, fact, path, "stripe_event_id", PAYMENT_CLUSTER,
-                              FACT_PAYMENT_DDL, f"{work}/staging-{i}")
+                              FACT_PAYMENT_DDL, f"{work}/staging", lookback_seconds)
     return (spark.read.schema(FACT_PAYMENT_DDL).parquet(path)
             .select("stripe_event_id", "date_key", "user_id", "course_id", "category_id", "amount",
                     "amount_captured", "amount_refunded", "currency", "created_at"))
@@ -194,12 +196,79 @@ def user_spend(spark, root):
     return reports.user_spend(fact_payments(spark, root))
 
 
+def course_funnel(spark, root):
+    """Viewers, discussion viewers and buyers of each course and day."""
+    return reports.course_funnel(fact_lms_events(spark, root), fact_payments(spark, root))
+
+
+def payment_failures(spark, root):
+    """Failed and refunded charges per day, card brand and currency."""
+    return reports.payment_failures(cleaned_feed(spark, root))
+
+
+def star_report(spark, root, by=("day_of_week", "country", "category_name")):
+    """Activity, users and money by any columns of the dimensions."""
+    dimensions = {"date_key": dim_date(spark, root), "user_id": dim_user(spark, root),
+                  "course_id": dim_course(spark, root), "category_id": dim_category(spark, root)}
+    return reports.star_report(fact_lms_events(spark, root), fact_payments(spark, root), dimensions, by)
+
+
+def check_warehouse(spark, root):
+    """Missing and dangling references in every key column of both stars."""
+    day, user = (dim_date(spark, root), "date_key"), (dim_user(spark, root), "user_id")
+    course, category = (dim_course(spark, root), "course_id"), (dim_category(spark, root), "category_id")
+    discussion = dim_discussion(spark, root), "discussion_id"
+    return reports.check_references([
+        ("fact_lms_events", fact_lms_events(spark, root), {
+            "date_key": day, "user_id": user, "course_id": course, "discussion_id": discussion,
+            "category_id": category}),
+        ("fact_payments", fact_payments(spark, root), {
+            "date_key": day, "user_id": user, "course_id": course, "category_id": category}),
+        ("dim_discussion", discussion[0], {
+            "course_id": course, "creator_user_id": user, "last_modified_by": user}),
+        ("dim_category", category[0], {"parent": category})])
+
+
+def recover_late_events(spark, root, split=INCREMENTAL_SPLIT, lookback_seconds=30 * 86400):
+    """Two daily runs of both facts, the second with a look-back that picks up late events.
+
+    Returns per fact and day the rows held after each run, and how many the second run added
+    that are no newer than the latest event of the first.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "late-events")
+    kinds = [("activity", _lms_fact_from, "moodle_event_id", LMS_CLUSTER, FACT_LMS_DDL, True),
+             ("payment", _payment_fact_from, "stripe_event_id", PAYMENT_CLUSTER, FACT_PAYMENT_DDL, False)]
+    out = None
+    for name, build, key, cluster, ddl, key_has_day in kinds:
+        path = f"{work}/{name}"
+
+        def load(until):
+            load_fact_incremental(spark, build(spark, root, _feed_before(spark, root, until)), path, key,
+                                  cluster, ddl, f"{work}/staging", lookback_seconds, key_has_day)
+            return tables_io.read_if_exists(spark, path, ddl) or spark.createDataFrame([], ddl)
+
+        load(split).select(key, "date_key", "created_at").write.parquet(f"{path}-before")
+        before = spark.read.parquet(f"{path}-before")
+        after = load(None).select(key, "date_key", "created_at")
+        known = before.select(key, F.lit(True).alias("known"))
+        recovered = F.col("known").isNull() & (F.col("created_at") <= before.agg(F.max("created_at")).scalar())
+        rows = (before.select("date_key", F.lit(1).alias("b"), F.lit(0).alias("a"), F.lit(0).alias("r"))
+                .union(after.join(known, key, "left").select(
+                    "date_key", F.lit(0), F.lit(1), F.coalesce(recovered.cast("int"), F.lit(0)))))
+        counts = rows.groupBy(F.lit(name).alias("fact"), "date_key").agg(
+            F.sum("b").alias("rows_before"), F.sum("a").alias("rows_after"), F.sum("r").alias("recovered"))
+        out = counts if out is None else out.union(counts)
+    return out
+
+
 # ---- landing, positions, raw loads, snapshots ------------------------------------------
 
 def _default_run_ts(spark, root) -> dt.datetime:
     # The run happens once every message of the feed has arrived.
-    ts = read_inbound(spark, root).agg(F.max("timestamp")).first()[0]
-    return (ts or dt.datetime(1970, 1, 1)).replace(tzinfo=dt.timezone.utc)
+    # Read as a number, since a collected timestamp is in the zone of this host.
+    seconds = read_table(spark, root, INBOUND).agg(F.unix_seconds(F.max("timestamp"))).first()[0]
+    return dt.datetime.fromtimestamp(seconds or 0, dt.timezone.utc)
 
 
 def next_offsets(spark, root, read: DataFrame | None = None, previous: DataFrame | None = None):
@@ -230,7 +299,11 @@ def _land(spark, root, kind: str, run_ts=None, previous=None, work=None,
                         F.to_json(F.col("cleaned")).alias("body"),
                         F.col("value").alias("original"), "timestamp"))
     out = f"{work}/{kind}"
-    landing.land_events(rows, out, run_ts, rows_per_file=rows_per_file)
+    # A run is named by where it starts, so that a retry before the positions are saved
+    # replaces its rows instead of landing them twice.
+    starts = sorted(map(tuple, previous.collect())) if previous is not None else []
+    run = hashlib.md5(repr(starts).encode()).hexdigest()
+    landing.land_events(rows, out, run_ts, rows_per_file=rows_per_file, run=run)
     # Save the read position only after the write has committed.
     saved = spark.createDataFrame(
         [(t, p, e) for (t, p), e in ends.items()], "topic string, partition int, next_offset bigint")
@@ -255,7 +328,7 @@ def land_lms_events(spark, root, run_ts=None, previous=None):
 def land_payment_events(spark, root, run_ts=None, previous=None):
     """One daily landing run of payment events; returns the rows it landed."""
     out, _ = _land(spark, root, "payment", run_ts, previous)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("run")
 
 
 def land_dead_letters(spark, root, run_ts=None, previous=None):
@@ -270,9 +343,9 @@ def load_raw_lms_events(spark, root, run_ts=None):
     out, _ = _land(spark, root, "lms", run_ts, None, work)
     raw = f"{work}/raw/moodle_events"
     landing.load_landed_files(
-        spark, out, f"{LANDED_LMS_DDL}, date string, hour string", raw,
+        spark, out, f"{LANDED_LMS_DDL}, run string, date string, hour string", raw,
         f"{work}/_checkpoints/raw-lms", f"{work}/archive/lms",
-        transform=lambda s: s.drop("partition", "offset", "date", "hour"))
+        transform=lambda s: s.drop("partition", "offset", "run", "date", "hour"))
     return spark.read.schema(schemas.LMS_EVENT).parquet(raw)
 
 
@@ -284,7 +357,7 @@ def load_raw_payment_events(spark, root, run_ts=None):
     landed_schema = spark.read.parquet(out).schema
     landing.load_landed_files(spark, out, landed_schema, raw, f"{work}/_checkpoints/raw-payments",
                               f"{work}/archive/payments",
-                              transform=lambda s: s.drop("partition", "offset", "date", "hour"))
+                              transform=lambda s: s.drop("partition", "offset", "run", "date", "hour"))
     return spark.read.parquet(raw)
 
 
@@ -336,7 +409,7 @@ def conformed_raw_tables(spark, root) -> dict:
 # ---- the daily build ----------------------------------------------------------------
 
 def _saved_positions(spark, path):
-    return spark.read.parquet(path) if tables_io.table_exists(spark, path) else None
+    return tables_io.read_if_exists(spark, path)
 
 
 # Landing file size of the daily build: large files for the warehouse path (the small
@@ -355,7 +428,6 @@ def build_warehouse(spark, root, run_ts=None, warehouse_root=None,
     use_utc(spark)
     wh = warehouse_root or new_work_dir(spark, "warehouse")
     run_ts = run_ts or _default_run_ts(spark, root)
-    stamp = run_ts.strftime("%Y%m%dT%H%M%S")
     raw, stg, mart = f"{wh}/raw_layer", f"{wh}/staging_layer", f"{wh}/mart_layer"
 
     # Land the three routes from the saved positions; positions are saved after the write.
@@ -372,16 +444,17 @@ def build_warehouse(spark, root, run_ts=None, warehouse_root=None,
                                 CREDENTIAL_COLUMNS.get(name, ()))
 
     # Raw event tables: each committed landing file loaded once.
-    if tables_io.table_exists(spark, f"{wh}/landing/lms"):
+    if tables_io.read_if_exists(spark, f"{wh}/landing/lms") is not None:
         landing.load_landed_files(
-            spark, f"{wh}/landing/lms", f"{LANDED_LMS_DDL}, date string, hour string",
+            spark, f"{wh}/landing/lms", f"{LANDED_LMS_DDL}, run string, date string, hour string",
             f"{raw}/moodle_events", f"{wh}/_checkpoints/raw-lms",
-            transform=lambda s: s.drop("partition", "offset", "date", "hour"))
-    if tables_io.table_exists(spark, f"{wh}/landing/payment"):
+            transform=lambda s: s.drop("partition", "offset", "run", "date", "hour"))
+    landed = tables_io.read_if_exists(spark, f"{wh}/landing/payment")
+    if landed is not None:
         landing.load_landed_files(
-            spark, f"{wh}/landing/payment", spark.read.parquet(f"{wh}/landing/payment").schema,
+            spark, f"{wh}/landing/payment", landed.schema,
             f"{raw}/stripe_events", f"{wh}/_checkpoints/raw-payments",
-            transform=lambda s: s.drop("partition", "offset", "date", "hour"))
+            transform=lambda s: s.drop("partition", "offset", "run", "date", "hour"))
 
     # Staging and dimensions, rebuilt in full.
     ref = {n: spark.read.parquet(f"{raw}/{n}") for n in REFERENCE_TABLES}
@@ -395,10 +468,8 @@ def build_warehouse(spark, root, run_ts=None, warehouse_root=None,
     for name, df in staged.items():
         tables_io.materialize(df, f"{stg}/{name}")
     s = {n: spark.read.parquet(f"{stg}/{n}") for n in staged}
-    lms_raw = spark.read.schema(schemas.LMS_EVENT).parquet(f"{raw}/moodle_events") \
-        if tables_io.table_exists(spark, f"{raw}/moodle_events") else None
-    pay_raw = spark.read.parquet(f"{raw}/stripe_events") \
-        if tables_io.table_exists(spark, f"{raw}/stripe_events") else None
+    lms_raw = tables_io.read_if_exists(spark, f"{raw}/moodle_events", schemas.LMS_EVENT)
+    pay_raw = tables_io.read_if_exists(spark, f"{raw}/stripe_events")
     if lms_raw is not None:
         (models.stg_lms_events(lms_raw).withColumn("day", F.to_date("timecreated"))
          .write.mode("overwrite").partitionBy("day").parquet(f"{stg}/stg_moodle_events"))
@@ -421,21 +492,22 @@ def build_warehouse(spark, root, run_ts=None, warehouse_root=None,
             spark.read.parquet(f"{stg}/stg_moodle_events").drop("day"), s["stg_course"],
             s["stg_category"])
         load_fact_incremental(spark, fact, f"{mart}/fact_moodle_events", "moodle_event_id",
-                              LMS_CLUSTER, FACT_LMS_DDL, f"{wh}/_staging/fact_moodle_events-{stamp}")
+                              LMS_CLUSTER, FACT_LMS_DDL, f"{wh}/_staging/fact_moodle_events",
+                              key_has_day=True)
     if pay_raw is not None:
         fact = facts.fact_payments(
             spark.read.parquet(f"{stg}/stg_stripe_events").drop("day"), s["stg_enrol"],
             s["stg_course"])
         load_fact_incremental(spark, fact, f"{mart}/fact_stripe_events", "stripe_event_id",
-                              PAYMENT_CLUSTER, FACT_PAYMENT_DDL,
-                              f"{wh}/_staging/fact_stripe_events-{stamp}")
+                              PAYMENT_CLUSTER, FACT_PAYMENT_DDL, f"{wh}/_staging/fact_stripe_events")
 
     tables = [("raw_layer", n, f"{raw}/{n}") for n in (*REFERENCE_TABLES, "moodle_events", "stripe_events")]
     tables += [("staging_layer", n, f"{stg}/{n}") for n in (*staged, "stg_moodle_events", "stg_stripe_events")]
     tables += [("mart_layer", n, f"{mart}/{n}") for n in (*dims, "fact_moodle_events", "fact_stripe_events")]
-    counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows"))
+    found = [(layer, n, tables_io.read_if_exists(spark, p)) for layer, n, p in tables]
+    counts = [df.agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(layer).alias("layer"), F.lit(n).alias("table"), "rows")
-              for layer, n, p in tables if tables_io.table_exists(spark, p)]
+              for layer, n, df in found if df is not None]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -24,29 +24,32 @@ def run_stamp(run_ts: dt.datetime, tz: str = LOCAL_TZ) -> tuple[str, str]:
 def write_sized_files(df: DataFrame, path: str, rows_per_file: int = LANDING_ROWS_PER_FILE,
                       partition_by: tuple = (), mode: str = "append") -> None:
     """Write Parquet files of at most ``rows_per_file`` rows each, with no counting pass."""
-    writer = df.write.mode(mode).option("maxRecordsPerFile", int(rows_per_file))
+    writer = (df.write.mode(mode).option("partitionOverwriteMode", "static")
+              .option("maxRecordsPerFile", int(rows_per_file)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def land_events(df: DataFrame, path: str, run_ts: dt.datetime, tz: str = LOCAL_TZ,
-                rows_per_file: int = LANDING_ROWS_PER_FILE) -> bool:
-    """Append ``df`` under ``date=/hour=`` folders of the run time in ``tz``.
+                rows_per_file: int = LANDING_ROWS_PER_FILE, run: str = "0") -> bool:
+    """Write ``df`` under ``run=/date=/hour=`` folders, the time being that of the run in ``tz``.
 
-    An empty input writes nothing; returns whether anything was written.
+    ``run`` names what is landed, such as where it was read from: a second attempt at the same
+    run replaces what the first has left.  An empty input writes nothing; returns whether
+    anything was written.
     """
     if df.isEmpty():
         return False
     date, hour = run_stamp(run_ts, tz)
     stamped = df.withColumn("date", F.lit(date)).withColumn("hour", F.lit(hour))
-    write_sized_files(stamped, path, rows_per_file, ("date", "hour"))
+    write_sized_files(stamped, f"{path}/run={run}", rows_per_file, ("date", "hour"), "overwrite")
     return True
 
 
 def read_landed(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read a landing folder with its declared schema (``date`` and ``hour`` stay text)."""
-    return spark.read.schema(f"{ddl}, date string, hour string").parquet(path)
+    return spark.read.schema(f"{ddl}, run string, date string, hour string").parquet(path).drop("run")
 
 
 def load_landed_files(spark: SparkSession, landing: str, schema, raw: str, checkpoint: str,

@@ -26,15 +26,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+# A scan of at most this many splits, so a few hundred MB, may be dealt out anew.
+MAX_SPREAD_SPLITS = 4
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it has fewer input splits than cores.
+    """Spread a scan of very few input splits over the cores.
 
-    A feed stored as a few large, unsplittable files would otherwise parse on a handful of
-    tasks.  A scan of many files already has enough splits and is left as it is, so large
+    A small feed in one or two files would otherwise be parsed by as many tasks.  Anything
+    beyond ``MAX_SPREAD_SPLITS`` is left as it is, whatever the cluster's size, so that large
     inputs are never shuffled for this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() <= min(MAX_SPREAD_SPLITS, cores - 1):
         return df.repartition(cores)
     return df
 

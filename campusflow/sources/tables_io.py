@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def materialize(df: DataFrame, path: str) -> None:
@@ -24,29 +28,48 @@ def write_clustered(df: DataFrame, path: str, day_col: str, cluster_by: tuple,
      .partitionBy(day_col).parquet(path))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def read_if_exists(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet.  Any other failure to read
+    it is raised, so that a storage fault is never taken for an empty table."""
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+        found = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return spark.read.schema(ddl).parquet(path) if ddl else found
 
 
 def merge_into_day_table(spark: SparkSession, updates: DataFrame, path: str, key: str,
-                         day_col: str, cluster_by: tuple, staging: str, ddl: str) -> None:
+                         day_col: str, cluster_by: tuple, staging: str, ddl: str,
+                         key_has_day: bool = False) -> None:
     """Upsert ``updates`` into a day-partitioned Parquet table, rewriting only touched days.
 
-    Existing rows of the days present in ``updates`` are merged with them by ``key``
-    (updates win, repeated keys collapse), staged in ``staging``, and then the staged days
-    replace those partitions of the table.  Other days are never read or written.
+    The updates are computed once, into a new folder under ``staging``, where repeated keys
+    collapse.  Touched are their own days and those of the rows that they replace; only the
+    latter need a look at the table's keys, unless ``key_has_day`` says that a key never
+    changes its day.  The merged days are staged too and then replace those of the table.
     """
     from campusflow.operators.facts import merge_by_key
-    if not table_exists(spark, path):
-        write_clustered(merge_by_key(updates.limit(0), updates, key), path, day_col, cluster_by)
+    staging = f"{staging}/{uuid.uuid4().hex}"
+    target = read_if_exists(spark, path, ddl)
+    merge_by_key(updates.limit(0), updates, key).write.parquet(f"{staging}/updates")
+    updates = spark.read.schema(ddl).parquet(f"{staging}/updates")
+    if target is None:
+        write_clustered(updates, path, day_col, cluster_by)
+        return
+    touched = updates.select(day_col)
+    if not key_has_day:
+        touched = touched.union(target.join(updates.select(key), key, "left_semi").select(day_col))
+    days = [r[0] for r in touched.distinct().collect()]  # one short row a day
+    if not days:
         return
-    target = spark.read.schema(ddl).parquet(path)
-    touched = updates.select(day_col).distinct()
-    existing = target.join(touched, target[day_col].eqNullSafe(touched[day_col]), "left_semi")
-    merged = merge_by_key(existing, updates, key)
-    write_clustered(merged, staging, day_col, cluster_by)
-    write_clustered(spark.read.schema(ddl).parquet(staging), path, day_col, cluster_by)
+    known = F.col(day_col).isin([d for d in days if d is not None])
+    existing = target.where(known | F.col(day_col).isNull() if None in days else known)
+    write_clustered(merge_by_key(existing, updates, key), f"{staging}/days", day_col, cluster_by)
+    merged = read_if_exists(spark, f"{staging}/days", ddl)
+    write_clustered(merged, path, day_col, cluster_by)
+    # A day whose rows have all moved elsewhere is not among those written.
+    for day in set(days) - {r[0] for r in merged.select(day_col).distinct().collect()}:
+        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+        updates.drop(day_col).limit(0).write.mode("overwrite").parquet(f"{path}/{day_col}={name}")

@@ -2,51 +2,19 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from campusflow.operators import parse, relay
-from campusflow.operators.presence import login_logout_events
+from campusflow.operators.presence import latest_presence
 from campusflow.streaming.sinks import write_batch_partition
 
-# Ship the state function by value, so Python workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_STATE = "ts timestamp, partition int, offset long, is_login boolean"
-_OUTPUT = "user_id long, ts timestamp, partition int, offset long, is_login boolean"
-
-
-def _follow_user(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # Keep the latest login/logout by (time, partition, offset); emit only on change.
-    best = state.get if state.exists else None
-    changed = False
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["ts", "partition", "offset"]).iloc[-1]
-        cand = (top["ts"], int(top["partition"]), int(top["offset"]), bool(top["is_login"]))
-        if best is None or (pd.Timestamp(cand[0]), cand[1], cand[2]) > (pd.Timestamp(best[0]), best[1], best[2]):
-            best = cand
-            changed = True
-    if changed:
-        state.update(best)
-        yield pd.DataFrame([{"user_id": int(key[0]), "ts": best[0], "partition": best[1],
-                             "offset": best[2], "is_login": best[3]}])
-
 
 def presence_updates(env: DataFrame) -> DataFrame:
-    """Per micro-batch, users whose latest login or logout changed."""
-    events = login_logout_events(parse.parse_lms_stream(relay.clean_messages(env)))
-    return (events.groupBy("userid")
-            .applyInPandasWithState(_follow_user, _OUTPUT, _STATE, "update",
-                                    GroupStateTimeout.NoTimeout))
+    """Each user's latest login or logout, kept as aggregation state.  In update mode a
+    micro-batch gives the users that appear in it."""
+    return latest_presence(parse.parse_lms_stream(relay.clean_messages(env)))
 
 
 def run_presence_stream(env: DataFrame, out: str, checkpoint: str,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.sources.tables_io import read_if_exists
+
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as the ``batch_id`` partition of ``path``; a replay overwrites it."""
@@ -14,10 +16,7 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def committed_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    return read_if_exists(spark, path)
 
 
 def latest_committed(spark: SparkSession, commits: str, before: int | None = None) -> int | None:
