@@ -53,6 +53,17 @@ def _trailing_days(events: DataFrame, time_col: str, as_of, horizon_seconds: int
     return events.filter(F.col("day").isNull() | (F.col("day") >= first_day))
 
 
+def _latest_time(stored: DataFrame, time_col: str, out: str, batch_id: int):
+    """Latest event time so far: that of the last commit or of this batch's own partition, so
+    that the cost of a batch does not grow with what is stored."""
+    spark = stored.sparkSession
+    times = [stored.filter(F.col("batch_id") == batch_id).agg(F.max(time_col)).first()[0]]
+    before = latest_committed(spark, f"{out}/_commits", before=batch_id)
+    if before is not None:
+        times.append(spark.read.parquet(f"{out}/_commits").filter(F.col("batch_id") == before).first()["as_of"])
+    return max((t for t in times if t is not None), default=None)
+
+
 def run_live_activity_metrics(env: DataFrame, load_lookups: Callable[[], dict], out: str,
                               checkpoint: str, trigger: dict | None = None,
                               horizon_seconds: int = DEFAULT_HORIZON_SECONDS) -> StreamingQuery:
@@ -67,7 +78,7 @@ def run_live_activity_metrics(env: DataFrame, load_lookups: Callable[[], dict],
         _store_events(batch, f"{out}/events", "timecreated", batch_id)
         stored = spark.read.schema(LMS_EVENTS_DDL).parquet(f"{out}/events").filter(
             F.col("batch_id") <= batch_id)
-        as_of_value = stored.agg(F.max("timecreated")).first()[0]
+        as_of_value = _latest_time(stored, "timecreated", out, batch_id)
         as_of = F.lit(as_of_value).cast("timestamp")
         # Presence: previous committed state merged with this batch's latest per user.
         prev = latest_committed(spark, f"{out}/_commits", before=batch_id)
@@ -109,7 +120,7 @@ def run_live_payment_metrics(env: DataFrame, load_lookups: Callable[[], dict], o
         _store_events(batch, f"{out}/events", "created", batch_id)
         stored = spark.read.schema(PAYMENT_EVENTS_DDL).parquet(f"{out}/events").filter(
             F.col("batch_id") <= batch_id)
-        as_of_value = stored.agg(F.max("created")).first()[0]
+        as_of_value = _latest_time(stored, "created", out, batch_id)
         as_of = F.lit(as_of_value).cast("timestamp")
         lookups = load_lookups()
         window = _trailing_days(stored, "created", as_of, horizon_seconds)
