@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,8 +58,6 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the shared root for one run of a job."""
-    path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, uniquely named path under the shared root for one run of a job.  Spark creates the
+    folder with the first write, wherever the root is stored."""
+    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
