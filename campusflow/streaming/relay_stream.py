@@ -14,12 +14,14 @@ DEFAULT_TOPICS = {relay.LMS_ROUTE: "lms.events", relay.PAYMENT_ROUTE: "payment.e
 
 def publish_records(routed: DataFrame, topics: dict | None = None) -> DataFrame:
     """Kafka records for routed rows: ``topic`` from the route, ``value`` the cleaned body,
-    or for dead letters ``{error, original_message}`` with the original text."""
+    or on the error route ``{error, original_message, original_base64}``: the reason, the
+    original text and its exact bytes."""
     topics = topics or DEFAULT_TOPICS
     pairs = [F.lit(x) for kv in topics.items() for x in kv]
     dead = F.to_json(F.struct(F.col("reason").alias("error"),
-                              F.col("original").cast("string").alias("original_message")))
-    value = F.when(F.col("body").isNull(), dead).otherwise(F.col("body"))
+                              F.col("original").cast("string").alias("original_message"),
+                              F.base64("original").alias("original_base64")))
+    value = F.when(F.col("route") == relay.ERROR_ROUTE, dead).otherwise(F.col("body"))
     return routed.select(F.try_element_at(F.create_map(*pairs), F.col("route")).alias("topic"),
                          value.alias("value"))
 
