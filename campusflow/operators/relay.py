@@ -42,6 +42,9 @@ DEFAULT_ROUTES = {
     CHARGE_SUCCEEDED: PAYMENT_ROUTE,
 }
 
+# Payment events that the relay leaves on the error route, for a wider route table.
+FAILED_CHARGE_ROUTES = {"charge.failed": PAYMENT_ROUTE, "charge.refunded": PAYMENT_ROUTE}
+
 # LMS keys whose values the relay reads as integers.
 INTEGER_KEYS = ("objectid", "edulevel", "contextid", "contextlevel", "contextinstanceid",
                 "userid", "courseid", "relateduserid")
@@ -174,6 +177,20 @@ def relay_events(env: DataFrame, routes: dict | None = None) -> DataFrame:
     )
 
 
+def replay_errors(errors: DataFrame, routes: dict) -> DataFrame:
+    """Relay published error records again, from their original bytes, with other ``routes``.
+
+    ``errors`` are rows of ``relay_events`` on the error route.  Returns their columns with
+    ``old_reason``, the reason they had before.
+    """
+    env = errors.select("partition", "offset", F.col("reason").alias("old_reason"),
+                        F.col("original").alias("value"))
+    return clean_messages(env, routes).select(
+        "partition", "offset", "old_reason", "route", "reason",
+        F.to_json(F.col("cleaned")).alias("body"),
+        F.when(F.col("route") == ERROR_ROUTE, F.col("value")).alias("original"))
+
+
 def filter_by_token(env: DataFrame, token: str = DEFAULT_TOKEN) -> DataFrame:
     """Admit LMS webhook bodies carrying the shared secret; payment bodies pass untouched.
 

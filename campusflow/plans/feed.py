@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campusflow.functions.time import LOCAL_TZ
 from campusflow.operators import parse, relay, reports, timelines
 from campusflow.operators.alerts import alert_lines
-from campusflow.session import use_utc
+from campusflow.session import new_work_dir, use_utc
 from campusflow.sources.tables import read_inbound
+from campusflow.streaming.relay_stream import replay_published
 
 
 def cleaned_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -23,6 +25,17 @@ def relay_events(spark: SparkSession, root: str) -> DataFrame:
     return relay.relay_events(read_inbound(spark, root))
 
 
+def replay_dead_letters(spark: SparkSession, root: str, added_routes: dict | None = None) -> DataFrame:
+    """Publish the error route, then relay it again with ``added_routes`` (by default failed and
+    refunded charges go to the payment route)."""
+    use_utc(spark)
+    work = new_work_dir(spark, "replay")
+    errors = relay_events(spark, root).where(F.col("route") == relay.ERROR_ROUTE)
+    errors.write.parquet(f"{work}/errors")
+    added = relay.FAILED_CHARGE_ROUTES if added_routes is None else added_routes
+    return replay_published(spark, f"{work}/errors", f"{work}/replayed", relay.DEFAULT_ROUTES | added)
+
+
 def filter_by_token(spark: SparkSession, root: str, token: str = relay.DEFAULT_TOKEN) -> DataFrame:
     """Inbound messages admitted by the webhook secret check."""
     use_utc(spark)

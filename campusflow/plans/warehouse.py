@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow import schemas
-from campusflow.operators import facts, models, parse, reports
+from campusflow.operators import facts, learning, models, parse, reports
 from campusflow.operators.relay import ERROR_ROUTE
 from campusflow.plans.feed import cleaned_feed
 from campusflow.session import new_work_dir, use_utc
@@ -206,6 +206,29 @@ def payment_failures(spark, root):
     return reports.payment_failures(cleaned_feed(spark, root))
 
 
+def weekly_retention(spark, root):
+    """Users of each starting week that are active again in later weeks."""
+    return learning.weekly_retention(fact_lms_events(spark, root))
+
+
+def purchase_journey(spark, root):
+    """What each buyer looked at in the course before the purchase, and since when."""
+    return learning.purchase_journey(fact_payments(spark, root), fact_lms_events(spark, root))
+
+
+def related_courses(spark, root, k=10):
+    """The ``k`` courses that share most viewers with each course."""
+    return learning.related_courses(fact_lms_events(spark, root), dim_course(spark, root), k)
+
+
+def category_rollup(spark, root):
+    """Courses, activity and purchases of each category with all its subcategories."""
+    categories = dim_category(spark, root)
+    branches = learning.category_branches(categories, new_work_dir(spark, "branches"))
+    return learning.category_rollup(categories, branches, stg_course(spark, root),
+                                    fact_lms_events(spark, root), fact_payments(spark, root))
+
+
 def star_report(spark, root, by=("day_of_week", "country", "category_name")):
     """Activity, users and money by any columns of the dimensions."""
     dimensions = {"date_key": dim_date(spark, root), "user_id": dim_user(spark, root),

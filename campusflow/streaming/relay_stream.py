@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from campusflow.operators import relay
+from campusflow.sources.tables_io import read_if_exists
 
 DEFAULT_TOPICS = {relay.LMS_ROUTE: "lms.events", relay.PAYMENT_ROUTE: "payment.events",
                   relay.ERROR_ROUTE: "lms.errors"}
@@ -41,3 +42,18 @@ def run_relay_stream(env: DataFrame, out: str, checkpoint: str, trigger: dict |
         writer = (routed.writeStream.format("parquet").partitionBy("route")
                   .option("checkpointLocation", checkpoint).option("path", out))
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
+def replay_published(spark: SparkSession, errors: str, out: str, routes: dict) -> DataFrame:
+    """Relay the error records in the folder ``errors`` again with wider ``routes``.
+
+    Bodies that now have a route are added to its folder under ``out``, unless an earlier
+    replay has put them there.  Returns every record with its old and its new fate.
+    """
+    replayed = relay.replay_errors(spark.read.parquet(errors), routes)
+    routed = replayed.where(F.col("route") != relay.ERROR_ROUTE).select("partition", "offset", "route", "body")
+    known = read_if_exists(spark, out)
+    if known is not None:
+        routed = routed.join(known.select("partition", "offset"), ["partition", "offset"], "left_anti")
+    routed.write.mode("append").partitionBy("route").parquet(out)
+    return replayed
