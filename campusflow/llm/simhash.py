@@ -45,17 +45,20 @@ def simhash(text: str | None, shingle: int = 3, seed: int = 42) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle: int = 3, seed: int = 42) -> DataFrame:
-    """``id`` and ``fp``, the signed 64-bit fingerprint, of every row."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    """``id``, ``text_hash`` and ``fp``, the signed 64-bit fingerprint, of every row."""
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                        F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = np.array([simhash(x, shingle, seed) for x in batch["text"].to_pylist()],
                              np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found.view(np.int64))],
-                                             ["id", "fp"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["text_hash"], pa.array(found.view(np.int64))],
+                ["id", "text_hash", "fp"])
 
-    return texts.mapInArrow(run, T.StructType([texts.schema["id"], T.StructField("fp", T.LongType())]))
+    return texts.mapInArrow(run, T.StructType([
+        texts.schema["id"], T.StructField("text_hash", T.LongType()), T.StructField("fp", T.LongType())]))
 
 
 def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,8 +167,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     shingle: int = 3, distance: int = 3, seed: int = 42) -> DataFrame:
     """Group documents whose fingerprints are linked within ``distance`` bits.
 
-    Returns ``id_col``, ``fp`` (signed 64-bit fingerprint) and ``component_id``, the
-    smallest id reachable over such links, for every row.  Equal fingerprints are always
+    Returns ``id_col``, ``text_hash`` (XXH64 of the text), ``fp`` (signed 64-bit fingerprint),
+    ``component`` (a fingerprint that names the group) and ``component_id``, the smallest id
+    reachable over such links, for every row.  Equal fingerprints are always
     linked, also the zero of texts without words.  Rows with a null id take part with their
     text but never name a component, unless it has no other id.
     """
@@ -175,5 +179,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labelled = groups.join(labels, groups["fp"] == labels["node"], "left").select(
         "fp", "least", F.coalesce("component", "fp").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = labelled.join(smallest, "component").select("fp", "component_id")
-    return prints.join(named, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
+    named = labelled.join(smallest, "component").select("fp", "component", "component_id")
+    return prints.join(named, "fp").select(F.col("id").alias(id_col), "text_hash", "fp", "component",
+                                           "component_id")
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      shingle: int = 3, distance: int = 3, seed: int = 42) -> DataFrame:
+    """Keep one row of each group of near duplicates: that of the smallest id.
+
+    A row without an id stays only if its whole group has none.  Of rows that repeat the same
+    id and text, one stays.
+    """
+    groups = near_duplicates(docs, id_col, text_col, shingle, distance, seed)
+    texts = groups.groupBy("component", F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.count("*").alias("_rows"))
+    first = cut(texts.groupBy("component").agg(F.min(F.struct(
+        F.col("_id").isNull().alias("_none"), "_id", "_hash", "_rows")).alias("f")).select("f.*"))
+
+    def rows_of(keys: DataFrame) -> DataFrame:
+        return docs.join(keys, F.col(id_col).eqNullSafe(F.col("_id"))
+                         & (F.xxhash64(text_col) == F.col("_hash")), "left_semi")
+
+    repeated = rows_of(first.where("_rows > 1")).dropDuplicates([id_col, text_col])
+    return rows_of(first.where("_rows = 1")).union(repeated)

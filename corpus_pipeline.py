@@ -13,37 +13,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm import decontaminate, language, line_dedup, packing, simhash
-from campusflow.llm.common import cut
 from campusflow.llm.jobs import TOKENIZER
 from campusflow.session import new_work_dir
 from campusflow.sources.tables import read_table
 
 
+def _carry(docs: DataFrame) -> DataFrame:
+    """Columns other than id and text as one, out of the way of those that operators add."""
+    return docs.select("doc_id", "text", F.struct(
+        *(x for x in docs.columns if x not in ("doc_id", "text"))).alias("_other"))
+
+
+def _restore(found: DataFrame, docs: DataFrame) -> DataFrame:
+    return found.select(*(F.col(x) if x in ("doc_id", "text") else F.col("_other")[x].alias(x)
+                          for x in docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents whose language can be told; texts without letters go."""
-    found = language.identify(docs, language.train(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    found = language.identify(_carry(docs), language.train(docs))
+    return _restore(found.where(F.col("lang_pred") != language.UNDETERMINED), docs)
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop lines that recur across documents, and documents of which nothing is left."""
-    found = line_dedup.drop_repeated_lines(docs)
-    return (found.where("n_dropped = 0 or trim(text) <> ''")
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    found = line_dedup.drop_repeated_lines(_carry(docs)).where("n_dropped = 0 or trim(text) <> ''")
+    return _restore(found, docs).withColumn(
+        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document of smallest id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs).select("doc_id", "component_id").distinct()
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(cut(first), "doc_id", "left_semi").select(*docs.columns)
+    return simhash.one_of_each_group(docs)
 
 
 def free_of_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that repeat passages of the benchmark."""
-    found = decontaminate.find_contamination(docs, read_table(spark, root, "benchmark"))
-    return found.where(~F.col("contaminated")).select(*docs.columns)
+    found = decontaminate.find_contamination(_carry(docs), read_table(spark, root, "benchmark"))
+    return _restore(found.where(~F.col("contaminated")), docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
