@@ -2,66 +2,92 @@
 
 Each non-empty micro-batch:
 
-1. appends its narrow events to an event table partitioned by day and batch id
-   (overwriting its own partition on replay);
+1. joins its narrow events to those still within the trailing horizon, which the batch before
+   has stored; older ones are left behind;
 2. reloads the lookups, so renamed courses and new users show at once;
 3. for the LMS feed, merges the batch's latest login/logout per user into the presence
    table (kept whole, since presence outlives the horizon);
-4. recomputes every metric exactly over the trailing horizon of the event table (day
-   partitions outside it are pruned) and publishes them with ``as_of`` and ``expires_at``;
+4. recomputes every metric exactly over the horizon and publishes them with ``as_of`` and
+   ``expires_at``;
 5. records the batch in a commit log; readers use the latest committed batch.
 
-Restarting from the checkpoint replays at most the last uncommitted batch, whose outputs
-are overwritten, so nothing is counted twice.
+All of these tables hold the last ``SLOTS`` batches, each new one in place of the oldest, so
+neither storage nor the cost of a batch grows with the age of the job.  Restarting from the
+checkpoint replays at most the last uncommitted batch, from the state before it and into the
+same slot, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from campusflow.functions.time import DEFAULT_HORIZON_SECONDS, utc_date
+from campusflow.functions.time import DEFAULT_HORIZON_SECONDS
 from campusflow.operators import parse, relay
 from campusflow.operators.dashboard import activity_metric_rows, payment_metric_rows
 from campusflow.operators.presence import latest_presence
 from campusflow.streaming.sinks import (
-    latest_committed, publish_metrics, record_commit, write_batch_partition)
+    latest_commit, publish_metrics, read_generation, record_commit, write_generation)
 
 METRICS_TRIGGER = "5 seconds"
+# Batches kept.  A reader must finish before this many newer ones are complete.
+SLOTS = 8
 
 LMS_EVENTS_DDL = ("partition int, offset bigint, eventname string, action string, userid bigint, "
-                  "courseid bigint, objectid bigint, timecreated timestamp, day date, batch_id bigint")
+                  "courseid bigint, objectid bigint, timecreated timestamp")
 PAYMENT_EVENTS_DDL = ("partition int, offset bigint, id string, eventname string, created timestamp, "
-                      "amount double, currency string, userid string, itemid string, day date, "
-                      "batch_id bigint")
-PRESENCE_DDL = "user_id bigint, ts timestamp, partition int, offset bigint, is_login boolean, batch_id bigint"
-
-
-def _store_events(batch: DataFrame, path: str, time_col: str, batch_id: int) -> None:
-    (batch.withColumn("day", utc_date(F.col(time_col)))
-     .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "batch_id").parquet(path))
-
-
-def _trailing_days(events: DataFrame, time_col: str, as_of, horizon_seconds: int) -> DataFrame:
-    # A day predicate next to the time predicate lets the scan skip old day folders.
-    first_day = utc_date(as_of - F.expr(f"INTERVAL {int(horizon_seconds)} SECONDS"))
-    return events.filter(F.col("day").isNull() | (F.col("day") >= first_day))
+                      "amount double, currency string, userid string, itemid string")
+PRESENCE_DDL = "user_id bigint, ts timestamp, partition int, offset bigint, is_login boolean"
+METRICS_DDL = "metric string, member string, value double, as_of timestamp, expires_at timestamp"
+
+
+def _latest_logins(batch: DataFrame, out: str, last, batch_id: int, slot: int) -> DataFrame:
+    """Each user's latest login or logout up to this batch, stored as the new presence."""
+    spark, fresh = batch.sparkSession, latest_presence(batch)
+    if last:
+        old = read_generation(spark, f"{out}/presence", PRESENCE_DDL, last.batch_id, last.slot)
+        fresh = (old.unionByName(fresh).groupBy("user_id")
+                 .agg(F.max(F.struct("ts", "partition", "offset", "is_login")).alias("l"))
+                 .select("user_id", "l.*"))
+    write_generation(fresh, f"{out}/presence", batch_id, slot)
+    return read_generation(spark, f"{out}/presence", PRESENCE_DDL, batch_id, slot)
+
+
+def _start(events: DataFrame, name: str, ddl: str, time_col: str, out: str, checkpoint: str,
+           trigger: dict | None, horizon_seconds: int,
+           metrics: Callable[[DataFrame, Column, DataFrame | None], DataFrame],
+           presence: bool) -> StreamingQuery:
+    """Start a job whose ``metrics(window, as_of, presence)`` are refreshed by each batch."""
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last = latest_commit(spark, f"{out}/_commits", before=batch_id)
+        slot = (last.slot + 1) % SLOTS if last else 0
+        times = [batch.agg(F.max(time_col)).first()[0], last.as_of if last else None]
+        as_of = F.lit(max((t for t in times if t is not None), default=None)).cast("timestamp")
+        window = batch
+        if last:
+            window = read_generation(spark, f"{out}/events", ddl, last.batch_id, last.slot).unionByName(batch)
+        recent = F.col(time_col) > as_of - F.expr(f"INTERVAL {int(horizon_seconds)} SECONDS")
+        write_generation(window.filter(recent), f"{out}/events", batch_id, slot)
+        window = read_generation(spark, f"{out}/events", ddl, batch_id, slot)
+        state = _latest_logins(batch, out, last, batch_id, slot) if presence else None
+        publish_metrics(metrics(window, as_of, state), f"{out}/metrics", batch_id, slot, as_of, horizon_seconds)
+        record_commit(spark, f"{out}/_commits", batch_id, slot, as_of)
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # parsed once for all uses
+        try:
+            if not batch.isEmpty():
+                refresh(batch, batch_id)
+        finally:
+            batch.unpersist()
 
-def _latest_time(stored: DataFrame, time_col: str, out: str, batch_id: int):
-    """Latest event time so far: that of the last commit or of this batch's own partition, so
-    that the cost of a batch does not grow with what is stored."""
-    spark = stored.sparkSession
-    times = [stored.filter(F.col("batch_id") == batch_id).agg(F.max(time_col)).first()[0]]
-    before = latest_committed(spark, f"{out}/_commits", before=batch_id)
-    if before is not None:
-        times.append(spark.read.parquet(f"{out}/_commits").filter(F.col("batch_id") == before).first()["as_of"])
-    return max((t for t in times if t is not None), default=None)
+    return (events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+            .queryName(name).trigger(**(trigger or {"processingTime": METRICS_TRIGGER})).start())
 
 
 def run_live_activity_metrics(env: DataFrame, load_lookups: Callable[[], dict], out: str,
@@ -69,41 +95,13 @@ def run_live_activity_metrics(env: DataFrame, load_lookups: Callable[[], dict],
                               horizon_seconds: int = DEFAULT_HORIZON_SECONDS) -> StreamingQuery:
     """Start the LMS live-metrics job.  ``load_lookups()`` returns fresh ``users``,
     ``courses`` and ``discussions`` DataFrames and is called once per batch."""
-    events = parse.parse_lms_stream(relay.clean_messages(env))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        _store_events(batch, f"{out}/events", "timecreated", batch_id)
-        stored = spark.read.schema(LMS_EVENTS_DDL).parquet(f"{out}/events").filter(
-            F.col("batch_id") <= batch_id)
-        as_of_value = _latest_time(stored, "timecreated", out, batch_id)
-        as_of = F.lit(as_of_value).cast("timestamp")
-        # Presence: previous committed state merged with this batch's latest per user.
-        prev = latest_committed(spark, f"{out}/_commits", before=batch_id)
-        fresh = latest_presence(spark.read.schema(LMS_EVENTS_DDL).parquet(f"{out}/events")
-                                .filter(F.col("batch_id") == batch_id))
-        if prev is not None:
-            old = (spark.read.schema(PRESENCE_DDL).parquet(f"{out}/presence")
-                   .filter(F.col("batch_id") == prev).drop("batch_id"))
-            fresh = (old.unionByName(fresh).groupBy("user_id")
-                     .agg(F.max(F.struct("ts", "partition", "offset", "is_login")).alias("l"))
-                     .select("user_id", "l.*"))
-        write_batch_partition(fresh, f"{out}/presence", batch_id)
-        state = (spark.read.schema(PRESENCE_DDL).parquet(f"{out}/presence")
-                 .filter(F.col("batch_id") == batch_id))
+    def metrics(window: DataFrame, as_of: Column, presence: DataFrame | None) -> DataFrame:
         lookups = load_lookups()
-        window = _trailing_days(stored, "timecreated", as_of, horizon_seconds)
-        rows = activity_metric_rows(window.drop("day", "batch_id"), lookups["users"],
-                                    lookups["courses"], lookups["discussions"], as_of,
-                                    horizon_seconds, latest_presence=state)
-        publish_metrics(rows, f"{out}/metrics", batch_id, as_of, horizon_seconds)
-        record_commit(spark, f"{out}/_commits", batch_id, as_of=as_of_value)
+        return activity_metric_rows(window, lookups["users"], lookups["courses"], lookups["discussions"],
+                                    as_of, horizon_seconds, latest_presence=presence)
 
-    return (events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-            .queryName("live_activity_metrics")
-            .trigger(**(trigger or {"processingTime": METRICS_TRIGGER})).start())
+    return _start(parse.parse_lms_stream(relay.clean_messages(env)), "live_activity_metrics", LMS_EVENTS_DDL,
+                  "timecreated", out, checkpoint, trigger, horizon_seconds, metrics, presence=True)
 
 
 def run_live_payment_metrics(env: DataFrame, load_lookups: Callable[[], dict], out: str,
@@ -111,34 +109,18 @@ def run_live_payment_metrics(env: DataFrame, load_lookups: Callable[[], dict], o
                              horizon_seconds: int = DEFAULT_HORIZON_SECONDS) -> StreamingQuery:
     """Start the payment live-metrics job.  ``load_lookups()`` returns fresh ``enrol`` and
     ``courses`` DataFrames and is called once per batch."""
-    events = parse.parse_payment_stream(relay.clean_messages(env))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        _store_events(batch, f"{out}/events", "created", batch_id)
-        stored = spark.read.schema(PAYMENT_EVENTS_DDL).parquet(f"{out}/events").filter(
-            F.col("batch_id") <= batch_id)
-        as_of_value = _latest_time(stored, "created", out, batch_id)
-        as_of = F.lit(as_of_value).cast("timestamp")
+    def metrics(window: DataFrame, as_of: Column, presence: DataFrame | None) -> DataFrame:
         lookups = load_lookups()
-        window = _trailing_days(stored, "created", as_of, horizon_seconds)
-        rows = payment_metric_rows(window.drop("day", "batch_id"), lookups["enrol"],
-                                   lookups["courses"], as_of, horizon_seconds)
-        publish_metrics(rows, f"{out}/metrics", batch_id, as_of, horizon_seconds)
-        record_commit(spark, f"{out}/_commits", batch_id, as_of=as_of_value)
+        return payment_metric_rows(window, lookups["enrol"], lookups["courses"], as_of, horizon_seconds)
 
-    return (events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-            .queryName("live_payment_metrics")
-            .trigger(**(trigger or {"processingTime": METRICS_TRIGGER})).start())
+    return _start(parse.parse_payment_stream(relay.clean_messages(env)), "live_payment_metrics",
+                  PAYMENT_EVENTS_DDL, "created", out, checkpoint, trigger, horizon_seconds, metrics,
+                  presence=False)
 
 
 def served_metrics(spark: SparkSession, out: str) -> DataFrame:
     """The metric values of the latest committed batch."""
-    last = latest_committed(spark, f"{out}/_commits")
+    last = latest_commit(spark, f"{out}/_commits")
     if last is None:
-        return spark.createDataFrame([], "metric string, member string, value double, "
-                                         "as_of timestamp, expires_at timestamp")
-    return (spark.read.parquet(f"{out}/metrics").filter(F.col("batch_id") == last)
-            .drop("batch_id"))
+        return spark.createDataFrame([], METRICS_DDL)
+    return read_generation(spark, f"{out}/metrics", METRICS_DDL, last.batch_id, last.slot)

@@ -1,6 +1,7 @@
 """Streams fed one file per micro-batch: late data, restarts and equality with batch."""
 
 import tempfile
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -26,23 +27,32 @@ def _stream(spark, folder):
     return stream_topic(spark, f"{folder}/*", max_files_per_trigger=1)
 
 
+def _stop_after_one_batch(query):
+    """Stop a query with a distant next trigger once its first batch is complete."""
+    until = time.time() + 120
+    while not query.recentProgress and query.isActive and time.time() < until:
+        time.sleep(0.2)
+    query.stop()
+    assert [p.batchId for p in query.recentProgress] == [0]
+
+
+ONE_BATCH = {"processingTime": "1 hour"}
+
+
 def test_relay_stream_equals_batch_across_restarts(spark, data_dir):
     env = spark.read.parquet(f"{data_dir}/sf0.001/inbound_messages.parquet")
     work = tempfile.mkdtemp(prefix="relay-")
     src = _write_batches(env, 4, f"{work}/src")
     out, cp = f"{work}/out", f"{work}/cp"
-    # First run stops after two batches; the restart resumes from the checkpoint.
-    q = relay_stream.run_relay_stream(
-        stream_topic(spark, f"{src}/*", max_files_per_trigger=1, options={}), out, cp,
-        {"processingTime": "1 second"})
-    q.processAllAvailable()
-    q.stop()
+    # The first run stops with three batches unread; the restart resumes from the checkpoint.
+    _stop_after_one_batch(relay_stream.run_relay_stream(_stream(spark, src), out, cp, ONE_BATCH))
+    assert 0 < spark.read.parquet(out).count() < env.count()
     q = relay_stream.run_relay_stream(_stream(spark, src), out, cp, DRAIN)
     q.awaitTermination()
     streamed = spark.read.parquet(out)
     batch = relay.relay_events(env)
     assert streamed.count() == batch.count()
-    key = ["partition", "offset", "route", "reason"]
+    key = ["partition", "offset", "route", "reason", "body", "original"]
     assert streamed.select(*key).exceptAll(batch.select(*key)).count() == 0
 
 
@@ -79,7 +89,7 @@ def test_watermark_drops_late_rows_per_window(spark):
     assert all(m["message"].startswith("[Sliding Moodle Alert]\n• ") for m in outbox)
 
 
-def test_live_activity_metrics_stream_equals_batch(spark, data_dir):
+def test_live_activity_metrics_stream_equals_batch(spark, data_dir, monkeypatch):
     from campusflow.operators.dashboard import activity_metric_rows
     from campusflow.plans import live as live_plans
     from campusflow.streaming import live_metrics
@@ -87,15 +97,14 @@ def test_live_activity_metrics_stream_equals_batch(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     env = spark.read.parquet(f"{root}/inbound_messages.parquet")
     work = tempfile.mkdtemp(prefix="live-")
-    src = _write_batches(env, 3, f"{work}/src")
+    monkeypatch.setattr(live_metrics, "SLOTS", 2)  # fewer than batches, so that slots are used again
+    src = _write_batches(env, 4, f"{work}/src")
     tables = {n: spark.read.parquet(f"{root}/{t}.parquet") for n, t in
               (("users", "lms_users"), ("courses", "courses"), ("discussions", "forum_discussions"))}
     out, cp = f"{work}/out", f"{work}/cp"
-    # Stop after the first batches, then resume from the checkpoint.
-    q = live_metrics.run_live_activity_metrics(_stream(spark, src), lambda: tables, out, cp,
-                                               {"processingTime": "1 second"})
-    q.processAllAvailable()
-    q.stop()
+    # Stop after the first batch, then resume from the checkpoint.
+    _stop_after_one_batch(live_metrics.run_live_activity_metrics(
+        _stream(spark, src), lambda: tables, out, cp, ONE_BATCH))
     q = live_metrics.run_live_activity_metrics(_stream(spark, src), lambda: tables, out, cp, DRAIN)
     q.awaitTermination()
     served = live_metrics.served_metrics(spark, out).select("metric", "member", "value")
@@ -105,3 +114,6 @@ def test_live_activity_metrics_stream_equals_batch(spark, data_dir):
                                  F.lit(as_of).cast("timestamp"))
     assert served.count() == batch.count()
     assert served.exceptAll(batch).count() == 0
+    assert spark.read.parquet(f"{out}/_commits").count() == 2
+    kept = spark.read.parquet(f"{out}/events").groupBy("slot").agg(F.max("batch_id"), F.count("*")).collect()
+    assert len(kept) == 2 and all(r[2] < events.count() / 2 for r in kept)  # a day of a month
