@@ -17,9 +17,18 @@ from campusflow.llm.common import slices
 
 # Words whose tokens each worker remembers; others are tokenised again.
 _MEMORY = 150_000
-# A run of letters whose lower case is one letter each, so that it is one word to the
-# tokenizer, and full stops or commas after it, which are a token of their own.
-_PLAIN = r"^(?P<word>[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}]+)(?P<stop>[.,]*)$"
+# Letters whose lower case is one letter each, so that a run of them is one word to the
+# tokenizer, and marks after it, which are tokens of their own.
+_LETTERS = r"[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}]+"
+_PLAIN = rf"^(?P<word>{_LETTERS})(?P<marks>[.,;:!?*#%]*)$"
+
+
+def _runs(data: np.ndarray, heads: np.ndarray, sizes: np.ndarray,
+          codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``data`` that ``codes`` name, one after another, and their bounds."""
+    n = sizes[codes]
+    bounds = np.r_[0, np.cumsum(n)]
+    return data[np.repeat(heads[codes] - bounds[:-1], n) + np.arange(bounds[-1])], bounds
 
 
 class WordTokenizer:
@@ -42,33 +51,31 @@ class WordTokenizer:
         found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
         return [np.array(x.ids, np.uint32).tobytes() for x in found]
 
-    def _learn(self, chunks: list[str]) -> dict[str, bytes]:
-        """Ids of chunks.  Plain words go in long lines, which their word ends part again."""
-        split = pc.extract_regex(pa.array(chunks, pa.string()), _PLAIN)
-        coded = pc.utf8_lower(pc.struct_field(split, "word")).dictionary_encode()
-        words, ids = coded.dictionary.to_pylist(), []
+    def _learn(self, parts: list[str]) -> dict[str, bytes]:
+        """Ids of parts.  Plain words go in long lines, which their word ends part again."""
+        plain = pc.match_substring_regex(pa.array(parts, pa.string()), f"^{_LETTERS}$").to_pylist()
+        words = [x for x, ok in zip(parts, plain) if ok]
+        others = [x for x, ok in zip(parts, plain) if not ok]
+        ids = []
         for start in range(0, len(words), 500):
             some = words[start:start + 500]
             line = self._encode([" ".join(some)])[0]
             stops = (4 * np.flatnonzero(self.ends[np.frombuffer(line, np.uint32)]) + 4).tolist()
             ids += ([line[a:b] for a, b in zip([0, *stops], stops)] if len(stops) == len(some)
                     else self._encode(some))
-        marks = pc.struct_field(split, "stop")
-        mark_ids = {x: self._encode([x])[0] for x in pc.unique(marks).to_pylist() if x}
-        found, rest = {}, []
-        for chunk, word, mark in zip(chunks, coded.indices.to_pylist(), marks.to_pylist()):
-            if word is None:
-                rest.append(chunk)
-            else:
-                found[chunk] = ids[word] + mark_ids[mark] if mark else ids[word]
-        return found | dict(zip(rest, self._encode(rest)))
+        return dict(zip(words + others, ids + self._encode(others)))
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text; a null text is empty."""
         texts = pc.fill_null(texts, "")
         chunks = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = chunks.values.dictionary_encode()
-        names = coded.dictionary.to_pylist()
+        # A chunk is a plain word in any case with its marks, or else one part as it stands.
+        split = pc.extract_regex(coded.dictionary, _PLAIN)
+        words = pc.coalesce(pc.utf8_lower(pc.struct_field(split, "word")), coded.dictionary)
+        marks = pc.fill_null(pc.struct_field(split, "marks"), "")
+        parts = pa.concat_arrays([words, marks]).dictionary_encode()
+        names = parts.dictionary.to_pylist()
         known = self.known
         missing = [x for x in names if x not in known]
         new = self._learn(missing) if missing else {}
@@ -76,13 +83,10 @@ class WordTokenizer:
         for x in missing[:max(0, _MEMORY - len(known))]:
             known[x] = new[x]
         sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
-        heads = np.cumsum(sizes) - sizes
-        codes = coded.indices.to_numpy()
-        n = sizes[codes]
-        ends = np.r_[0, np.cumsum(n)]
-        where = np.repeat(heads[codes] - ends[:-1], n) + np.arange(ends[-1])
-        ids = np.frombuffer(b"".join(table), np.uint32)[where]
-        return np.split(ids, ends[chunks.offsets.to_numpy()[1:-1]]) if len(texts) else []
+        pairs = parts.indices.to_numpy().reshape(2, -1).T.ravel()  # each word, then its marks
+        ids, bounds = _runs(np.frombuffer(b"".join(table), np.uint32), np.cumsum(sizes) - sizes, sizes, pairs)
+        ids, bounds = _runs(ids, bounds[:-1:2], np.diff(bounds[::2]), coded.indices.to_numpy())
+        return np.split(ids, bounds[chunks.offsets.to_numpy()[1:-1]]) if len(texts) else []
 
 
 def balance(lengths: list[int], capacity: int, linear: float = 1.0,
