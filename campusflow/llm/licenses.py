@@ -49,16 +49,36 @@ def _places(tokens: Column, phrase: str) -> Column:
     return F.when(possible, found).otherwise(F.array().cast("array<int>"))
 
 
+def _surroundings(tokens: Column, rare: list[str], reach: int) -> Column:
+    """Each place of a ``rare`` word, with the words less than ``reach`` away on both sides."""
+
+    def around(token: Column, i: Column) -> Column:
+        start = F.greatest(i - (reach - 1), F.lit(0))
+        return F.when(token.isin(rare), F.struct(
+            token.alias("token"), F.slice(tokens, start + 1, i - start + reach).alias("near")))
+
+    return F.filter(F.transform(tokens, around), lambda x: x.isNotNull())
+
+
+def _most_common(near: Column, tokens: Column, width: Column) -> Column:
+    """The most distinct ``tokens`` in any ``width`` consecutive words of ``near``."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(near) - width + 1, F.lit(1)))
+    return F.array_max(F.transform(starts, lambda i: F.size(
+        F.array_intersect(F.slice(near, i, width), tokens))))
+
+
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
                   templates: dict[str, str] | None = None, threshold: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Label documents by the licence notices in their whole text.
 
     ``phrases`` (lower-case words to label) count wherever their words stand consecutively.
-    ``templates`` (label to text) count where one line of the document holds at least
-    ``threshold`` of the template's distinct words.  These lines are found by an exact set
-    join: template words are ordered from rare to frequent in the whole corpus; a line that
-    reaches the threshold must hold one of the rarest words of the template (prefix), have
+    ``templates`` (label to text) count where a block of the document holds at least
+    ``threshold`` of the template's distinct words.  A block is one line, or a window of
+    consecutive words across line ends, as long as the template divided by ``threshold``.
+    Blocks are found by an exact set join: template words are ordered from rare to frequent
+    in the whole corpus; a block that reaches the threshold must hold one of the rarest words
+    of the template (prefix), so windows are only tried around these.  A line must also have
     enough words (length) and have enough of them after the first common one (position).
     Candidates are verified by their true overlap.
 
@@ -72,7 +92,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     templates = TEMPLATES if templates is None else templates
     spark = docs.sparkSession
     table = spark.createDataFrame(list(templates.items()), "label string, text string").select(
-        "label", F.array_distinct(words(F.col("text"))).alias("tokens")).where(F.size("tokens") > 0)
+        "label", F.array_distinct(words(F.col("text"))).alias("tokens"),
+        F.ceil(F.size(words(F.col("text"))) / F.lit(threshold)).cast("int").alias("width"),
+    ).where(F.size("tokens") > 0)
     table = table.withColumn("need", F.ceil(F.size("tokens") * F.lit(threshold)).cast("int"))
     patterns = table.collect()  # as many rows as the parameter has templates
     vocabulary = sorted({t for r in patterns for t in r.tokens})
@@ -92,29 +114,37 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     prefixes = []
     for r in patterns:
         tokens = sorted(r.tokens, key=rank.get)
-        prefixes += [(r.label, tokens, r.need, token, i)
+        prefixes += [(r.label, tokens, r.need, r.width, token, i)
                      for i, token in enumerate(tokens[:len(tokens) - r.need + 1])]
-    prefixes = spark.createDataFrame(
-        prefixes, "label string, tokens array<string>, need int, token string, place int")
+    rare = sorted({p[4] for p in prefixes})
+    reach = max((r.width for r in patterns), default=1)
+    prefixes = F.broadcast(spark.createDataFrame(
+        prefixes, "label string, tokens array<string>, need int, width int, token string, place int"))
 
-    # A line can only hold what its document holds: other documents are not read again.
+    # A block can only hold what its document holds: other documents are not read again.
     possible = reduce(lambda a, b: a | b, [
         F.size(F.array_intersect("present", _strings(r.tokens))) >= r.need for r in patterns],
         F.lit(False))
     keys = broadcast_counted(base.where(possible).select(
         F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    lines = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
-                         F.col(text_col).alias("text"))
-             .join(keys, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
-             .select("id", "text_hash", F.explode(F.split("text", "\n")).alias("line"))
+    kept = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                        F.col(text_col).alias("text"))
+            .join(keys, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))))
+    lines = (kept.select("id", "text_hash", F.explode(F.split("text", "\n")).alias("line"))
              .select("id", "text_hash",
                      F.array_intersect(_strings(ordered), words(F.col("line"))).alias("held")))
-    matches = (lines.select("*", F.posexplode("held").alias("at", "token"))
-               .join(F.broadcast(prefixes), "token")
-               .where((F.size("held") >= F.col("need"))
-                      & (F.size("held") - F.col("at") >= F.col("need") - F.col("place")))
-               .withColumn("common", F.size(F.array_intersect("held", "tokens")))
-               .where("common >= need"))
+    in_lines = (lines.select("*", F.posexplode("held").alias("at", "token"))
+                .join(prefixes, "token")
+                .where((F.size("held") >= F.col("need"))
+                       & (F.size("held") - F.col("at") >= F.col("need") - F.col("place")))
+                .withColumn("common", F.size(F.array_intersect("held", "tokens"))))
+    in_windows = (kept.select("id", "text_hash", words(F.col("text")).alias("w"))
+                  .select("id", "text_hash", F.explode(_surroundings(F.col("w"), rare, reach)).alias("spot"))
+                  .select("id", "text_hash", "spot.*").join(prefixes, "token")
+                  .where(F.size(F.array_intersect("near", "tokens")) >= F.col("need"))
+                  .withColumn("common", _most_common(F.col("near"), F.col("tokens"), F.col("width"))))
+    columns = ["id", "text_hash", "label", "tokens", "need", "common"]
+    matches = in_lines.select(columns).union(in_windows.select(columns)).where("common >= need")
     labelled = matches.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.collect_set("label").alias("more"), F.max(F.col("common") / F.size("tokens")).alias("share"))
 

@@ -101,6 +101,20 @@ def test_license_phrases_and_notices(docs, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal")
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions\n# are met:")
+    far = mit.replace("\n", "\n" + prose(30, 6) + "\n")
+    texts = [mit, bsd, prose(500, 1) + "\n" + mit + "\n" + prose(500, 2) + bsd, far,
+             "\n".join(licenses.TEMPLATES["gpl"].split())]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {r.doc_id: (r["labels"], r.score) for r in found.collect()}
+    assert got == {0: (["mit"], 1.0), 1: (["bsd"], 1.0), 2: (["bsd", "mit"], 1.0), 3: ([], 0.0),
+                   4: (["gpl"], 1.0)}
+
+
 def test_simhash_groups_match_all_pairs(spark, docs, none):
     prints = {i: brute.fingerprint(t) for i, t in DOCS}
     groups = brute.components(prints)
