@@ -31,6 +31,16 @@ TEMPLATES = {
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License",
 }
 
+# Words that tell a licence from others with nearly the same notice.  Without them the notice
+# does not count.
+MARKS = {
+    "apache-2.0": "apache 2",
+    "cc-by-nc": "nc",
+    "cc-by-sa": "sharealike",
+    "gpl": "gnu",
+    "mpl-2.0": "mozilla",
+}
+
 
 def _strings(values: list[str]) -> Column:
     return F.array(*map(F.lit, values)).cast("array<string>")
@@ -60,21 +70,28 @@ def _surroundings(tokens: Column, rare: list[str], reach: int) -> Column:
     return F.filter(F.transform(tokens, around), lambda x: x.isNotNull())
 
 
-def _most_common(near: Column, tokens: Column, width: Column) -> Column:
-    """The most distinct ``tokens`` in any ``width`` consecutive words of ``near``."""
+def _common(block: Column, tokens: Column, marks: Column) -> Column:
+    """How many of the distinct ``tokens`` are in ``block``; 0 if one of ``marks`` is not."""
+    return F.when(F.size(F.array_except(marks, block)) == 0,
+                  F.size(F.array_intersect(block, tokens))).otherwise(0)
+
+
+def _most_common(near: Column, tokens: Column, marks: Column, width: Column) -> Column:
+    """The largest ``_common`` of any ``width`` consecutive words of ``near``."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(near) - width + 1, F.lit(1)))
-    return F.array_max(F.transform(starts, lambda i: F.size(
-        F.array_intersect(F.slice(near, i, width), tokens))))
+    return F.array_max(F.transform(starts, lambda i: _common(F.slice(near, i, width), tokens, marks)))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
                   templates: dict[str, str] | None = None, threshold: float = 0.8,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  id_col: str = "doc_id", text_col: str = "text",
+                  marks: dict[str, str] | None = None) -> DataFrame:
     """Label documents by the licence notices in their whole text.
 
     ``phrases`` (lower-case words to label) count wherever their words stand consecutively.
     ``templates`` (label to text) count where a block of the document holds at least
-    ``threshold`` of the template's distinct words.  A block is one line, or a window of
+    ``threshold`` of the template's distinct words, and all words that ``marks`` has for its
+    label (default: ``MARKS`` with the default templates, else none).  A block is one line, or a window of
     consecutive words across line ends, as long as the template divided by ``threshold``.
     Blocks are found by an exact set join: template words are ordered from rare to frequent
     in the whole corpus; a block that reaches the threshold must hold one of the rarest words
@@ -89,6 +106,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     text is empty.
     """
     phrases = PHRASES if phrases is None else phrases
+    marks = (MARKS if templates is None else {}) if marks is None else marks
     templates = TEMPLATES if templates is None else templates
     spark = docs.sparkSession
     table = spark.createDataFrame(list(templates.items()), "label string, text string").select(
@@ -97,7 +115,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     ).where(F.size("tokens") > 0)
     table = table.withColumn("need", F.ceil(F.size("tokens") * F.lit(threshold)).cast("int"))
     patterns = table.collect()  # as many rows as the parameter has templates
-    vocabulary = sorted({t for r in patterns for t in r.tokens})
+    vocabulary = sorted({t for r in patterns for t in [*r.tokens, *marks.get(r.label, "").split()]})
 
     found = F.array(*(F.struct(F.lit(label).alias("label"), _places(F.col("w"), phrase).alias("at"))
                       for phrase, label in phrases.items()))
@@ -114,12 +132,13 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     prefixes = []
     for r in patterns:
         tokens = sorted(r.tokens, key=rank.get)
-        prefixes += [(r.label, tokens, r.need, r.width, token, i)
+        prefixes += [(r.label, tokens, marks.get(r.label, "").split(), r.need, r.width, token, i)
                      for i, token in enumerate(tokens[:len(tokens) - r.need + 1])]
-    rare = sorted({p[4] for p in prefixes})
+    rare = sorted({p[5] for p in prefixes})
     reach = max((r.width for r in patterns), default=1)
     prefixes = F.broadcast(spark.createDataFrame(
-        prefixes, "label string, tokens array<string>, need int, width int, token string, place int"))
+        prefixes, "label string, tokens array<string>, marks array<string>, need int, width int, "
+                  "token string, place int"))
 
     # A block can only hold what its document holds: other documents are not read again.
     possible = reduce(lambda a, b: a | b, [
@@ -137,12 +156,13 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
                 .join(prefixes, "token")
                 .where((F.size("held") >= F.col("need"))
                        & (F.size("held") - F.col("at") >= F.col("need") - F.col("place")))
-                .withColumn("common", F.size(F.array_intersect("held", "tokens"))))
+                .withColumn("common", _common(F.col("held"), F.col("tokens"), F.col("marks"))))
     in_windows = (kept.select("id", "text_hash", words(F.col("text")).alias("w"))
                   .select("id", "text_hash", F.explode(_surroundings(F.col("w"), rare, reach)).alias("spot"))
                   .select("id", "text_hash", "spot.*").join(prefixes, "token")
                   .where(F.size(F.array_intersect("near", "tokens")) >= F.col("need"))
-                  .withColumn("common", _most_common(F.col("near"), F.col("tokens"), F.col("width"))))
+                  .withColumn("common", _most_common(
+                      F.col("near"), F.col("tokens"), F.col("marks"), F.col("width"))))
     columns = ["id", "text_hash", "label", "tokens", "need", "common"]
     matches = in_lines.select(columns).union(in_windows.select(columns)).where("common >= need")
     labelled = matches.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
