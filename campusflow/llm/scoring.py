@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import string
+import zlib
 from collections import Counter
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +19,16 @@ from pyspark.sql import types as T
 from campusflow.llm.common import SEPARATORS, cut, slices
 
 # Each word is predicted from these neighbours, on both sides.
-OFFSETS = np.array([-3, -2, -1, 1, 2, 3])
+OFFSETS = (-3, -2, -1, 1, 2, 3)
+GAP = 3
+# Rare words share a code by their first bytes; the rest is spelled.
+PREFIX = 3
 _CLEAN = bytes.maketrans((string.ascii_uppercase + SEPARATORS).encode(),
                          string.ascii_lowercase.encode() + b" " * len(SEPARATORS))
+# The inner nodes nearest the root, which most choices are at, are computed for all words at once.
+TOP = 256
 _FLUSH = 300_000
+_BLOCK = 256
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -50,157 +59,334 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def _spelling(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte after the first ``PREFIX`` of each word, and for its end: the number of
+    the word, and the byte with the two before it as one integer."""
+    text = np.frombuffer(b"\0".join(words) + b"\0", np.uint8).astype(np.int32)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    owner = np.repeat(np.arange(len(words)), sizes)
+    at = np.flatnonzero(np.arange(len(text)) - (np.cumsum(sizes) - sizes)[owner] >= PREFIX)
+    return owner[at], text[at - 2] << 16 | text[at - 1] << 8 | text[at]
+
+
+def _spelling_counts(rare: DataFrame) -> DataFrame:
+    """How often each ``key`` of ``_spelling`` occurs in words with their counts ``n``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                owner, keys = _spelling([w.encode() for w in batch["word"].to_pylist()])
+                keys, place = np.unique(keys, return_inverse=True)
+                n = np.bincount(place, batch["n"].to_numpy()[owner], len(keys)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+
+    return rare.mapInArrow(run, "key int, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Huffman tree over leaves with ``counts``.  Returns the parent of each node (the root's
+    is itself), whether it is a right child, and for each inner node the log of its right
+    total over its left one.  Inner nodes come after the leaves, the root last."""
+    size = len(counts)
+    leaves = np.argsort(counts, kind="stable").tolist()
+    total = [*counts.tolist(), *[0] * (size - 1)]
+    parent = np.arange(2 * size - 1, dtype=np.int32)
+    right = np.zeros(2 * size - 1, bool)
+    odds = np.zeros(size - 1, np.float32)
+    leaf, inner = 0, size
+    for new in range(size, 2 * size - 1):
+        pair = []
+        for _ in range(2):
+            if leaf < size and (inner >= new or total[leaves[leaf]] <= total[inner]):
+                pair.append(leaves[leaf])
+                leaf += 1
+            else:
+                pair.append(inner)
+                inner += 1
+        parent[pair] = new
+        right[pair[1]] = True
+        total[new] = total[pair[0]] + total[pair[1]]
+        odds[new - size] = np.log(total[pair[1]] / total[pair[0]])
+    return parent, right, odds
+
+
 @dataclass
 class Vocabulary:
-    """Words with their class and log-probability within it.
+    """Codes of all words, as leaves of a Huffman tree.
 
-    Classes are bands of equal mass in order of frequency, so that the most frequent words
-    have one each.  All words outside the vocabulary form the last class, where each is
-    equally likely.
+    Frequent words have a code each.  The others share one by their first bytes, and their
+    remaining bytes are predicted from the two before.  The last code is for words that begin
+    as no counted one.
     """
 
     code: dict[bytes, int]
-    group: np.ndarray
-    within: np.ndarray
+    prefix: dict[bytes, int]
+    parent: np.ndarray
+    right: np.ndarray
+    odds: np.ndarray
+    keys: np.ndarray
+    spelled: np.ndarray
 
     @property
-    def groups(self) -> int:
-        return int(self.group[-1]) + 1
-
-
-def vocabulary(counts: DataFrame, size: int = 30_000, groups: int = 96) -> Vocabulary:
-    """The ``size`` most frequent words; totals come from all counts."""
-    total = counts.agg(F.sum("n"), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(size).toArrow()
-    n = top["n"].to_numpy().astype(float)
-    group = np.minimum((np.cumsum(n) - n) / max(n.sum(), 1) * (groups - 1), groups - 2).astype(int)
-    group = np.unique(group, return_inverse=True)[1] if len(n) else group
-    mass = np.bincount(group, n)
-    within = np.log(n / mass[group]) if len(n) else n
-    others = max((total[1] or 0) - len(n), 1)
-    last = int(group[-1]) + 1 if len(n) else 0
-    words = [x.encode() for x in top["word"].to_pylist()]
-    return Vocabulary({w: i for i, w in enumerate(words)}, np.append(group, last),
-                      np.append(within, -np.log(others)))
+    def size(self) -> int:
+        return len(self.code) + len(self.prefix) + 1
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Codes of ``words``, the places of those without a code of their own, and these."""
+        codes = np.fromiter(map(self.code.get, words, repeat(-1)), np.int32, len(words))
+        at = np.flatnonzero(codes < 0)
+        rare = [words[i] for i in at.tolist()]
+        codes[at] = [self.prefix.get(w[:PREFIX], self.size - 1) for w in rare]
+        return codes, at, rare
+
+    def spell(self, codes: np.ndarray, rare: list[bytes]) -> np.ndarray:
+        """Log-probability of each rare word given its code.  Unknown spellings count as random bytes."""
+        if not rare:
+            return np.zeros(0)
+        owner, keys = _spelling(rare)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = self.keys[at] == keys
+        out = np.bincount(owner, np.where(known, self.spelled[at], -np.log(256)), len(rare))
+        new = codes == self.size - 1
+        out[new] = [-np.log(256) * (len(w) + 1) for w, x in zip(rare, new) if x]
+        return out
+
+
+def vocabulary(counts: DataFrame, size: int = 30_000, least: int = 50) -> Vocabulary:
+    """Words that occur ``least`` times have a code of their own, and so have the ``size`` most
+    frequent ones.  The codes therefore grow with the corpus; every word is counted."""
+    edge = counts.orderBy(F.desc("n"), "word").limit(size).agg(F.min(F.struct("n", F.lit(0)))["n"]).first()[0]
+    least = min(least, edge or 1)
+    top = counts.where(F.col("n") >= least).toArrow()
+    rare = counts.where(F.col("n") < least)
+    shared = (rare.groupBy(F.substring(F.col("word").cast("binary"), 1, PREFIX).alias("start"))
+              .agg(F.sum("n").alias("n")).toArrow())
+    parent, right, odds = _tree(np.r_[top["n"].to_numpy(), shared["n"].to_numpy(), 1].astype(np.int64))
+    spelled = _spelling_counts(rare).toArrow().sort_by("key")
+    keys, n = spelled["key"].to_numpy(), spelled["n"].to_numpy()
+    place = np.unique(keys >> 8, return_inverse=True)[1]
+    after = np.bincount(place, n)[place] if len(n) else n
+    return Vocabulary({w.encode(): i for i, w in enumerate(top["word"].to_pylist())},
+                      {w: top.num_rows + i for i, w in enumerate(shared["start"].to_pylist())},
+                      parent, right, odds, keys, np.log(n / after) if len(n) else n)
+
+
+def _add_rows(into: np.ndarray, squares: np.ndarray, seen: np.ndarray, at: np.ndarray,
+              slope: np.ndarray, rate: float) -> None:
+    """Adagrad step for the rows ``at``, which may repeat; ``seen`` counts them."""
+    order = np.argsort(at)
+    rows = at.take(order)
+    starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+    total = np.add.reduceat(slope.take(order, axis=0), starts)
+    rows = rows[starts]
+    seen[rows] += np.diff(starts, append=len(at))
+    squares[rows] += np.einsum("ij,ij->i", total, total) / total.shape[1]
+    into[rows] -= total * (rate / np.sqrt(squares[rows] + 1e-8))[:, None]
+
+
+def _sigmoid(z: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(z, -80, 80)))
+
+
+def _log_sigmoid(z: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Log-probability of going ``right``, or else left."""
+    return -np.log1p(np.exp(np.minimum(np.where(right, -z, z), 80)))
 
 
 class WindowNetwork:
-    """One hidden layer over the classes of the neighbours, then a softmax over classes."""
+    """One hidden layer over the words on both sides, then a binary choice at each node on the
+    way to the word in the Huffman tree.
 
-    def __init__(self, groups: int, hidden: int = 24, seed: int = 0):
+    ``weights`` has a row for each code, for a blank and for each inner node, then one for each
+    offset.  An inner node's last column is its bias, which starts from the corpus counts.
+    """
+
+    def __init__(self, words: Vocabulary, hidden: int = 15, seed: int = 0):
         rng = np.random.default_rng(seed)
-        shapes = [(len(OFFSETS), groups + 1, hidden), (hidden,), (hidden, groups), (groups,)]
-        self.weights = [rng.normal(0, 0.1, s).astype(np.float32) for s in shapes]
-
-    def forward(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and log-probabilities of all classes; ``near`` has a row of
-        neighbouring classes for each word, with the number of classes as a blank."""
-        into, bias, out, base = self.weights
-        hidden = bias + into[0][near[:, 0]]
-        for i in range(1, len(OFFSETS)):
-            hidden += into[i][near[:, i]]
-        np.tanh(hidden, out=hidden)
-        logits = hidden @ out + base
-        logits -= logits.max(axis=1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-        return hidden, logits
-
-    def learn(self, near: np.ndarray, target: np.ndarray, rate: float, batch: int = 256) -> None:
-        into, bias, out, base = self.weights
-        for start in range(0, len(target), batch):
-            x, y = near[start:start + batch], target[start:start + batch]
-            hidden, logits = self.forward(x)
-            error = np.exp(logits)
-            error[np.arange(len(y)), y] -= 1
-            error *= rate / len(y)
-            back = (error @ out.T) * (1 - hidden ** 2)
-            out -= hidden.T @ error
-            base -= error.sum(0)
-            bias -= back.sum(0)
-            for i in range(len(OFFSETS)):
-                np.subtract.at(into[i], x[:, i], back)
-
-
-def _neighbours(groups: np.ndarray, at: np.ndarray, blank: int) -> np.ndarray:
-    where = at[:, None] + OFFSETS
-    inside = (where >= 0) & (where < len(groups))
-    return np.where(inside, groups[np.where(inside, where, 0)], blank)
+        self.words = words
+        self.nodes = words.size + 1
+        self.offsets = self.nodes + len(words.odds)
+        self.top = max(self.nodes, self.offsets - TOP)
+        self.weights = np.zeros((self.offsets + len(OFFSETS), hidden + 1), np.float32)
+        self.weights[:words.size, :-1] = rng.normal(0, 0.3, (words.size, hidden))
+        self.weights[self.nodes:self.offsets, -1] = words.odds
+        self.weights[self.offsets:, :-1] = rng.normal(0, 1, (len(OFFSETS), hidden))
+
+    def hidden(self, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Inputs of a line of codes, and hidden values of all but its first and last ``GAP``."""
+        inputs = self.weights.take(line, axis=0)
+        size = len(line) - 2 * GAP
+        out = np.zeros((size, inputs.shape[1]), np.float32)
+        for scale, o in zip(self.weights[self.offsets:], OFFSETS):
+            out += inputs[GAP + o:GAP + o + size] * scale
+        np.tanh(out, out=out)
+        out[:, -1] = 1
+        return inputs, out
+
+    def choices(self, codes: np.ndarray) -> tuple[list[tuple[np.ndarray, ...]], tuple[np.ndarray, ...]]:
+        """The way of each code to the root: places in ``codes``, rows of inner nodes, and sides
+        taken.  Below the top by level, then the top in one piece.  Totals, and with them row
+        numbers, rise towards the root."""
+        shift = self.nodes - self.words.size
+        root = len(self.words.parent) - 1
+        at, node, low, top = np.arange(len(codes)), codes, [], []
+        up = self.words.parent.take(node)
+        ends = []
+        while len(at):
+            deep = up + shift < self.top
+            ends.append((at[~deep], node[~deep]))
+            at, node, up = at[deep], node[deep], up[deep]
+            low.append((at, up + shift, self.words.right.take(node)))
+            node, up = up, self.words.parent.take(up)
+        at, node = (np.concatenate(x) for x in zip(*ends)) if ends else (at, node)
+        while len(at := at[on := node != root]):
+            node = node[on]
+            up = self.words.parent.take(node)
+            top.append((at, up + shift, self.words.right.take(node)))
+            node = up
+        empty = np.zeros(0, int), np.zeros(0, int), np.zeros(0, bool)
+        return low[:-1], tuple(np.concatenate(x) for x in zip(empty, *top))
+
+    def log_likelihood(self, line: np.ndarray) -> np.ndarray:
+        """Log-probability of each code of ``line`` but the first and last ``GAP``; 0 for blanks."""
+        _, hidden = self.hidden(line)
+        inner = line[GAP:-GAP]
+        real = np.flatnonzero(inner != self.words.size)
+        hidden, found = hidden.take(real, axis=0), np.zeros(len(real))
+        low, (at, rows, right) = self.choices(inner[real])
+        top = self.weights[self.top:self.offsets]
+        z = (hidden @ top.T).ravel().take(at * len(top) + rows - self.top)
+        found += np.bincount(at, _log_sigmoid(z, right), len(real))
+        for at, rows, right in low:
+            z = np.einsum("ij,ij->i", hidden.take(at, axis=0), self.weights.take(rows, axis=0))
+            found[at] += _log_sigmoid(z, right)
+        out = np.zeros(len(inner))
+        out[real] = found
+        return out
+
+    def learn(self, line: np.ndarray, squares: np.ndarray, seen: np.ndarray, rate: float) -> None:
+        """One step towards all codes of ``line`` but the first and last ``GAP``."""
+        inputs, hidden = self.hidden(line)
+        inner = line[GAP:-GAP]
+        real = np.flatnonzero(inner != self.words.size)
+        if not len(real):
+            return
+        active = hidden.take(real, axis=0)
+        low, (at, rows, right) = self.choices(inner[real])
+        top = self.weights[self.top:self.offsets]
+        place = at * len(top) + rows - self.top
+        error = np.zeros((len(real), len(top)), np.float32)
+        error.ravel()[place] = _sigmoid((active @ top.T).ravel().take(place)) - right
+        back = error @ top
+        changed, slopes = [np.arange(self.top, self.offsets)], [error.T @ active]
+        for at, rows, right in low:
+            before, node = active.take(at, axis=0), self.weights.take(rows, axis=0)
+            error = (_sigmoid(np.einsum("ij,ij->i", before, node)) - right).astype(np.float32)[:, None]
+            back[at] += error * node
+            changed.append(rows)
+            slopes.append(error * before)
+        slope = np.zeros_like(hidden)
+        slope[real] = back * (1 - active ** 2)
+        change, turn = np.zeros_like(inputs), np.empty((len(OFFSETS), inputs.shape[1]), np.float32)
+        for i, o in enumerate(OFFSETS):
+            part = slice(GAP + o, GAP + o + len(slope))
+            change[part] += slope * self.weights[self.offsets + i]
+            turn[i] = np.einsum("ij,ij->j", slope, inputs[part])
+        words = np.flatnonzero(line != self.words.size)
+        changed += [line[words], np.arange(self.offsets, len(self.weights))]
+        slopes += [change.take(words, axis=0), turn]
+        _add_rows(self.weights, squares, seen, np.concatenate(changed).astype(np.int32),
+                  np.concatenate(slopes), rate)
+
+
+def _line(codes: np.ndarray, sizes: np.ndarray, blank: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of consecutive texts with ``GAP`` blanks around each, and their places."""
+    at = np.arange(len(codes)) + GAP * (1 + np.repeat(np.arange(len(sizes)), sizes))
+    line = np.full(len(codes) + GAP * (len(sizes) + 1), blank, np.int32)
+    line[at] = codes
+    return line, at
+
+
+def _average(parts: DataFrame) -> DataFrame:
+    """Mean of each block of rows, weighted by how often each row was learned."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            for block, *values in zip(*(c.to_pylist() for c in batch.columns)):
+                values = [np.frombuffer(x, np.float32) for x in values]
+                sums[block] = [a + b for a, b in zip(sums[block], values)] if block in sums else values
+        for block, (weighted, seen) in sums.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block], pa.int32()), pa.array([weighted.tobytes()], pa.binary()),
+                 pa.array([seen.tobytes()], pa.binary())], ["block", "weighted", "seen"])
+
+    return parts.repartition("block").mapInArrow(run, parts.schema)
 
 
 def train(docs: DataFrame, words: Vocabulary, text_col: str = "text", rounds: int = 2,
-          every: int = 16, rate: float = 1.0) -> WindowNetwork:
-    """Fit the network on all documents, in ``rounds`` of averaged local training.
+          rate: float = 0.1, step: int = 4096) -> WindowNetwork:
+    """Fit the network to every word of all documents, in ``rounds`` of averaged local training.
 
-    In each round every task starts from the shared weights, learns to predict one word in
-    ``every`` of all its documents, and returns its weights; their average, weighted by words
-    learned, is the next start.
+    Each text is learned in one of the rounds, told by its checksum.  In a round every task
+    starts from the shared weights, learns its texts and returns the rows it changed; their
+    average, weighted by how often each was learned, is the next start.
     """
-    network = WindowNetwork(words.groups)
-    spark = docs.sparkSession
+    network = WindowNetwork(words)
     for number in range(rounds):
-        start = spark.sparkContext.broadcast((words, network))
+        start = docs.sparkSession.sparkContext.broadcast(network)
 
         def run(batches: Iterator[pa.RecordBatch], start=start, number=number) -> Iterator[pa.RecordBatch]:
-            words, network = start.value
-            local = WindowNetwork(words.groups)
-            local.weights = [w.copy() for w in network.weights]
-            seen, other = 0, len(words.code)
-            for batch in slices(batches, text_col):
-                near, target = [], []
-                for i, text in enumerate(batch[text_col].to_pylist()):
-                    groups = words.group[[words.code.get(w, other) for w in _words(text)] or [other]]
-                    at = np.arange((i * 7 + number * 5) % every, len(groups), every)
-                    near.append(_neighbours(groups, at, words.groups))
-                    target.append(groups[at])
-                near, target = np.concatenate(near), np.concatenate(target)
-                order = np.random.default_rng(number).permutation(len(target))
-                local.learn(near[order], target[order], rate / (1 + number))
-                seen += len(target)
-            if seen:
-                flat = np.concatenate([w.ravel() for w in local.weights]).astype(np.float64)
+            local = copy(start.value)
+            local.weights = local.weights.copy()
+            squares, seen = np.zeros((2, len(local.weights)), np.float32)
+            for batch in slices(batches, text_col, 2 << 20):
+                texts = [_words(t) for t in batch[text_col].to_pylist()
+                         if t and zlib.crc32(t.encode()) % rounds == number]
+                codes = local.words.encode(list(chain.from_iterable(texts)))[0]
+                line, _ = _line(codes, np.array([len(x) for x in texts], int), local.words.size)
+                for lo in range(0, len(line) - 2 * GAP, step):
+                    local.learn(line[lo:lo + step + 2 * GAP], squares, seen, rate)
+            weighted = local.weights * seen[:, None]
+            for block in np.unique(np.flatnonzero(seen) // _BLOCK).tolist():
+                part = slice(block * _BLOCK, (block + 1) * _BLOCK)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array([seen] * len(flat))],
-                    ["place", "weighted", "seen"])
-
-        sums = (docs.select(text_col).mapInArrow(run, "place long, weighted double, seen long")
-                .groupBy("place").agg((F.sum("weighted") / F.sum("seen")).alias("w")).toArrow())
-        if sums.num_rows:
-            flat = sums.sort_by("place")["w"].to_numpy().astype(np.float32)
-            stops = np.cumsum([w.size for w in network.weights])[:-1]
-            network.weights = [x.reshape(w.shape) for x, w in zip(np.split(flat, stops), network.weights)]
+                    [pa.array([block], pa.int32()), pa.array([weighted[part].tobytes()], pa.binary()),
+                     pa.array([seen[part].tobytes()], pa.binary())], ["block", "weighted", "seen"])
+
+        learned = _average(docs.select(text_col).mapInArrow(run, "block int, weighted binary, seen binary"))
+        network = copy(network)
+        network.weights = network.weights.copy()
+        for block, weighted, seen in zip(*(c.to_pylist() for c in learned.toArrow().columns)):
+            seen = np.frombuffer(seen, np.float32)
+            rows = np.flatnonzero(seen)
+            network.weights[block * _BLOCK + rows] = (
+                np.frombuffer(weighted, np.float32).reshape(len(seen), -1)[rows] / seen[rows, None])
     return network
 
 
-def score(docs: DataFrame, words: Vocabulary, network: WindowNetwork, id_col: str = "doc_id",
+def score(docs: DataFrame, network: WindowNetwork, id_col: str = "doc_id",
           text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_words``, ``log_likelihood`` (the sum over all words of the natural log
     of their probability given the words on both sides) and ``mean_log_likelihood`` (per
     word, null without words)."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast((words, network))
+    shared = docs.sparkSession.sparkContext.broadcast(network)
     schema = T.StructType([T.StructField(id_col, texts.schema["id"].dataType),
                            T.StructField("n_words", T.LongType()),
                            T.StructField("log_likelihood", T.DoubleType()),
                            T.StructField("mean_log_likelihood", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, network = shared.value
-        other, blank = len(words.code), words.groups
-        gap = np.full(3, blank)
+        network = shared.value
         for batch in slices(batches, "text", 2 << 20):
-            codes = [[words.code.get(w, other) for w in _words(t)] for t in batch["text"].to_pylist()]
-            sizes = np.array([len(x) for x in codes])
-            groups, within = [gap], []
-            for x in codes:
-                groups += [words.group[x] if x else gap[:0], gap]
-                within.append(words.within[x] if x else np.zeros(0))
-            line = np.concatenate(groups)
-            at = np.flatnonzero(line != blank)
-            found = np.concatenate(within)
-            for lo in range(0, len(at), 1 << 15):
-                part = at[lo:lo + (1 << 15)]
-                _, logits = network.forward(line[part[:, None] + OFFSETS])
-                found[lo:lo + len(part)] += logits[np.arange(len(part)), line[part]]
+            texts = [_words(t) for t in batch["text"].to_pylist()]
+            sizes = np.array([len(x) for x in texts])
+            codes, at, rare = network.words.encode(list(chain.from_iterable(texts)))
+            line, places = _line(codes, sizes, network.words.size)
+            found = np.concatenate([network.log_likelihood(line[lo:lo + (1 << 13) + 2 * GAP])
+                                    for lo in range(0, max(len(line) - 2 * GAP, 1), 1 << 13)])[places - GAP]
+            found[at] += network.words.spell(codes[at], rare)
             ends = np.cumsum(sizes)
             running = np.r_[0, np.cumsum(found)]
             total = running[ends] - running[ends - sizes]
@@ -214,9 +400,9 @@ def score(docs: DataFrame, words: Vocabulary, network: WindowNetwork, id_col: st
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Count words, train the network and score every document of ``docs``.
 
-    The class of a word comes from the network, the word within its class from the corpus
-    counts; their product is its probability.  A null or empty text has no words and a
-    log-likelihood of 0.  Repeated rows are scored alike.
+    The network gives the probability of a frequent word, or of the first bytes of a rare one,
+    whose other bytes follow from the spelling of all rare words.  A null or empty text has no
+    words and a log-likelihood of 0.  Repeated rows are scored alike.
     """
     words = vocabulary(cut(word_counts(docs, text_col)))
-    return score(docs, words, train(docs, words, text_col), id_col, text_col)
+    return score(docs, train(docs, words, text_col), id_col, text_col)

@@ -115,6 +115,15 @@ def test_license_notices_wrapped_over_lines(spark):
                    4: (["gpl"], 1.0)}
 
 
+def test_license_notices_of_similar_licenses(spark):
+    texts = ["Licensed under CC BY 4.0", "Licensed under CC\nBY-NC 4.0",
+             "This work is licensed under a Creative Commons Attribution 4.0 International License",
+             "Licensed under the Mozilla License, Version 2.0"]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r["labels"] for r in found.collect()} == {
+        0: ["cc-by"], 1: ["cc-by", "cc-by-nc"], 2: [], 3: []}
+
+
 def test_simhash_groups_match_all_pairs(spark, docs, none):
     prints = {i: brute.fingerprint(t) for i, t in DOCS}
     groups = brute.components(prints)
@@ -261,18 +270,51 @@ def test_scores_tell_order_from_shuffled_words(spark):
     ordered = [text(i) for i in range(200)]
     rows = [(i, " ".join(x)) for i, x in enumerate(ordered)] + [(-1, None), (-2, "..."), (-3, "unseen words")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2).persist()
-    words = scoring.vocabulary(scoring.word_counts(docs))
-    network = scoring.train(docs, words, rounds=3, every=2)
+    network = scoring.train(docs, scoring.vocabulary(scoring.word_counts(docs)))
     fresh = [(i, " ".join(text(1000 + i))) for i in range(20)]
     mixed = [(100 + i, " ".join(random.Random(i).sample(t.split(), 300))) for i, t in fresh]
-    found = {r.doc_id: r for r in scoring.score(spark.createDataFrame(fresh + mixed, docs.schema), words, network).collect()}
+    found = {r.doc_id: r for r in scoring.score(spark.createDataFrame(fresh + mixed, docs.schema), network).collect()}
     assert all(found[i].log_likelihood > found[100 + i].log_likelihood + 100 for i in range(20))
-    odd = {r.doc_id: r for r in scoring.score(docs.where("doc_id < 0"), words, network).collect()}
+    odd = {r.doc_id: r for r in scoring.score(docs.where("doc_id < 0"), network).collect()}
     assert (odd[-1].n_words, odd[-1].log_likelihood, odd[-1].mean_log_likelihood) == (0, 0.0, None)
     assert odd[-3].n_words == 2 and odd[-3].log_likelihood < 0
     assert scoring.score_documents(docs.limit(0)).count() == 0
 
 
+def test_scores_tell_order_among_words_of_one_frequency(spark):
+    def text(seed):
+        draw, out = random.Random(seed), []
+        for _ in range(100):
+            at = draw.randrange(500)
+            out += [f"a{at}", f"b{at}", f"c{at}", f"d{at}"]
+        return out
+
+    docs = spark.createDataFrame([(i, " ".join(text(i))) for i in range(1500)], "doc_id long, text string")
+    network = scoring.train(docs, scoring.vocabulary(scoring.word_counts(docs)))
+    fresh = [(i, text(5000 + i)) for i in range(20)]
+    # The same letters in the same order, but with the numbers mixed.
+    mixed = [(100 + i, [x[0] + y[1:] for x, y in zip(t, random.Random(i).sample(t, len(t)))]) for i, t in fresh]
+    rows = [(i, " ".join(t)) for i, t in fresh + mixed]
+    found = {r.doc_id: r.mean_log_likelihood for r in scoring.score(spark.createDataFrame(rows, docs.schema), network).collect()}
+    assert all(found[i] > found[100 + i] + 0.5 for i in range(20))
+
+
+def test_words_without_a_code_are_spelled(spark):
+    texts = [" ".join(random.Random(i).choices(VOCABULARY, k=300)) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = scoring.word_counts(docs)
+    assert len(scoring.vocabulary(counts, size=5, least=10).code) > 300
+    words = scoring.vocabulary(counts, size=5, least=10 ** 9)
+    assert len(words.code) >= 5 and set(words.prefix) == {
+        w.encode()[:3] for t in texts for w in t.split() if w.encode() not in words.code}
+    # Words made up for the test: one that is known, one with its first letters, one like no other.
+    known = max((w for w in VOCABULARY if w.encode() not in words.code and w in " ".join(texts).split()), key=len)
+    rows = [(0, known), (1, known[:3] + "zzzz"), (2, "zzzzzzz")]
+    found = scoring.score(spark.createDataFrame(rows, docs.schema), scoring.train(docs, words)).collect()
+    likely = [r.log_likelihood for r in sorted(found)]
+    assert likely == sorted(likely, reverse=True) and len(set(likely)) == 3
+
+
 def test_audit_finds_each_damaged_record(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", "é" * (i % 90)) for i in range(800)] + [(None, None, None)],
                                   "page_id long, url string, html string").repartition(3)
