@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import (decontaminate, language, licenses, line_dedup, packing, scoring,
-                            search, sharding, simhash)
+from campusflow.llm import (codes, decontaminate, language, licenses, line_dedup, ngram_join, packing,
+                            resampling, scoring, search, sharding, simhash)
+from campusflow.llm.common import broadcast_counted, cut
 from campusflow.sources.tables import read_table
 
 SHARD_BYTES = 4 << 20
@@ -78,3 +80,27 @@ def pack_documents(spark: SparkSession, root: str, tokenizer: str | None = None)
     """Pack all documents into sequences of at most 4096 tokens."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return packing.pack(read_table(spark, root, "documents"), path).drop("ids")
+
+
+def resample_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents by the likeness of their words to the benchmark's."""
+    return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"),
+                               longest=1)
+
+
+def compress_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings as codes of eight parts, with the error of each one and of all with its label."""
+    found, books = codes.compress(read_table(spark, root, "embeddings"), "vec_id", "embedding")
+    found = cut(found)
+    labels = found.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(map(str, books.ravel().tolist()))
+    digits = F.transform("codes", lambda x: F.lower(F.lpad(F.hex(x), 2, "0")))
+    return (found.join(broadcast_counted(cut(labels)), F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+                    F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")))
+
+
+def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine in ten of their three-word n-grams."""
+    found = ngram_join.link_similar(read_table(spark, root, "documents"), size=3, percent=90)
+    return found.withColumnRenamed("n_ngrams", "n_shingles")
