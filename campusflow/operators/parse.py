@@ -69,17 +69,18 @@ def parse_lms_events(cleaned: DataFrame) -> DataFrame:
     return lms_rows(cleaned).select(*cols)
 
 
+def _live_lms_fields() -> list[Column]:
+    return [json_string(field("eventname")).alias("eventname"),
+            json_string(field("action")).alias("action"),
+            _cleaned_integer("userid").alias("userid"),
+            _cleaned_integer("courseid").alias("courseid"),
+            _cleaned_integer("objectid").alias("objectid"),
+            json_epoch_seconds(field("timecreated")).alias("timecreated")]
+
+
 def parse_lms_stream(cleaned: DataFrame) -> DataFrame:
     """Narrow LMS parse for the live jobs: name, action, ids, time and position."""
-    return lms_rows(cleaned).select(
-        "partition", "offset",
-        json_string(field("eventname")).alias("eventname"),
-        json_string(field("action")).alias("action"),
-        _cleaned_integer("userid").alias("userid"),
-        _cleaned_integer("courseid").alias("courseid"),
-        _cleaned_integer("objectid").alias("objectid"),
-        json_epoch_seconds(field("timecreated")).alias("timecreated"),
-    )
+    return lms_rows(cleaned).select("partition", "offset", *_live_lms_fields())
 
 
 def rename_nested_field(struct_col: Column, name: str, new_name: str) -> Column:
@@ -114,20 +115,31 @@ def parse_payment_events(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def _live_payment_fields() -> list[Column]:
+    data = field("data")
+    return [json_string(field("id")).alias("id"),
+            F.col("eventname"),
+            json_epoch_seconds(field("created")).alias("created"),
+            (json_number(F.try_variant_get(data, "$.object.amount", "variant")) / 100).alias("amount"),
+            json_text(F.try_variant_get(data, "$.object.currency", "variant")).alias("currency"),
+            json_text(F.try_variant_get(data, "$.object.metadata.userid", "variant")).alias("userid"),
+            json_text(F.try_variant_get(data, "$.object.metadata.itemid", "variant")).alias("itemid")]
+
+
 def parse_payment_stream(cleaned: DataFrame) -> DataFrame:
     """Narrow payment parse for the live jobs.
 
     ``amount`` is the charge amount in major units (minor units / 100), null unless a
     JSON number; buyer ``userid`` and item ``itemid`` stay text exactly as sent.
     """
-    data = field("data")
-    return payment_rows(cleaned).select(
-        "partition", "offset",
-        json_string(field("id")).alias("id"),
-        F.col("eventname"),
-        json_epoch_seconds(field("created")).alias("created"),
-        (json_number(F.try_variant_get(data, "$.object.amount", "variant")) / 100).alias("amount"),
-        json_text(F.try_variant_get(data, "$.object.currency", "variant")).alias("currency"),
-        json_text(F.try_variant_get(data, "$.object.metadata.userid", "variant")).alias("userid"),
-        json_text(F.try_variant_get(data, "$.object.metadata.itemid", "variant")).alias("itemid"),
-    )
+    return payment_rows(cleaned).select("partition", "offset", *_live_payment_fields())
+
+
+def parse_live_events(cleaned: DataFrame) -> DataFrame:
+    """Both narrow parses in one pass: ``partition, offset, feed`` and the fields of the row's
+    own feed in the struct ``lms`` or ``payment``."""
+    lms, payment = F.struct(*_live_lms_fields()), F.struct(*_live_payment_fields())
+    return cleaned.filter(F.col("route").isin(LMS_ROUTE, PAYMENT_ROUTE)).select(
+        "partition", "offset", F.col("route").alias("feed"),
+        F.when(F.col("route") == LMS_ROUTE, lms).alias(LMS_ROUTE),
+        F.when(F.col("route") == PAYMENT_ROUTE, payment).alias(PAYMENT_ROUTE))

@@ -1,16 +1,45 @@
 """Live-metric jobs over the whole feed: lookups, enrichment, views, revenue, boards,
-presence, sessions and timelines.  ``as_of`` defaults to the latest event time."""
+presence, sessions and timelines.  ``as_of`` defaults to the latest event time.
+
+All of them read a store of parsed events, which each session keeps for a feed and adds new
+messages to."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.functions.time import DEFAULT_HORIZON_SECONDS, LOCAL_TZ
-from campusflow.operators import enrich, metrics, parse, presence, timelines
-from campusflow.plans.feed import _EPOCH_SQL, _ROUTABLE_BODIES_SQL, cleaned_feed
-from campusflow.session import use_utc
-from campusflow.sources.tables import COURSES, DISCUSSIONS, ENROL_METHODS, USERS, read_table
+from campusflow.functions.time import DEFAULT_HORIZON_SECONDS, LOCAL_TZ, to_ts
+from campusflow.operators import enrich, metrics, minutes, presence, timelines
+from campusflow.operators.relay import COURSE_VIEWED, DISCUSSION_VIEWED
+from campusflow.plans.feed import _EPOCH_SQL, _ROUTABLE_BODIES_SQL
+from campusflow.session import new_work_dir, use_utc
+from campusflow.sources.event_store import EventStore, add_messages, open_store
+from campusflow.sources.tables import (
+    COURSES, DISCUSSIONS, ENROL_METHODS, INBOUND, USERS, read_inbound, read_table, table_files)
+
+# Stores of this session: (application, data root) -> (store path, state of the feed's files).
+_STORES: dict[tuple[str, str], tuple[str, tuple]] = {}
+
+
+def event_store(spark: SparkSession, root: str) -> EventStore:
+    """The session's store of parsed events for the feed of ``root``, with all its messages.
+
+    A feed with more files than before has its new messages added.  If earlier files were
+    changed or removed, the store is built anew."""
+    use_utc(spark)
+    key = spark.sparkContext.applicationId, root.rstrip("/")
+    path, known = _STORES.get(key, (None, None))
+    files = table_files(spark, root, INBOUND)
+    state = tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+    if state == known:
+        return open_store(spark, path)
+    if path is None or not spark.read.parquet(f"{path}/files").subtract(files).isEmpty():
+        path = new_work_dir(spark, "events")
+    store = add_messages(read_inbound(spark, root), path)
+    files.write.mode("overwrite").parquet(f"{path}/files")
+    _STORES[key] = path, state
+    return store
 
 
 def lookup_users(spark: SparkSession, root: str) -> DataFrame:
@@ -32,12 +61,12 @@ def enrol_course_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def lms_events(spark: SparkSession, root: str) -> DataFrame:
     """Narrow LMS events of the feed (replays included)."""
-    return parse.parse_lms_stream(cleaned_feed(spark, root))
+    return event_store(spark, root).lms_events()
 
 
 def payment_events(spark: SparkSession, root: str) -> DataFrame:
     """Narrow payment events of the feed (replays included)."""
-    return parse.parse_payment_stream(cleaned_feed(spark, root))
+    return event_store(spark, root).payment_events()
 
 
 def enrich_lms_events(spark: SparkSession, root: str) -> DataFrame:
@@ -63,33 +92,62 @@ def enrich_payments(spark: SparkSession, root: str) -> DataFrame:
                     "course_id", "course_name"))
 
 
+def _micros(spark, as_of, latest) -> int:
+    """``as_of`` in microseconds since the epoch, by default that of ``latest()``."""
+    found = latest() if as_of is None else spark.range(1).select(F.unix_micros(to_ts(as_of))).first()[0]
+    return found or 0
+
+
+def trailing_counts(spark, root, as_of=None, horizon_seconds=DEFAULT_HORIZON_SECONDS) -> DataFrame:
+    """Views of the trailing window, added up from minutes."""
+    store = event_store(spark, root)
+    by_minute = store.minutes()
+    as_of = _micros(spark, as_of, lambda: by_minute.agg(F.unix_micros(F.max("latest"))).first()[0])
+    events = store.lms_events(as_of - horizon_seconds * minutes.MICROS, as_of)
+    return minutes.window_counts(by_minute, events, as_of, horizon_seconds)
+
+
+def trailing_payments(spark, root, as_of=None, horizon_seconds=DEFAULT_HORIZON_SECONDS):
+    """Payments of the days that the trailing window touches, and its end."""
+    store = event_store(spark, root)
+    as_of = _micros(spark, as_of, lambda: store.payment_events().agg(F.unix_micros(F.max("created"))).first()[0])
+    return (store.payment_events(as_of - horizon_seconds * minutes.MICROS, as_of),
+            F.timestamp_micros(F.lit(as_of)))
+
+
 def course_views(spark, root, as_of=None, horizon_seconds=DEFAULT_HORIZON_SECONDS):
-    return metrics.course_views(classified_events(spark, root), as_of, horizon_seconds)
+    return minutes.views_by_id(trailing_counts(spark, root, as_of, horizon_seconds), COURSE_VIEWED,
+                               lookup_courses(spark, root))
 
 
 def total_course_views(spark, root, as_of=None, horizon_seconds=DEFAULT_HORIZON_SECONDS):
-    return metrics.total_course_views(classified_events(spark, root), as_of, horizon_seconds)
+    return minutes.total_views(trailing_counts(spark, root, as_of, horizon_seconds), COURSE_VIEWED,
+                               lookup_courses(spark, root))
 
 
 def discussion_views(spark, root, as_of=None, horizon_seconds=DEFAULT_HORIZON_SECONDS):
-    return metrics.discussion_views(classified_events(spark, root), as_of, horizon_seconds)
+    return minutes.views_by_id(trailing_counts(spark, root, as_of, horizon_seconds), DISCUSSION_VIEWED,
+                               lookup_discussions(spark, root))
 
 
 def total_lms_events(spark, root, as_of=None, horizon_seconds=DEFAULT_HORIZON_SECONDS):
-    return metrics.total_lms_events(lms_events(spark, root), as_of, horizon_seconds)
+    return minutes.total_events(trailing_counts(spark, root, as_of, horizon_seconds))
 
 
 def revenue_total(spark, root, as_of=None, horizon_seconds=DEFAULT_HORIZON_SECONDS):
-    return metrics.revenue_total(payment_events(spark, root), as_of, horizon_seconds)
+    payments, end = trailing_payments(spark, root, as_of, horizon_seconds)
+    return metrics.revenue_total(payments, end, horizon_seconds)
 
 
 def revenue_by_currency(spark, root, as_of=None, horizon_seconds=DEFAULT_HORIZON_SECONDS):
-    return metrics.revenue_by_currency(payment_events(spark, root), as_of, horizon_seconds)
+    payments, end = trailing_payments(spark, root, as_of, horizon_seconds)
+    return metrics.revenue_by_currency(payments, end, horizon_seconds)
 
 
 def course_purchases(spark, root, as_of=None, horizon_seconds=DEFAULT_HORIZON_SECONDS):
-    enriched = enrich.enrich_payments(payment_events(spark, root), enrol_course_lookup(spark, root))
-    return metrics.course_purchases(enriched, as_of, horizon_seconds)
+    payments, end = trailing_payments(spark, root, as_of, horizon_seconds)
+    return metrics.course_purchases(enrich.enrich_payments(payments, enrol_course_lookup(spark, root)),
+                                    end, horizon_seconds)
 
 
 def top_courses_by_views(spark, root, k=None, as_of=None):

@@ -137,7 +137,9 @@ def load_fact_incremental(spark: SparkSession, fact: DataFrame, path: str, key:
                           key_has_day: bool = False) -> None:
     """One daily run: keep rows newer than the table's latest ``created_at`` less
     ``lookback_seconds`` (all rows when the table is missing or empty) and merge them by
-    ``key`` into the touched days."""
+    ``key`` into the touched days.  A merge that was interrupted is finished first, since its
+    rows set the latest time."""
+    tables_io.finish_merge(spark, path, "date_key", cluster_by, ddl)
     target = tables_io.read_if_exists(spark, path, ddl)
     new_rows = facts.rows_after_high_water(fact, target, lookback_seconds=lookback_seconds)
     tables_io.merge_into_day_table(spark, new_rows, path, key, "date_key", cluster_by, staging, ddl,
@@ -301,16 +303,22 @@ def next_offsets(spark, root, read: DataFrame | None = None, previous: DataFrame
 
 
 def _land(spark, root, kind: str, run_ts=None, previous=None, work=None,
-          rows_per_file: int = landing.LANDING_ROWS_PER_FILE) -> tuple[str, str]:
-    """One landing run of a route; returns (landing folder, positions folder)."""
+          rows_per_file: int = landing.LANDING_ROWS_PER_FILE, source: dict | None = None) -> tuple[str, str]:
+    """One landing run of a route; returns (landing folder, positions folder).
+
+    ``source`` takes the arguments of ``topics.scan_topic`` that name another topic than the
+    feed of ``root``, such as ``source``, ``fmt``, ``options`` and ``partitions`` for Kafka."""
     from campusflow.operators.relay import clean_messages
     use_utc(spark)
     run_ts = run_ts or _default_run_ts(spark, root)
     work = work or new_work_dir(spark, f"landing-{kind}")
-    source = table_path(root, INBOUND)
+    out, positions = f"{work}/{kind}", f"{work}/positions-{kind}"
+    topic = {"source": table_path(root, INBOUND)} | (source or {})
     # Fix the end positions once, before writing.
-    ends = topics.fix_end_positions(topics.scan_topic(spark, source, previous))
-    env = topics.scan_topic(spark, source, previous, ends=ends)
+    ends = topics.fix_end_positions(topics.scan_topic(spark, previous=previous, **topic))
+    if not ends:
+        return out, positions
+    env = topics.scan_topic(spark, previous=previous, ends=ends, **topic)
     cleaned = clean_messages(env)
     if kind == "lms":
         rows = parse.parse_lms_events(cleaned)
@@ -321,22 +329,23 @@ def _land(spark, root, kind: str, run_ts=None, previous=None, work=None,
                 .select("partition", "offset", "reason",
                         F.to_json(F.col("cleaned")).alias("body"),
                         F.col("value").alias("original"), "timestamp"))
-    out = f"{work}/{kind}"
     # A run is named by where it starts, so that a retry before the positions are saved
     # replaces its rows instead of landing them twice.
-    starts = sorted(map(tuple, previous.collect())) if previous is not None else []
+    starts = sorted((r["topic"], r["partition"], r["next_offset"]) for r in previous.collect()) if previous is not None else []
     run = hashlib.md5(repr(starts).encode()).hexdigest()
     landing.land_events(rows, out, run_ts, rows_per_file=rows_per_file, run=run)
     # Save the read position only after the write has committed.
     saved = spark.createDataFrame(
         [(t, p, e) for (t, p), e in ends.items()], "topic string, partition int, next_offset bigint")
+    number = 0
     if previous is not None:
+        number = 1 + (previous.agg(F.max("number")).first()[0] if "number" in previous.columns else 0)
         prev = previous.select("topic", "partition", F.col("next_offset").alias("_old"))
         saved = (saved.join(prev, ["topic", "partition"], "full_outer")
                  .select("topic", "partition",
                          F.coalesce("next_offset", "_old").alias("next_offset")))
-    saved.write.mode("overwrite").parquet(f"{work}/positions-{kind}")
-    return out, f"{work}/positions-{kind}"
+    landing.commit_run(saved, positions, run, number)
+    return out, positions
 
 
 LANDED_LMS_DDL = "partition int, offset bigint, " + schemas.LMS_EVENT
@@ -360,28 +369,33 @@ def land_dead_letters(spark, root, run_ts=None, previous=None):
     return landing.read_landed(spark, out, schemas.DEAD_LETTER)
 
 
+def load_raw_events(spark, kind: str, landed: str, warehouse: str, raw: str) -> None:
+    """Load the committed landing runs of one route into its raw table, with the columns that
+    the table declares, and archive them."""
+    if kind == "lms":
+        schema = f"{LANDED_LMS_DDL}, date string, hour string"
+        transform = lambda rows: models.conform_raw_table(rows, schemas.LMS_EVENT)
+    else:
+        schema, transform = None, lambda rows: rows.drop("partition", "offset", "date", "hour")
+    landing.load_committed_runs(spark, f"{landed}/{kind}", f"{landed}/positions-{kind}", raw,
+                                f"{warehouse}/loads/{kind}", schema, f"{warehouse}/archive/{kind}", transform)
+
+
 def load_raw_lms_events(spark, root, run_ts=None):
-    """Land the LMS events, then load the committed landing files into the raw table once."""
+    """Land the LMS events, then load the committed landing runs into the raw table once."""
     work = new_work_dir(spark, "raw-lms")
-    out, _ = _land(spark, root, "lms", run_ts, None, work)
-    raw = f"{work}/raw/moodle_events"
-    landing.load_landed_files(
-        spark, out, f"{LANDED_LMS_DDL}, run string, date string, hour string", raw,
-        f"{work}/_checkpoints/raw-lms", f"{work}/archive/lms",
-        transform=lambda s: s.drop("partition", "offset", "run", "date", "hour"))
-    return spark.read.schema(schemas.LMS_EVENT).parquet(raw)
+    _land(spark, root, "lms", run_ts, None, work)
+    load_raw_events(spark, "lms", work, work, f"{work}/raw/moodle_events")
+    raw = tables_io.read_if_exists(spark, f"{work}/raw/moodle_events", schemas.LMS_EVENT)
+    return raw.drop("run") if raw is not None else spark.createDataFrame([], schemas.LMS_EVENT)
 
 
 def load_raw_payment_events(spark, root, run_ts=None):
     """Land the payment events, then load them into the raw payment table once."""
     work = new_work_dir(spark, "raw-payments")
-    out, _ = _land(spark, root, "payment", run_ts, None, work)
-    raw = f"{work}/raw/stripe_events"
-    landed_schema = spark.read.parquet(out).schema
-    landing.load_landed_files(spark, out, landed_schema, raw, f"{work}/_checkpoints/raw-payments",
-                              f"{work}/archive/payments",
-                              transform=lambda s: s.drop("partition", "offset", "run", "date", "hour"))
-    return spark.read.parquet(raw)
+    _land(spark, root, "payment", run_ts, None, work)
+    load_raw_events(spark, "payment", work, work, f"{work}/raw/stripe_events")
+    return spark.read.parquet(f"{work}/raw/stripe_events").drop("run")
 
 
 def snapshot_reference_tables(spark, root, dest=None):
@@ -431,22 +445,19 @@ def conformed_raw_tables(spark, root) -> dict:
 
 # ---- the daily build ----------------------------------------------------------------
 
-def _saved_positions(spark, path):
-    return tables_io.read_if_exists(spark, path)
-
-
 # Landing file size of the daily build: large files for the warehouse path (the small
 # landing jobs keep about ten rows per file, as the downstream loader expects).
 BUILD_ROWS_PER_FILE = 500_000
 
 
 def build_warehouse(spark, root, run_ts=None, warehouse_root=None,
-                    rows_per_file: int = BUILD_ROWS_PER_FILE):
+                    rows_per_file: int = BUILD_ROWS_PER_FILE, source: dict | None = None):
     """Daily build: land the routes from the saved positions, snapshot the reference tables,
     load raw once, rebuild staging and dimensions, and merge new rows into both facts.
 
     Re-running on the same ``warehouse_root`` lands only newer messages and leaves the
-    facts unchanged when nothing is new.  Returns one row per table with its row count.
+    facts unchanged when nothing is new.  ``source`` names the topic if it is not the feed of
+    ``root``.  Returns one row per table with its row count.
     """
     use_utc(spark)
     wh = warehouse_root or new_work_dir(spark, "warehouse")
@@ -455,10 +466,8 @@ def build_warehouse(spark, root, run_ts=None, warehouse_root=None,
 
     # Land the three routes from the saved positions; positions are saved after the write.
     for kind in ("lms", "payment", "error"):
-        positions = f"{wh}/positions/{kind}"
-        previous = _saved_positions(spark, positions)
-        _, saved = _land(spark, root, kind, run_ts, previous, f"{wh}/landing", rows_per_file)
-        tables_io.materialize(spark.read.parquet(saved), positions)
+        previous = landing.last_positions(spark, f"{wh}/landing/positions-{kind}")
+        _land(spark, root, kind, run_ts, previous, f"{wh}/landing", rows_per_file, source)
 
     # Reference tables, credentials left out.
     from campusflow.schemas import CREDENTIAL_COLUMNS
@@ -466,21 +475,15 @@ def build_warehouse(spark, root, run_ts=None, warehouse_root=None,
         snapshot.snapshot_table(lambda n=name: read_table(spark, root, n), f"{raw}/{name}",
                                 CREDENTIAL_COLUMNS.get(name, ()))
 
-    # Raw event tables: each committed landing file loaded once.
-    if tables_io.read_if_exists(spark, f"{wh}/landing/lms") is not None:
-        landing.load_landed_files(
-            spark, f"{wh}/landing/lms", f"{LANDED_LMS_DDL}, run string, date string, hour string",
-            f"{raw}/moodle_events", f"{wh}/_checkpoints/raw-lms",
-            transform=lambda s: s.drop("partition", "offset", "run", "date", "hour"))
-    landed = tables_io.read_if_exists(spark, f"{wh}/landing/payment")
-    if landed is not None:
-        landing.load_landed_files(
-            spark, f"{wh}/landing/payment", landed.schema,
-            f"{raw}/stripe_events", f"{wh}/_checkpoints/raw-payments",
-            transform=lambda s: s.drop("partition", "offset", "run", "date", "hour"))
+    # Raw event tables: each committed landing run loaded once, then archived.
+    load_raw_events(spark, "lms", f"{wh}/landing", wh, f"{raw}/moodle_events")
+    load_raw_events(spark, "payment", f"{wh}/landing", wh, f"{raw}/stripe_events")
 
     # Staging and dimensions, rebuilt in full.
-    ref = {n: spark.read.parquet(f"{raw}/{n}") for n in REFERENCE_TABLES}
+    declared = {USERS: schemas.RAW_USER, COURSES: schemas.RAW_COURSE, CATEGORIES: schemas.RAW_CATEGORY,
+                ENROL_METHODS: schemas.RAW_ENROL, DISCUSSIONS: schemas.RAW_DISCUSSION}
+    ref = {n: models.conform_raw_table(spark.read.parquet(f"{raw}/{n}"), ddl, CREDENTIAL_COLUMNS.get(n, ()))
+           for n, ddl in declared.items()}
     staged = {
         "stg_course": models.stg_course(ref[COURSES]),
         "stg_category": models.stg_category(ref[CATEGORIES]),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions.time import LOCAL_TZ
+from campusflow.sources.tables_io import read_if_exists
 
 LANDING_ROWS_PER_FILE = 10
 
@@ -52,22 +53,46 @@ def read_landed(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(f"{ddl}, run string, date string, hour string").parquet(path).drop("run")
 
 
-def load_landed_files(spark: SparkSession, landing: str, schema, raw: str, checkpoint: str,
-                      archive: str | None = None, transform=None) -> None:
-    """Append every committed landing file to the raw table exactly once.
+def commit_run(positions: DataFrame, path: str, run: str, number: int) -> None:
+    """Save where a finished landing run stopped reading.  This also commits the run: it is one
+    write, so that no run is loaded whose messages will be read again."""
+    (positions.select("topic", "partition", "next_offset", F.lit(number).alias("number"))
+     .coalesce(1).write.mode("overwrite").parquet(f"{path}/run={run}"))
 
-    A file stream over the landing folder with an ``availableNow`` trigger: the checkpoint
-    records which files were loaded, so a re-run or a restart after a crash loads each file
-    once.  Uncommitted output of a failed landing job sits in hidden ``_temporary`` folders
-    and is not listed.  With ``archive``, loaded files are moved there.  ``schema`` is the
-    landing folder's schema (partition columns included).
+
+def last_positions(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read positions after the latest committed run, or None before the first."""
+    runs = read_if_exists(spark, path)
+    if runs is None:
+        return None
+    return runs.filter(F.col("number") == runs.agg(F.max("number")).scalar()).drop("run")
+
+
+def load_committed_runs(spark: SparkSession, landing: str, positions: str, raw: str, loads: str,
+                        schema, archive: str | None = None, transform=lambda rows: rows) -> list[str]:
+    """Append every committed landing run to the raw table exactly once; returns their names.
+
+    Folders of runs without saved positions are left alone: the next landing replaces them.
+    Each run has a folder of its own in the raw table and is noted in ``loads`` when that is
+    complete, so a load that failed or stopped is repeated in place.  With ``archive``, the
+    landed rows are copied there in large files, after which the many small landing files may
+    expire.
     """
-    reader = spark.readStream.schema(schema)
-    if archive:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
-    stream = reader.parquet(landing)
-    if transform is not None:
-        stream = transform(stream)
-    query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(raw))
-    query.awaitTermination()
+    committed = read_if_exists(spark, positions)
+    if committed is None:
+        return []
+    runs = committed.select(F.col("run").cast("string").alias("run"), "number").distinct()
+    done = read_if_exists(spark, loads, "run string, loaded_at timestamp")
+    if done is not None:
+        runs = runs.join(done, "run", "left_anti")
+    names = [r.run for r in runs.orderBy("number").collect()]  # one for each daily run
+    for run in names:
+        landed = read_if_exists(spark, f"{landing}/run={run}", schema)
+        if landed is not None:  # a run may find nothing to land
+            transform(landed).write.mode("overwrite").parquet(f"{raw}/run={run}")
+            if archive:
+                (landed.hint("rebalance").write.mode("overwrite").partitionBy("date", "hour")
+                 .option("partitionOverwriteMode", "static").parquet(f"{archive}/run={run}"))
+        (spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("loaded_at"))
+         .write.mode("append").parquet(loads))
+    return names

@@ -26,6 +26,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def table_files(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The files of a table: ``path, modificationTime, length``.  Their content is not read."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .load(table_path(root, name)).select("path", "modificationTime", "length"))
+
+
 # A scan of at most this many splits, so a few hundred MB, may be dealt out anew.
 MAX_SPREAD_SPLITS = 4
 

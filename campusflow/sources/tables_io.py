@@ -40,36 +40,69 @@ def read_if_exists(spark: SparkSession, path: str, ddl: str | None = None) -> Da
     return spark.read.schema(ddl).parquet(path) if ddl else found
 
 
-def merge_into_day_table(spark: SparkSession, updates: DataFrame, path: str, key: str,
-                         day_col: str, cluster_by: tuple, staging: str, ddl: str,
-                         key_has_day: bool = False) -> None:
-    """Upsert ``updates`` into a day-partitioned Parquet table, rewriting only touched days.
+PENDING_DDL = "folder string, day date"
+
+
+def _pending_path(path: str) -> str:
+    return f"{path.rstrip('/')}_pending"
+
+
+def finish_merge(spark: SparkSession, path: str, day_col: str, cluster_by: tuple, ddl: str) -> None:
+    """Finish the merge into the table at ``path`` that an earlier run has begun, if there is one.
+
+    A merge is recorded beside the table, with the folder that holds its finished days, before
+    the first day is replaced, and the record is emptied after the last.  Replacing days again
+    changes nothing, so a run that stopped in between loses no rows."""
+    record = read_if_exists(spark, _pending_path(path), PENDING_DDL)
+    rows = record.collect() if record is not None else []  # one short row a day
+    if not rows:
+        return
+    merged = read_if_exists(spark, rows[0].folder, ddl)
+    if merged is not None:
+        write_clustered(merged, path, day_col, cluster_by)
+    kept = {r[0] for r in merged.select(day_col).distinct().collect()} if merged is not None else set()
+    columns = spark.createDataFrame([], ddl).drop(day_col)
+    for day in {r.day for r in rows} - kept:  # all of its rows have moved to other days
+        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+        columns.write.mode("overwrite").parquet(f"{path}/{day_col}={name}")
+    spark.createDataFrame([], PENDING_DDL).write.mode("overwrite").parquet(_pending_path(path))
+
+
+def stage_merge(spark: SparkSession, updates: DataFrame, path: str, key: str, day_col: str,
+                cluster_by: tuple, staging: str, ddl: str, key_has_day: bool = False) -> None:
+    """Prepare a merge without touching the table: stage the new state of each day that changes
+    and record it for ``finish_merge``.
 
     The updates are computed once, into a new folder under ``staging``, where repeated keys
     collapse.  Touched are their own days and those of the rows that they replace; only the
     latter need a look at the table's keys, unless ``key_has_day`` says that a key never
-    changes its day.  The merged days are staged too and then replace those of the table.
+    changes its day.
     """
     from campusflow.operators.facts import merge_by_key
     staging = f"{staging}/{uuid.uuid4().hex}"
-    target = read_if_exists(spark, path, ddl)
     merge_by_key(updates.limit(0), updates, key).write.parquet(f"{staging}/updates")
     updates = spark.read.schema(ddl).parquet(f"{staging}/updates")
-    if target is None:
-        write_clustered(updates, path, day_col, cluster_by)
-        return
+    target = read_if_exists(spark, path, ddl)
     touched = updates.select(day_col)
-    if not key_has_day:
+    if target is not None and not key_has_day:
         touched = touched.union(target.join(updates.select(key), key, "left_semi").select(day_col))
     days = [r[0] for r in touched.distinct().collect()]  # one short row a day
-    if not days:
-        return
+    if target is None:
+        target = updates.limit(0)
     known = F.col(day_col).isin([d for d in days if d is not None])
     existing = target.where(known | F.col(day_col).isNull() if None in days else known)
     write_clustered(merge_by_key(existing, updates, key), f"{staging}/days", day_col, cluster_by)
-    merged = read_if_exists(spark, f"{staging}/days", ddl)
-    write_clustered(merged, path, day_col, cluster_by)
-    # A day whose rows have all moved elsewhere is not among those written.
-    for day in set(days) - {r[0] for r in merged.select(day_col).distinct().collect()}:
-        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
-        updates.drop(day_col).limit(0).write.mode("overwrite").parquet(f"{path}/{day_col}={name}")
+    if days:
+        record = spark.createDataFrame([(f"{staging}/days", d) for d in days], PENDING_DDL)
+        record.coalesce(1).write.mode("overwrite").parquet(_pending_path(path))
+
+
+def merge_into_day_table(spark: SparkSession, updates: DataFrame, path: str, key: str,
+                         day_col: str, cluster_by: tuple, staging: str, ddl: str,
+                         key_has_day: bool = False) -> None:
+    """Upsert ``updates`` into a day-partitioned Parquet table, rewriting only touched days.
+
+    A merge that an earlier run left unfinished is finished first."""
+    finish_merge(spark, path, day_col, cluster_by, ddl)
+    stage_merge(spark, updates, path, key, day_col, cluster_by, staging, ddl, key_has_day)
+    finish_merge(spark, path, day_col, cluster_by, ddl)

@@ -63,26 +63,37 @@ def before_end(env: DataFrame, ends: dict) -> DataFrame:
             .filter(F.col("offset") < F.col("_end")).drop("_end"))
 
 
+def offsets_json(positions: dict, partitions: dict | None = None, missing: int = -2) -> str:
+    """Kafka's JSON of offsets for ``{(topic, partition): offset}``.
+
+    ``partitions`` gives the number of partitions of each topic.  Those without a position, such
+    as ones added since the last run, get ``missing``: -2 for the earliest offset, -1 for the
+    latest."""
+    offsets: dict[str, dict[str, int]] = {}
+    for topic, count in (partitions or {}).items():
+        offsets[topic] = {str(p): missing for p in range(count)}
+    for (topic, partition), offset in positions.items():
+        offsets.setdefault(topic, {})[str(partition)] = offset
+    return json.dumps(offsets, sort_keys=True)
+
+
 def scan_topic(spark: SparkSession, source: str, previous: DataFrame | None = None,
                fmt: str = "parquet", options: dict | None = None,
-               ends: dict | None = None) -> DataFrame:
+               ends: dict | None = None, partitions: dict | None = None) -> DataFrame:
     """Bounded read of a topic from saved positions (or from the earliest).
 
-    For Kafka, positions become ``startingOffsets``/``endingOffsets``; for an envelope
-    folder they become a filter on ``offset`` that reaches the scan.
+    For Kafka, positions become ``startingOffsets`` and ``endingOffsets``, and ``partitions``
+    (their number by topic) brings in those that were added since; for an envelope folder
+    positions become a filter on ``offset`` that reaches the scan.
     """
     options = dict(options or {})
     if fmt == "kafka":
         if previous is not None:
-            starts = {}
-            for r in previous.collect():
-                starts.setdefault(r["topic"], {})[str(r["partition"])] = r["next_offset"]
-            options.setdefault("startingOffsets", json.dumps(starts))
+            starts = {(r["topic"], r["partition"]): r["next_offset"] for r in previous.collect()}
+            options.setdefault("startingOffsets", offsets_json(starts, partitions))
         if ends:
-            stops = {}
-            for (topic, part), end in ends.items():
-                stops.setdefault(topic, {})[str(part)] = end
-            options.setdefault("endingOffsets", json.dumps(stops))
+            # Partitions that appeared after the end was fixed end where they start.
+            options.setdefault("endingOffsets", offsets_json(ends))
         return (spark.read.format("kafka").options(**options).load()
                 .select("value", "topic", "partition", "offset", "timestamp"))
     env = spark.read.schema(schemas.ENVELOPE).options(**options).parquet(source)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from campusflow.plans import live, streams, warehouse
-from campusflow.sources import tables_io
+from campusflow.sources import landing, tables_io, topics
 from tests.conftest import T0, ts
 
 
@@ -68,6 +68,108 @@ def test_merge_moves_a_key_to_its_new_day(spark):
     assert merge([]) == merge([("n", 3, days[0])])
 
 
+def test_merge_stopped_between_two_days_loses_nothing(spark):
+    from campusflow.plans.warehouse import FACT_PAYMENT_DDL, PAYMENT_CLUSTER, load_fact_incremental
+    work = tempfile.mkdtemp(prefix="stopped-")
+    path, staging = f"{work}/fact", f"{work}/staging"
+
+    def rows(values):
+        return spark.createDataFrame([(k, day) for k, day in values], "stripe_event_id string, d int").selectExpr(
+            "stripe_event_id", *(f"CAST(NULL AS {x.split()[1]}) AS {x.split()[0]}"
+                                 for x in FACT_PAYMENT_DDL.split(", ")[1:-2]),
+            "make_timestamp(2026, 3, d, 12, 0, 0) AS created_at", "make_date(2026, 3, d) AS date_key")
+
+    def run(values):
+        load_fact_incremental(spark, rows(values), path, "stripe_event_id", PAYMENT_CLUSTER, FACT_PAYMENT_DDL,
+                              staging, lookback_seconds=5 * 86400)
+        return sorted((r[0], r[1].day) for r in spark.read.schema(FACT_PAYMENT_DDL).parquet(path)
+                      .select("stripe_event_id", "date_key").collect())
+
+    assert run([("a", 1), ("b", 2)]) == [("a", 1), ("b", 2)]
+    # The next run stops with only its latest day in place, and the old day of "a" already emptied.
+    tables_io.stage_merge(spark, rows([("a", 3), ("c", 2), ("d", 4)]), path, "stripe_event_id", "date_key",
+                          PAYMENT_CLUSTER, staging, FACT_PAYMENT_DDL)
+    record = spark.read.parquet(f"{path}_pending").first().folder
+    merged = spark.read.schema(FACT_PAYMENT_DDL).parquet(record)
+    tables_io.write_clustered(merged.where("day(date_key) = 4"), path, "date_key", PAYMENT_CLUSTER)
+    rows([]).drop("date_key").write.mode("overwrite").parquet(f"{path}/date_key=2026-03-01")
+    want = [("a", 3), ("b", 2), ("c", 2), ("d", 4)]
+    assert run([]) == want == run([("d", 4)])
+
+
+def test_fact_days_are_sorted_for_skipping(spark):
+    import pyarrow.parquet as pq
+    path = tempfile.mkdtemp(prefix="sorted-") + "/table"
+    rows = spark.range(4000).selectExpr("CAST(id % 50 AS STRING) AS k", "CAST(id AS INT) AS v",
+                                        "make_date(2026, 3, 1 + CAST(id % 2 AS INT)) AS day")
+    tables_io.write_clustered(rows.repartition(7), path, "day", ("v",))
+    spans = {}
+    for folder, _, names in os.walk(path):
+        for name in names:
+            if name.endswith(".parquet"):
+                values = pq.read_table(f"{folder}/{name}", columns=["v"]).column(0).to_pylist()
+                assert values == sorted(values)
+                spans.setdefault(folder, []).append((values[0], values[-1]))
+    assert len(spans) == 2
+    for found in spans.values():  # no two files of a day overlap, so a filter on v opens one of them
+        found.sort()
+        assert all(a[1] < b[0] for a, b in zip(found, found[1:]))
+
+
+def test_only_committed_landing_runs_are_loaded(spark, data_dir):
+    work, root = tempfile.mkdtemp(prefix="loads-"), f"{data_dir}/sf0.001"
+
+    def load():
+        warehouse.load_raw_events(spark, "lms", work, work, f"{work}/raw")
+        found = tables_io.read_if_exists(spark, f"{work}/raw")
+        return found.count() if found is not None else 0
+
+    env = spark.read.parquet(f"{root}/inbound_messages.parquet")
+    cut = env.selectExpr("percentile(unix_seconds(timestamp), 0.5) AS t").first().t
+    early = {"source": f"{work}/early"}
+    env.where(F.unix_seconds("timestamp") < cut).write.parquet(early["source"])
+    warehouse._land(spark, root, "lms", None, None, work, 1000, early)
+    first = load()
+    assert 0 < first == load()
+
+    # The second run writes its files and stops before it saves the positions.
+    saved = landing.last_positions(spark, f"{work}/positions-lms")
+    commit, landing.commit_run = landing.commit_run, lambda *args: None
+    try:
+        warehouse._land(spark, root, "lms", None, saved, work, 1000)
+    finally:
+        landing.commit_run = commit
+    assert spark.read.parquet(f"{work}/lms").select("run").distinct().count() == 2
+    assert load() == first
+    warehouse._land(spark, root, "lms", None, saved, work, 1000)
+    everything = warehouse.raw_lms_events(spark, root)
+    assert load() == everything.count() == load()
+    raw = spark.read.parquet(f"{work}/raw").drop("run")
+    assert raw.columns == everything.columns and raw.exceptAll(everything).isEmpty()
+    # The archive has every landed row, in one file for each run and hour.
+    assert spark.read.parquet(f"{work}/archive/lms").count() == raw.count()
+    assert len(spark.read.parquet(f"{work}/archive/lms").inputFiles()) == 2
+    warehouse._land(spark, root, "lms", None, landing.last_positions(spark, f"{work}/positions-lms"), work)
+    assert load() == raw.count()
+
+
+def test_load_that_stopped_is_repeated_in_place(spark, data_dir):
+    work, root = tempfile.mkdtemp(prefix="loads-"), f"{data_dir}/sf0.001"
+    warehouse._land(spark, root, "payment", None, None, work, 1000)
+    for attempt in range(2):  # the first one is not noted
+        landing.load_committed_runs(spark, f"{work}/payment", f"{work}/positions-payment", f"{work}/raw",
+                                    f"{work}/loads-{attempt}", None)
+    assert spark.read.parquet(f"{work}/raw").count() == spark.read.parquet(f"{work}/payment").count() > 0
+
+
+def test_kafka_offsets_cover_new_partitions():
+    import json
+    saved = {("events", 0): 17, ("events", 2): 5}
+    assert json.loads(topics.offsets_json(saved, {"events": 4, "new": 1})) == {
+        "events": {"0": 17, "1": -2, "2": 5, "3": -2}, "new": {"0": -2}}
+    assert json.loads(topics.offsets_json(saved)) == {"events": {"0": 17, "2": 5}}
+
+
 def test_missing_table_is_none_and_other_failures_are_raised(spark):
     folder = tempfile.mkdtemp(prefix="broken-")
     assert tables_io.read_if_exists(spark, f"{folder}/none") is None
