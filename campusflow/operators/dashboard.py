@@ -7,11 +7,15 @@ dashboard snapshot.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.functions.time import DEFAULT_HORIZON_SECONDS
-from campusflow.operators import enrich, metrics, presence
+from campusflow.operators import enrich, metrics, minutes, presence
+from campusflow.operators.ranking import rank_by_count
+from campusflow.operators.relay import COURSE_VIEWED, DISCUSSION_VIEWED
 
 
 def _rows(df: DataFrame, metric: str, member: Column | None, value: Column) -> DataFrame:
@@ -20,41 +24,30 @@ def _rows(df: DataFrame, metric: str, member: Column | None, value: Column) -> D
                      value.cast("double").alias("value"))
 
 
-def activity_metric_rows(events: DataFrame, users: DataFrame, courses: DataFrame,
-                         discussions: DataFrame, as_of, horizon_seconds: int = DEFAULT_HORIZON_SECONDS,
-                         latest_presence: DataFrame | None = None) -> DataFrame:
-    """Presence, views, totals and boards of the LMS feed at ``as_of``.
-
-    ``events`` are narrow LMS events; ``latest_presence`` (one row per user with its latest
-    login or logout) may be supplied when events hold only the trailing horizon.
-    """
-    classified = enrich.classify_lms_events(
-        enrich.enrich_lms_events(events, users, courses, discussions))
-    if latest_presence is None:
-        online = presence.online_users(events, as_of)
-    else:
-        online = latest_presence.filter("is_login").select("user_id")
-    names = presence.online_user_names(online, users)
-    cv = metrics.course_views(classified, as_of, horizon_seconds)
-    dv = metrics.discussion_views(classified, as_of, horizon_seconds)
-    tcv = metrics.total_course_views(classified, as_of, horizon_seconds)
-    tle = metrics.total_lms_events(events, as_of, horizon_seconds)
-    top_c = metrics.top_courses_by_views(cv, enrich.lookup_courses(courses))
-    top_d = metrics.top_discussions_by_views(dv, enrich.lookup_discussions(discussions))
+def activity_metric_rows(counts: DataFrame, online: DataFrame, users: DataFrame, courses: DataFrame,
+                         discussions: DataFrame) -> DataFrame:
+    """Presence, views, totals and boards of the LMS feed.
+
+    ``counts`` are the views of the trailing window (``minutes.window_counts``) and ``online``
+    the ids of the users online."""
+    course_names = enrich.lookup_courses(courses)
+    named = minutes.named_ids(COURSE_VIEWED, course_names).unionByName(
+        minutes.named_ids(DISCUSSION_VIEWED, enrich.lookup_discussions(discussions)))
+    views = minutes.with_names(counts, named).groupBy("eventname", "id").agg(F.sum("views").alias("views"))
+    # Both boards are ranked at once; each row gives the views of its id and its place.
+    ranked = rank_by_count(views, "views", "id", within=("eventname",))
+    kind = F.when(F.col("eventname") == COURSE_VIEWED, F.lit("course_views")).otherwise(F.lit("discussion_views"))
+    place = F.when(F.col("eventname") == COURSE_VIEWED, F.lit("top_course_views")).otherwise(F.lit("top_discussion_views"))
+    shown = ranked.select("id", F.inline(F.array(F.struct(kind.alias("metric"), F.col("views").alias("value")),
+                                                 F.struct(place.alias("metric"), F.col("rank").alias("value")))))
     parts = [
+        shown.select("metric", F.col("id").cast("string").alias("member"), F.col("value").cast("double").alias("value")),
         _rows(online, "online_user", F.col("user_id"), F.lit(1)),
-        _rows(names, "online_name", F.col("fullname"), F.lit(1)),
-        _rows(cv, "course_views", F.col("course_id"), F.col("views")),
-        _rows(dv, "discussion_views", F.col("discussion_id"), F.col("views")),
-        _rows(tcv, "total_course_views", None, F.col("views")),
-        _rows(tle, "total_lms_events", None, F.col("events")),
-        _rows(top_c, "top_course_views", F.col("course_id"), F.col("rank")),
-        _rows(top_d, "top_discussion_views", F.col("discussion_id"), F.col("rank")),
+        _rows(presence.online_user_names(online, users), "online_name", F.col("fullname"), F.lit(1)),
+        _rows(minutes.total_views(counts, COURSE_VIEWED, course_names), "total_course_views", None, F.col("views")),
+        _rows(minutes.total_events(counts), "total_lms_events", None, F.col("events")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def payment_metric_rows(payments: DataFrame, enrol: DataFrame, courses: DataFrame, as_of,

@@ -55,23 +55,29 @@ def window_counts(minutes: DataFrame, events: DataFrame, as_of: int, horizon_sec
             .groupBy("eventname", "refs").agg(F.sum("views").alias("views")))
 
 
-def _known(counts: DataFrame, eventname: str, names: DataFrame) -> DataFrame:
-    """Counts of one kind of view by each id that has a name: ``refs, views, id``."""
+def with_names(counts: DataFrame, named: DataFrame) -> DataFrame:
+    """One row for each course or discussion that a row of ``counts`` shows and that has a name:
+    ``eventname, refs, views, id``.  ``named`` is a result of ``named_ids``."""
+    return (counts.select("eventname", "refs", "views", F.explode("refs").alias("id"))
+            .join(named, ["eventname", "id"], "left_semi"))
+
+
+def named_ids(eventname: str, names: DataFrame) -> DataFrame:
+    """The ids of a lookup (id and name) whose views count: ``eventname, id``."""
     ids, name = names.columns
-    named = names.filter((F.col(ids) != 0) & (F.length(name) > 0)).select(F.col(ids).alias("id"))
-    return (counts.filter(F.col("eventname") == eventname)
-            .select("refs", "views", F.explode("refs").alias("id")).join(named, "id", "left_semi"))
+    return names.filter((F.col(ids) != 0) & (F.length(name) > 0)).select(
+        F.lit(eventname).alias("eventname"), F.col(ids).alias("id"))
 
 
 def views_by_id(counts: DataFrame, eventname: str, names: DataFrame) -> DataFrame:
     """Views of each course or discussion with a name, under the id column of ``names``."""
-    return (_known(counts, eventname, names).groupBy(F.col("id").alias(names.columns[0]))
+    return (with_names(counts, named_ids(eventname, names)).groupBy(F.col("id").alias(names.columns[0]))
             .agg(F.sum("views").alias("views")))
 
 
 def total_views(counts: DataFrame, eventname: str, names: DataFrame) -> DataFrame:
     """Distinct views over all courses or discussions with a name: one row, 0 when none."""
-    once = _known(counts, eventname, names).groupBy("refs").agg(F.max("views").alias("views"))
+    once = with_names(counts, named_ids(eventname, names)).groupBy("refs").agg(F.max("views").alias("views"))
     return once.agg(F.coalesce(F.sum("views"), F.lit(0)).alias("views"))
 
 

@@ -215,19 +215,14 @@ def name_directory(spark, root):
 def live_dashboard(spark, root):
     """Every live metric of both feeds at their latest event times, as one snapshot."""
     from campusflow.operators.dashboard import activity_metric_rows, payment_metric_rows
-    from campusflow.session import new_work_dir
-    # Parse the feed once: every metric below reads the narrow event tables written here.
-    work = new_work_dir(spark, "dashboard")
-    cleaned = cleaned_feed(spark, root)
-    parse.parse_lms_stream(cleaned).write.parquet(f"{work}/lms_events")
-    parse.parse_payment_stream(cleaned).write.parquet(f"{work}/payment_events")
-    lms = spark.read.parquet(f"{work}/lms_events")
-    pay = spark.read.parquet(f"{work}/payment_events")
-    act = activity_metric_rows(lms, read_table(spark, root, USERS), read_table(spark, root, COURSES),
-                               read_table(spark, root, DISCUSSIONS),
-                               lms.agg(F.max("timecreated")).scalar())
-    money = payment_metric_rows(pay, read_table(spark, root, ENROL_METHODS),
-                                read_table(spark, root, COURSES), pay.agg(F.max("created")).scalar())
+    counts = trailing_counts(spark, root)
+    # Small, and read by every board below.
+    path = f"{new_work_dir(spark, 'dashboard')}/counts"
+    counts.write.parquet(path)
+    act = activity_metric_rows(spark.read.parquet(path), online_users(spark, root), read_table(spark, root, USERS),
+                               read_table(spark, root, COURSES), read_table(spark, root, DISCUSSIONS))
+    payments, end = trailing_payments(spark, root)
+    money = payment_metric_rows(payments, read_table(spark, root, ENROL_METHODS), read_table(spark, root, COURSES), end)
     return (act.withColumn("feed", F.lit("lms"))
             .unionByName(money.withColumn("feed", F.lit("payment")))
             .select("feed", "metric", "member", "value"))

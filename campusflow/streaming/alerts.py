@@ -49,10 +49,10 @@ def run_alert_stream(env: DataFrame, feed: str, out: str, checkpoint: str,
     alerts = breaching_windows(drop_late_events(events, time_col), time_col, threshold)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch = batch.persist()
+        batch.persist()
         try:
+            if batch.isEmpty():
+                return
             write_batch_partition(batch, f"{out}/alerts", batch_id)
             publish_alerts(alert_message_text(alert_lines(batch, feed, tz)), f"{out}/outbox", batch_id)
         finally:

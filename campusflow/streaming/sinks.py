@@ -30,7 +30,7 @@ def read_generation(spark: SparkSession, path: str, ddl: str, batch_id: int, slo
 
 def latest_commit(spark: SparkSession, commits: str, before: int | None = None) -> Row | None:
     """Latest batch whose outputs are complete (optionally before ``before``): ``batch_id``,
-    ``slot`` and ``as_of``."""
+    ``slot``, ``as_of`` and what else the job noted."""
     log = read_if_exists(spark, commits)
     if log is None:
         return None
@@ -39,9 +39,12 @@ def latest_commit(spark: SparkSession, commits: str, before: int | None = None)
     return log.orderBy(F.desc("batch_id")).first()
 
 
-def record_commit(spark: SparkSession, commits: str, batch_id: int, slot: int, as_of: Column) -> None:
-    """Mark a batch's outputs as complete (the last write of the batch)."""
-    write_generation(spark.range(1).select(as_of.alias("as_of")), commits, batch_id, slot)
+def record_commit(spark: SparkSession, commits: str, batch_id: int, slot: int, as_of: Column,
+                  **notes: Column) -> None:
+    """Mark a batch's outputs as complete (the last write of the batch), with ``notes`` for the
+    batches that follow."""
+    row = spark.range(1).select(as_of.alias("as_of"), *(value.alias(name) for name, value in notes.items()))
+    write_generation(row, commits, batch_id, slot)
 
 
 def publish_metrics(metrics: DataFrame, path: str, batch_id: int, slot: int, as_of: Column,

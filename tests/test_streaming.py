@@ -90,7 +90,7 @@ def test_watermark_drops_late_rows_per_window(spark):
 
 
 def test_live_activity_metrics_stream_equals_batch(spark, data_dir, monkeypatch):
-    from campusflow.operators.dashboard import activity_metric_rows
+    from campusflow.operators import enrich, metrics, presence
     from campusflow.plans import live as live_plans
     from campusflow.streaming import live_metrics
 
@@ -109,11 +109,24 @@ def test_live_activity_metrics_stream_equals_batch(spark, data_dir, monkeypatch)
     q.awaitTermination()
     served = live_metrics.served_metrics(spark, out).select("metric", "member", "value")
     events = live_plans.lms_events(spark, root)
-    as_of = events.agg(F.max("timecreated")).first()[0]
-    batch = activity_metric_rows(events, tables["users"], tables["courses"], tables["discussions"],
-                                 F.lit(as_of).cast("timestamp"))
-    assert served.count() == batch.count()
-    assert served.exceptAll(batch).count() == 0
+    views = live_plans.classified_events(spark, root)
+    course, titles = enrich.lookup_courses(tables["courses"]), enrich.lookup_discussions(tables["discussions"])
+    cv, dv = metrics.course_views(views), metrics.discussion_views(views)
+    online = presence.online_users(events)
+    want = spark.createDataFrame([], "metric string, member string, value double")
+    for metric, member, value, rows in (
+            ("online_user", "user_id", "1", online), ("course_views", "course_id", "views", cv),
+            ("online_name", "fullname", "1", presence.online_user_names(online, tables["users"])),
+            ("discussion_views", "discussion_id", "views", dv),
+            ("total_course_views", "NULL", "views", metrics.total_course_views(views)),
+            ("total_lms_events", "NULL", "events", metrics.total_lms_events(events)),
+            ("top_course_views", "course_id", "rank", metrics.top_courses_by_views(cv, course)),
+            ("top_discussion_views", "discussion_id", "rank", metrics.top_discussions_by_views(dv, titles))):
+        want = want.union(rows.selectExpr(f"'{metric}'", f"CAST({member} AS STRING)", f"CAST({value} AS DOUBLE)"))
+    assert served.count() == want.count() > 20
+    assert served.exceptAll(want).count() == 0
     assert spark.read.parquet(f"{out}/_commits").count() == 2
-    kept = spark.read.parquet(f"{out}/events").groupBy("slot").agg(F.max("batch_id"), F.count("*")).collect()
-    assert len(kept) == 2 and all(r[2] < events.count() / 2 for r in kept)  # a day of a month
+    kept = spark.read.parquet(f"{out}/minutes").groupBy("slot").agg(F.max("batch_id")).count()
+    held = spark.read.parquet(f"{out}/events")
+    assert kept == 2 and held.select("place").distinct().count() <= 146
+    assert held.count() < events.count() / 4  # at most two versions of a day, of a month
