@@ -79,7 +79,7 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def pack_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return packing.pack(read_table(spark, root, "documents"), path).drop("ids")
+    return packing.pack(read_table(spark, root, "documents"), path, with_ids=False)
 
 
 def resample_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -53,7 +53,7 @@ class WordTokenizer:
 
     def _learn(self, parts: list[str]) -> dict[str, bytes]:
         """Ids of parts.  Plain words go in long lines, which their word ends part again."""
-        plain = pc.match_substring_regex(pa.array(parts, pa.string()), f"^{_LETTERS}$").to_pylist()
+        plain = pc.match_substring_regex(pa.array(parts, pa.string()), f"^{_LETTERS}$").to_numpy(zero_copy_only=False).tolist()
         words = [x for x, ok in zip(parts, plain) if ok]
         others = [x for x, ok in zip(parts, plain) if not ok]
         ids = []
@@ -75,7 +75,7 @@ class WordTokenizer:
         words = pc.coalesce(pc.utf8_lower(pc.struct_field(split, "word")), coded.dictionary)
         marks = pc.fill_null(pc.struct_field(split, "marks"), "")
         parts = pa.concat_arrays([words, marks]).dictionary_encode()
-        names = parts.dictionary.to_pylist()
+        names = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
         known = self.known
         missing = [x for x in names if x not in known]
         new = self._learn(missing) if missing else {}
@@ -131,7 +131,8 @@ _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
 def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-         capacity: int = 4096, end_id: int = 2, group_tokens: int = 1 << 21) -> DataFrame:
+         capacity: int = 4096, end_id: int = 2, group_tokens: int = 1 << 21,
+         with_ids: bool = True) -> DataFrame:
     """Tokenise documents and pack them into sequences of at most ``capacity`` tokens.
 
     Each text is followed by ``end_id``; a null text is empty.  Tasks pack groups of about
@@ -141,10 +142,11 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
 
     Returns one row for each piece: ``id_col``, ``start`` and ``length`` in its document,
     ``ids`` (the tokens), ``ids_crc32`` (of the ids as little-endian 32-bit numbers),
-    ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence.
+    ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence.  Without ``with_ids`` the tokens are left out; they make up nearly
+    all of the result.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    names = ["start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    names = ["start", "length", *(["ids"] if with_ids else []), "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = T.StructType([T.StructField(id_col, texts.schema["id"].dataType)] + [
         T.StructField(x, T.ArrayType(T.IntegerType()) if x == "ids" else T.LongType()) for x in names])
 
@@ -152,12 +154,14 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
                first: int) -> tuple[pa.RecordBatch, int]:
         pieces = balance([len(x) for x in ids], capacity)
         cut = [ids[d][s:s + n] for d, s, n, _, _ in pieces]
-        offsets = np.cumsum([0] + [len(x) for x in cut])
-        tokens = pa.ListArray.from_arrays(
-            pa.array(offsets, pa.int32()), pa.array(np.concatenate(cut).astype(np.int32)))
+        tokens = []
+        if with_ids:
+            offsets = np.cumsum([0] + [len(x) for x in cut])
+            tokens = [pa.ListArray.from_arrays(
+                pa.array(offsets, pa.int32()), pa.array(np.concatenate(cut).astype(np.int32)))]
         columns = [pa.array([docs[p[0]] for p in pieces], kind),
                    pa.array([p[1] for p in pieces], pa.int64()),
-                   pa.array([p[2] for p in pieces], pa.int64()), tokens,
+                   pa.array([p[2] for p in pieces], pa.int64()), *tokens,
                    pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in cut], pa.int64()),
                    pa.array([len(ids[p[0]]) for p in pieces], pa.int64()),
                    pa.array([first + p[3] for p in pieces], pa.int64()),
