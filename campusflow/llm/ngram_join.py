@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 from campusflow.llm.common import broadcast_counted, cut, slices
 from campusflow.llm.components import connected_components
 
-# One n-gram in four, by its hash, comes first in the order of n-grams and has its documents
-# counted. The others follow and are only reached by sets with few of the first kind.
-_COUNTED = np.uint64(3)
+# Some n-grams, chosen by their hash, come first in the order of n-grams and have their sets
+# counted. They are this many times as many as a prefix holds, so that the others, which follow,
+# are only reached by sets with few of the first kind.
+_COUNTED = 1.7
 # Rows of one n-gram that meet all its other rows in one task.
 _BLOCK = 512
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -73,6 +74,8 @@ def _profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """For each text: ``node`` (names its set), ``n`` (its size), the n-grams ``counted``, those
     of the prefix beyond them (``spare``) and ``odd``: 512 bits, each set if the set has an odd
     number of n-grams in that class of hashes."""
+    share = np.uint64(min(1024, 1024 * _COUNTED * (100 - percent) / 100))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets, counted, spare, odd = ngram_sets(batch["text"], size), [], [], []
@@ -80,7 +83,7 @@ def _profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 n = len(s)
                 # Even with one n-gram more or less, a smaller set would be too different.
                 linkable = 100 * n >= percent * (n + 1)
-                first = s & _COUNTED == 0
+                first = s % np.uint64(1024) < share
                 prefix = n - (percent * n + 99) // 100 + 1
                 counted.append(s[first] if linkable else s[:0])
                 spare.append(s[~first][:max(0, prefix - first.sum())] if linkable else s[:0])
@@ -170,7 +173,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Equal sets count as one.  Sets that share one of their rarest n-grams are candidates if
     their sizes, the places of that n-gram and the parities of their hashes allow enough
     overlap; candidates are then compared in full.  To keep large groups of near copies from
-    forming all their pairs, the sets of an n-gram first meet two of them only.  After that only
+    forming all their pairs, the sets of an n-gram first meet six of them only.  After that only
     pairs of different groups are left to compare, so that no link between groups is lost.
 
     Returns ``id_col``, ``n_ngrams`` (the size of the set) and ``component_id`` (the smallest id
@@ -184,9 +187,11 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     nodes = cut(rows.where("node IS NOT NULL").groupBy("node").agg(
         F.min("id").alias("least"), F.min(F.struct("id", "hash")).alias("copy"), *(F.first(x).alias(x) for x in ("n", "counted", "spare", "odd"))))
     places = cut(_prefixes(nodes, percent))
-    hub = F.struct(F.xxhash64("s.node").alias("h"), F.col("s").alias("s"))
-    hubs = places.groupBy("token").agg(F.min(hub).alias("p"), F.max(hub).alias("q")).where("p.h <> q.h")
-    places = cut(places.join(hubs, "token").select("token", "s", F.array("p.s", "q.s").alias("hubs")))
+    # Another order for each n-gram, so that the sets of a group meet many of its sets.
+    orders = [F.struct(F.xxhash64("token", "s.node", F.lit(i)).alias("h"), F.col("s").alias("s")) for i in range(3)]
+    hubs = (places.groupBy("token").agg(F.count("*").alias("sets"), F.array(
+        *(end(order)["s"] for order in orders for end in (F.min, F.max))).alias("hubs")).where("sets > 1").drop("sets"))
+    places = cut(places.join(hubs, "token"))
 
     # The n-grams of the sets that have candidates, from one text each.
     wanted = places.select("s.node").distinct().join(nodes, "node").select(
