@@ -154,3 +154,32 @@ def category_rollup(dim_category: DataFrame, branches: DataFrame, stg_course: Da
                  rolled(payment_fact, "payments", "buyers")):
         out = out.join(part, "top", "left")
     return out.drop("top").fillna(0, ["subcategories", "courses", "events", "users", "payments", "buyers"])
+
+
+def active_user_bits(activity: DataFrame) -> DataFrame:
+    """Daily summaries of who was active: ``date_key, bucket, users``, a bitmap for each 32,768
+    user ids.  Bitmaps of several days combine to their distinct users."""
+    known = activity.filter(F.col("user_id").isNotNull() & F.col("date_key").isNotNull())
+    return (known.groupBy("date_key", F.bitmap_bucket_number("user_id").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("users")))
+
+
+def add_active_days(activity: DataFrame, path: str) -> None:
+    """Store the summaries of the days in ``activity``; those of other days stay."""
+    (active_user_bits(activity).repartition("date_key").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date_key").parquet(path))
+
+
+def active_user_trend(summaries: DataFrame, week: int = 7, month: int = 30) -> DataFrame:
+    """Distinct users of each active day and of the ``week`` and ``month`` days that end with it,
+    and ``stickiness``, the share of the month's users who came on the day."""
+    days = summaries.select(F.col("date_key").alias("day")).distinct()
+    until = summaries.select("bucket", "users", "date_key", F.explode(F.sequence(
+        "date_key", F.date_add("date_key", month - 1))).alias("day")).join(days, "day", "left_semi")
+    age = F.datediff("day", "date_key")
+    merged = until.groupBy("day", "bucket").agg(
+        *(F.bitmap_or_agg(F.when(age < n, F.col("users")).otherwise(F.lit(b""))).alias(name)
+          for name, n in (("day_users", 1), ("week_users", week), ("month_users", month))))
+    counted = merged.groupBy(F.col("day").alias("date_key")).agg(
+        *(F.sum(F.bitmap_count(x)).alias(x) for x in ("day_users", "week_users", "month_users")))
+    return counted.withColumn("stickiness", F.col("day_users") / F.col("month_users"))

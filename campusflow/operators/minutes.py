@@ -11,7 +11,7 @@ one, but a total over courses must not count a second twice that shows two of th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions.time import second_of
@@ -19,7 +19,7 @@ from campusflow.operators.relay import COURSE_VIEWED, DISCUSSION_VIEWED
 
 MINUTE = 60
 MICROS = 1_000_000
-MINUTES_DDL = "minute bigint, eventname string, refs array<bigint>, views bigint, latest timestamp"
+MINUTES_DDL = "minute bigint, eventname string, refs array<bigint>, views bigint, earliest timestamp, latest timestamp"
 
 
 def minute_of(time_col: str = "timecreated"):
@@ -28,15 +28,16 @@ def minute_of(time_col: str = "timecreated"):
 
 
 def minute_counts(events: DataFrame) -> DataFrame:
-    """``minute, eventname, refs, views, latest`` of LMS events; those without a time are left
-    out.  ``latest`` is the time of the last event counted."""
+    """``minute, eventname, refs, views, earliest, latest`` of LMS events; those without a time are
+    left out.  The last two are the times of the first and last event counted."""
     ref = (F.when(F.col("eventname") == COURSE_VIEWED, F.col("courseid"))
            .when(F.col("eventname") == DISCUSSION_VIEWED, F.col("objectid")))
     second = second_of(F.col("timecreated")).alias("second")
     views = (events.filter(F.col("timecreated").isNotNull()).groupBy("eventname", "userid", second)
-             .agg(F.array_sort(F.collect_set(ref)).alias("refs"), F.max("timecreated").alias("latest")))
+             .agg(F.array_sort(F.collect_set(ref)).alias("refs"), F.min("timecreated").alias("earliest"),
+                  F.max("timecreated").alias("latest")))
     return (views.groupBy(F.floor(F.col("second") / MINUTE).alias("minute"), "eventname", "refs")
-            .agg(F.count("*").alias("views"), F.max("latest").alias("latest")))
+            .agg(F.count("*").alias("views"), F.min("earliest").alias("earliest"), F.max("latest").alias("latest")))
 
 
 def window_counts(minutes: DataFrame, events: DataFrame, as_of: int, horizon_seconds: int) -> DataFrame:
@@ -84,3 +85,25 @@ def total_views(counts: DataFrame, eventname: str, names: DataFrame) -> DataFram
 def total_events(counts: DataFrame) -> DataFrame:
     """Distinct (event name, user, second) over all events: one row."""
     return counts.agg(F.coalesce(F.sum("views"), F.lit(0)).alias("events"))
+
+
+def view_runs(minutes: DataFrame, eventname: str, names: DataFrame, ttl_seconds: int) -> DataFrame:
+    """The live runs of each course or discussion with a name: ``<id>, started_at, last_view_at,
+    views``.  A run ends where nothing is viewed for longer than ``ttl_seconds``.
+
+    With a ``ttl_seconds`` of a minute or more, runs can only end between minutes, so they follow
+    from one row for each id and minute with views."""
+    if ttl_seconds < MINUTE:
+        raise ValueError("ttl_seconds must be at least a minute")
+    key = names.columns[0]
+    named = named_ids(eventname, names)
+    rows = (minutes.select("eventname", "minute", "views", "earliest", "latest", F.explode("refs").alias("id"))
+            .join(named, ["eventname", "id"], "left_semi").groupBy("id", "minute")
+            .agg(F.sum("views").alias("views"), F.min("earliest").alias("earliest"), F.max("latest").alias("latest")))
+    in_order = Window.partitionBy("id").orderBy("minute")
+    gap = F.unix_micros("earliest") - F.unix_micros(F.lag("latest").over(in_order))
+    return (rows.withColumn("gap", gap).withColumn("run", F.sum(F.when(
+                F.col("gap") > ttl_seconds * MICROS, 1).otherwise(0)).over(in_order))
+            .groupBy(F.col("id").alias(key), "run")
+            .agg(F.min("earliest").alias("started_at"), F.max("latest").alias("last_view_at"),
+                 F.sum("views").alias("views")).drop("run"))

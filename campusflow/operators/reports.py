@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.json_values import json_epoch_seconds, json_number, json_text
 from campusflow.functions.time import utc_date
-from campusflow.operators.relay import COURSE_VIEWED, ERROR_ROUTE, UNROUTED, USER_LOGGEDIN
+from campusflow.operators.parse import field
+from campusflow.operators.relay import COURSE_VIEWED, ERROR_ROUTE, LMS_ROUTE, UNROUTED, USER_LOGGEDIN
 
 
 def activity_star_report(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
@@ -186,3 +187,20 @@ def check_references(references: list[tuple[str, DataFrame, dict[str, tuple[Data
     return reduce(DataFrame.unionByName, [
         check(name, table, column, *target) for name, table, targets in references
         for column, target in targets.items()])
+
+
+def arrival_delays(cleaned: DataFrame, watermark_seconds: int = 120) -> DataFrame:
+    """How late events arrive, by feed and UTC day of the event: median, 99th percentile and
+    greatest delay in seconds, deliveries past the watermark, and those of a later day."""
+    time = json_epoch_seconds(F.when(F.col("route") == LMS_ROUTE, field("timecreated")).otherwise(field("created")))
+    rows = (cleaned.filter(F.col("route") != ERROR_ROUTE)
+            .select(F.col("route").alias("feed"), F.col("timestamp").alias("arrived"), time.alias("t"))
+            .filter(F.col("t").isNotNull()))
+    delay = F.floor((F.unix_micros("arrived") - F.unix_micros("t")) / 1_000_000)
+    rows = rows.select("feed", utc_date(F.col("t")).alias("day"), delay.alias("delay"),
+                       (utc_date(F.col("arrived")) > utc_date(F.col("t"))).alias("later"))
+    at_least = "CAST(percentile_disc({}) WITHIN GROUP (ORDER BY delay) AS BIGINT)"
+    return rows.groupBy("feed", "day").agg(
+        F.count("*").alias("events"), F.expr(at_least.format(0.5)).alias("median_delay"),
+        F.expr(at_least.format(0.99)).alias("p99_delay"), F.max("delay").alias("max_delay"),
+        F.count_if(F.col("delay") > watermark_seconds).alias("past_watermark"), F.count_if("later").alias("next_day"))

@@ -36,6 +36,11 @@ def replay_dead_letters(spark: SparkSession, root: str, added_routes: dict | Non
     return replay_published(spark, f"{work}/errors", f"{work}/replayed", relay.DEFAULT_ROUTES | added)
 
 
+def arrival_delays(spark: SparkSession, root: str) -> DataFrame:
+    """How long events take to arrive, to choose watermarks and look-backs."""
+    return reports.arrival_delays(cleaned_feed(spark, root))
+
+
 def filter_by_token(spark: SparkSession, root: str, token: str = relay.DEFAULT_TOKEN) -> DataFrame:
     """Inbound messages admitted by the webhook secret check."""
     use_utc(spark)

@@ -10,12 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.operators import minutes
+from campusflow.operators.enrich import lookup_courses
+from campusflow.operators.relay import COURSE_VIEWED
+from campusflow.operators.timelines import IDLE_TTL_SECONDS
 from campusflow.session import new_work_dir, use_utc
+from campusflow.sources.event_store import open_store
 from campusflow.sources.tables import (
     COURSES, DISCUSSIONS, ENROL_METHODS, INBOUND, USERS, read_table, table_path)
 from campusflow.sources.tables_io import read_if_exists
 from campusflow.sources.topics import stream_topic
 from campusflow.streaming import alerts, live_metrics, presence_stream, relay_stream
+from campusflow.streaming.event_stream import run_event_store
 
 DRAIN = {"availableNow": True}
 
@@ -103,3 +109,14 @@ def live_payment_metrics(spark, root):
         inbound_stream(spark, root), _payment_lookups(spark, root), work, f"{work}/_checkpoint", DRAIN)
     query.awaitTermination()
     return live_metrics.served_metrics(spark, work).select("metric", "member", "value")
+
+
+def course_view_runs(spark, root, ttl_seconds=IDLE_TTL_SECONDS, max_files_per_trigger=None):
+    """Every live run of each course's views, kept up to date as the feed streams in."""
+    use_utc(spark)
+    work = new_work_dir(spark, "view-runs")
+    query = run_event_store(inbound_stream(spark, root, max_files_per_trigger), f"{work}/store",
+                            f"{work}/_checkpoint", DRAIN)
+    query.awaitTermination()
+    return minutes.view_runs(open_store(spark, f"{work}/store").minutes(), COURSE_VIEWED,
+                             lookup_courses(read_table(spark, root, COURSES)), ttl_seconds)

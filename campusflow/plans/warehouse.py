@@ -213,6 +213,15 @@ def weekly_retention(spark, root):
     return learning.weekly_retention(fact_lms_events(spark, root))
 
 
+def active_user_trend(spark, root):
+    """Distinct active users per day, trailing week and trailing month, from daily summaries."""
+    path = new_work_dir(spark, "active-days")
+    learning.add_active_days(fact_lms_events(spark, root), path)
+    summaries = tables_io.read_if_exists(spark, path, "bucket bigint, users binary, date_key date")
+    return learning.active_user_trend(summaries if summaries is not None else spark.createDataFrame(
+        [], "bucket bigint, users binary, date_key date"))
+
+
 def purchase_journey(spark, root):
     """What each buyer looked at in the course before the purchase, and since when."""
     return learning.purchase_journey(fact_payments(spark, root), fact_lms_events(spark, root))

@@ -83,7 +83,31 @@ def add_messages(env: DataFrame, path: str) -> EventStore:
     ends = topics.fix_end_positions(env)  # one row a partition
     if not ends:
         return store
-    parsed = parse.parse_live_events(relay.clean_messages(topics.before_end(env, ends)))
+    _write_run(topics.before_end(env, ends), store, run)
+
+    read = spark.createDataFrame([(t, p, e) for (t, p), e in ends.items()],
+                                 "topic string, partition int, next_offset bigint")
+    if previous is not None:
+        old = previous.select("topic", "partition", F.col("next_offset").alias("_old"))
+        read = read.join(old, ["topic", "partition"], "full_outer").select(
+            "topic", "partition", F.coalesce("next_offset", "_old").alias("next_offset"))
+    read.write.mode("overwrite").parquet(f"{path}/positions/run={run}")
+    return EventStore(spark, path, run)
+
+
+def add_batch(env: DataFrame, path: str, batch_id: int) -> None:
+    """Add a micro-batch of a stream as the run of its number.  A batch that is replayed after it
+    was completed changes nothing; one that stopped before is written again."""
+    store = open_store(env.sparkSession, path)
+    if batch_id > store.run and not env.isEmpty():
+        _write_run(env, store, batch_id)
+        topics.next_offsets(env).write.mode("overwrite").parquet(f"{path}/positions/run={batch_id}")
+
+
+def _write_run(env: DataFrame, store: EventStore, run: int) -> None:
+    """Write the events of new messages, and anew the minutes that they touch."""
+    spark, path = store.spark, store.path
+    parsed = parse.parse_live_events(relay.clean_messages(env))
     day = utc_date(F.coalesce("lms.timecreated", "payment.created"))
     # Even files, however events are spread over the days.
     (parsed.withColumn("day", day).hint("rebalance", F.col("feed"), F.col("day"))
@@ -92,7 +116,7 @@ def add_messages(env: DataFrame, path: str) -> EventStore:
 
     now = EventStore(spark, path, run)
     events = now.lms_events()
-    if run:
+    if store.run >= 0:
         touched = (spark.read.schema(_EVENTS_DDL).parquet(f"{path}/events")
                    .filter((F.col("run") == run) & (F.col("feed") == relay.LMS_ROUTE)).select("lms.*"))
         bounds = touched.agg(F.unix_micros(F.min("timecreated")), F.unix_micros(F.max("timecreated"))).first()
@@ -100,12 +124,3 @@ def add_messages(env: DataFrame, path: str) -> EventStore:
         events = now.lms_events(*bounds).join(touched, minutes.minute_of() == F.col("_minute"), "left_semi")
     (minutes.minute_counts(events).repartitionByRange("minute").sortWithinPartitions("minute")
      .write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/minutes/run={run}"))
-
-    read = spark.createDataFrame([(t, p, e) for (t, p), e in ends.items()],
-                                 "topic string, partition int, next_offset bigint")
-    if previous is not None:
-        old = previous.select("topic", "partition", F.col("next_offset").alias("_old"))
-        read = read.join(old, ["topic", "partition"], "full_outer").select(
-            "topic", "partition", F.coalesce("next_offset", "_old").alias("next_offset"))
-    read.write.mode("overwrite").parquet(f"{path}/positions/run={run}")
-    return now
