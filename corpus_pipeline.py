@@ -30,9 +30,11 @@ def _restore(found: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents whose language can be told; texts without letters go."""
-    found = language.identify(_carry(docs), language.train(docs))
-    return _restore(found.where(F.col("lang_pred") != language.UNDETERMINED), docs)
+    """Label documents that have no language with the predicted one; where none can be told,
+    as for texts without letters, the document goes."""
+    found = language.identify(_carry(docs), language.train(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
+    label = F.coalesce(F.col("_other.lang"), F.col("lang_pred"))
+    return _restore(found.withColumn("_other", F.col("_other").withField("lang", label)), docs)
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
