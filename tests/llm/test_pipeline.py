@@ -40,6 +40,15 @@ def test_stages_keep_clean_rows_and_their_columns(spark, tmp_path):
         assert r.text == (menu if i == 9 else prose(120, i))
 
 
+def test_missing_languages_are_filled_in(spark):
+    texts = {"aa": "krato tiku onokra", "bb": "lüm seifra fralüm"}  # made-up languages
+    rows = [(i, " ".join([texts[x]] * 9), None if i < 4 else x) for i, x in enumerate(sorted(texts) * 30)]
+    docs = spark.createDataFrame([(*r, None, 1) for r in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: r.lang for r in pipeline.known_language(spark, docs, "").collect()}
+    assert found == {i: "ab"[i % 2] * 2 for i in range(60)}
+
+
 @pytest.mark.parametrize("stage", [f for _, f in pipeline.STAGES[:-1]])
 def test_stages_of_no_documents(spark, tmp_path, stage):
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
