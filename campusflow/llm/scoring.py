@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from copy import copy
 from dataclasses import dataclass
 from itertools import chain, repeat
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ PREFIX = 3
 _CLEAN = bytes.maketrans((string.ascii_uppercase + SEPARATORS).encode(),
                          string.ascii_lowercase.encode() + b" " * len(SEPARATORS))
 # The inner nodes nearest the root, which most choices are at, are computed for all words at once.
-TOP = 256
+TOP = 128
 _FLUSH = 300_000
 _BLOCK = 256
 
@@ -152,9 +153,13 @@ class Vocabulary:
         return out
 
 
-def vocabulary(counts: DataFrame, size: int = 30_000, least: int = 50) -> Vocabulary:
-    """Words that occur ``least`` times have a code of their own, and so have the ``size`` most
-    frequent ones.  The codes therefore grow with the corpus; every word is counted."""
+def vocabulary(counts: DataFrame, size: int = 30_000, least: int | None = None) -> Vocabulary:
+    """The ``size`` most frequent words have a code of their own, and so have all that occur
+    ``least`` times, by default the square root of the corpus in words.  No more than that many
+    words can do so: the codes grow with the corpus, but a task can always hold them.  Every
+    other word is spelled from counts over all of them."""
+    if least is None:
+        least = isqrt(counts.agg(F.sum("n")).first()[0] or 1)
     edge = counts.orderBy(F.desc("n"), "word").limit(size).agg(F.min(F.struct("n", F.lit(0)))["n"]).first()[0]
     least = min(least, edge or 1)
     top = counts.where(F.col("n") >= least).toArrow()
@@ -204,6 +209,7 @@ class WindowNetwork:
     def __init__(self, words: Vocabulary, hidden: int = 15, seed: int = 0):
         rng = np.random.default_rng(seed)
         self.words = words
+        self.space: np.ndarray | None = None
         self.nodes = words.size + 1
         self.offsets = self.nodes + len(words.odds)
         self.top = max(self.nodes, self.offsets - TOP)
@@ -223,6 +229,13 @@ class WindowNetwork:
         out[:, -1] = 1
         return inputs, out
 
+    def at_top(self, hidden: np.ndarray) -> np.ndarray:
+        """Products of hidden values with all top nodes, valid until the next call.  The same
+        memory serves every call, as fresh pages cost more than the products."""
+        if self.space is None or len(self.space) < len(hidden):
+            self.space = np.empty((len(hidden), self.offsets - self.top), np.float32)
+        return np.matmul(hidden, self.weights[self.top:self.offsets].T, out=self.space[:len(hidden)])
+
     def choices(self, codes: np.ndarray) -> tuple[list[tuple[np.ndarray, ...]], tuple[np.ndarray, ...]]:
         """The way of each code to the root: places in ``codes``, rows of inner nodes, and sides
         taken.  Below the top by level, then the top in one piece.  Totals, and with them row
@@ -254,8 +267,7 @@ class WindowNetwork:
         real = np.flatnonzero(inner != self.words.size)
         hidden, found = hidden.take(real, axis=0), np.zeros(len(real))
         low, (at, rows, right) = self.choices(inner[real])
-        top = self.weights[self.top:self.offsets]
-        z = (hidden @ top.T).ravel().take(at * len(top) + rows - self.top)
+        z = self.at_top(hidden).ravel().take(at * (self.offsets - self.top) + rows - self.top)
         found += np.bincount(at, _log_sigmoid(z, right), len(real))
         for at, rows, right in low:
             z = np.einsum("ij,ij->i", hidden.take(at, axis=0), self.weights.take(rows, axis=0))
@@ -275,8 +287,10 @@ class WindowNetwork:
         low, (at, rows, right) = self.choices(inner[real])
         top = self.weights[self.top:self.offsets]
         place = at * len(top) + rows - self.top
-        error = np.zeros((len(real), len(top)), np.float32)
-        error.ravel()[place] = _sigmoid((active @ top.T).ravel().take(place)) - right
+        error = self.at_top(active)
+        wrong = _sigmoid(error.ravel().take(place)) - right
+        error.fill(0)
+        error.ravel()[place] = wrong
         back = error @ top
         changed, slopes = [np.arange(self.top, self.offsets)], [error.T @ active]
         for at, rows, right in low:
