@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from campusflow.operators import minutes
 from campusflow.operators.enrich import lookup_courses
-from campusflow.operators.relay import COURSE_VIEWED
+from campusflow.operators.relay import COURSE_VIEWED, ENVELOPE_COLUMNS
 from campusflow.operators.timelines import IDLE_TTL_SECONDS
 from campusflow.session import new_work_dir, use_utc
 from campusflow.sources.event_store import open_store
@@ -20,7 +20,7 @@ from campusflow.sources.tables import (
     COURSES, DISCUSSIONS, ENROL_METHODS, INBOUND, USERS, read_table, table_path)
 from campusflow.sources.tables_io import read_if_exists
 from campusflow.sources.topics import stream_topic
-from campusflow.streaming import alerts, live_metrics, presence_stream, relay_stream
+from campusflow.streaming import alerts, delivery, live_metrics, presence_stream, relay_stream
 from campusflow.streaming.event_stream import run_event_store
 
 DRAIN = {"availableNow": True}
@@ -120,3 +120,14 @@ def course_view_runs(spark, root, ttl_seconds=IDLE_TTL_SECONDS, max_files_per_tr
     query.awaitTermination()
     return minutes.view_runs(open_store(spark, f"{work}/store").minutes(), COURSE_VIEWED,
                              lookup_courses(read_table(spark, root, COURSES)), ttl_seconds)
+
+
+def deliver_once(spark, root, max_files_per_trigger=None):
+    """The first delivery of every event, later ones dropped as the feed streams in."""
+    use_utc(spark)
+    work = new_work_dir(spark, "delivery")
+    query = delivery.run_delivery(inbound_stream(spark, root, max_files_per_trigger), work,
+                                  f"{work}/_checkpoint", DRAIN)
+    query.awaitTermination()
+    found = delivery.delivered(spark, work)
+    return found if found is not None else read_table(spark, root, INBOUND).select(*ENVELOPE_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow import schemas
-from campusflow.operators import facts, learning, models, parse, reports
+from campusflow.operators import facts, income, learning, models, parse, reports
 from campusflow.operators.relay import ERROR_ROUTE
 from campusflow.plans.feed import cleaned_feed
 from campusflow.session import new_work_dir, use_utc
@@ -208,6 +208,11 @@ def payment_failures(spark, root):
     return reports.payment_failures(cleaned_feed(spark, root))
 
 
+def course_income(spark, root):
+    """Charges, refunds and what remains of them per course, month and currency."""
+    return income.course_income(income.paid_charges(cleaned_feed(spark, root)), stg_enrol(spark, root))
+
+
 def weekly_retention(spark, root):
     """Users of each starting week that are active again in later weeks."""
     return learning.weekly_retention(fact_lms_events(spark, root))
