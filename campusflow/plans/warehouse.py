@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow import schemas
-from campusflow.operators import facts, income, learning, models, parse, reports
+from campusflow.operators import dropout, facts, income, learning, models, parse, reports
 from campusflow.operators.relay import ERROR_ROUTE
 from campusflow.plans.feed import cleaned_feed
 from campusflow.session import new_work_dir, use_utc
@@ -30,6 +30,8 @@ LMS_CLUSTER = ("eventname", "user_id", "course_id")
 PAYMENT_CLUSTER = ("user_id", "course_id")
 # Run 1 of the incremental examples sees the messages that arrived before this instant.
 INCREMENTAL_SPLIT = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+# Learners' activity before this instant tells who stays away in the week after it.
+DROPOUT_AS_OF = dt.datetime(2026, 3, 23, tzinfo=dt.timezone.utc)
 
 
 # ---- raw events straight from the feed -------------------------------------------------
@@ -213,6 +215,26 @@ def course_income(spark, root):
     return income.course_income(income.paid_charges(cleaned_feed(spark, root)), stg_enrol(spark, root))
 
 
+def dropout_risk(spark, root, as_of=DROPOUT_AS_OF, work=None):
+    """Risk of each learner to stay away in the week from ``as_of``.
+
+    Every fifth user is held out from training.  The folder ``work`` keeps the ``model``, for
+    the weeks to come, and its ``quality`` on the held-out users.
+    """
+    use_utc(spark)
+    work = work or new_work_dir(spark, "dropout")
+    (dropout.activity_before(fact_lms_events(spark, root), as_of)
+     .withColumn("held_out", F.col("user_id") % 5 == 0).write.mode("overwrite").parquet(f"{work}/activity"))
+    users = spark.read.parquet(f"{work}/activity")
+    learners = users.where("not held_out")
+    if learners.isEmpty():  # nothing to learn from: either outcome is as likely
+        return users.select("user_id", "held_out", "away", F.lit(0.5).alias("risk"))
+    dropout.train_dropout(learners, f"{work}/model")
+    scored = dropout.dropout_risk(users, f"{work}/model").select("user_id", "held_out", "away", "risk")
+    dropout.dropout_quality(scored.where("held_out")).write.mode("overwrite").parquet(f"{work}/quality")
+    return scored
+
+
 def weekly_retention(spark, root):
     """Users of each starting week that are active again in later weeks."""
     return learning.weekly_retention(fact_lms_events(spark, root))
