@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import islice, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,25 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# Notices of common licences, with the label of each.
+# Notices of common licences, one a line, with the label of each.
 TEMPLATES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, "
            "are permitted provided that the following conditions are met",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0",
-    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike "
+    "cc-by-nc": "Licensed under CC BY-NC 4.0\n"
+                "This work is licensed under a Creative Commons Attribution-NonCommercial "
+                "International License",
+    "cc-by-nc-nd": "Licensed under CC BY-NC-ND 4.0\n"
+                   "This work is licensed under a Creative Commons "
+                   "Attribution-NonCommercial-NoDerivatives International License",
+    "cc-by-nc-sa": "Licensed under CC BY-NC-SA 4.0\n"
+                   "This work is licensed under a Creative Commons "
+                   "Attribution-NonCommercial-ShareAlike International License",
+    "cc-by-nd": "Licensed under CC BY-ND 4.0\n"
+                "This work is licensed under a Creative Commons Attribution-NoDerivatives "
+                "International License",
+    "cc-by-sa": "Licensed under CC BY-SA 4.0\n"
+                "This work is licensed under a Creative Commons Attribution-ShareAlike "
                 "International License",
     "gpl": "This program is free software: you can redistribute it and/or modify it under the "
            "terms of the GNU General Public License",
@@ -31,16 +44,26 @@ TEMPLATES = {
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License",
 }
 
-# Words that tell a licence from others with nearly the same notice.  Without them the notice
-# does not count.
+# Words that tell a licence from others with nearly the same notice, by lines as above.  Without
+# them the notice does not count.
 MARKS = {
     "apache-2.0": "apache 2",
-    "cc-by-nc": "nc",
-    "cc-by-sa": "sharealike",
+    "cc-by-nc": "nc\nnoncommercial",
+    "cc-by-nc-nd": "nc nd\nnoncommercial noderivatives",
+    "cc-by-nc-sa": "nc sa\nnoncommercial sharealike",
+    "cc-by-nd": "nd\nnoderivatives",
+    "cc-by-sa": "sa\nsharealike",
     "gpl": "gnu",
     "mpl-2.0": "mozilla",
 }
 
+# Words that make the notice that of another licence, with other terms.
+BARS = {
+    "cc-by-nc": "nd sa\nnoderivatives noderivs sharealike",
+    "cc-by-nd": "nc\nnoncommercial",
+    "cc-by-sa": "nc\nnoncommercial",
+}
+
 
 def _strings(values: list[str]) -> Column:
     return F.array(*map(F.lit, values)).cast("array<string>")
@@ -70,34 +93,37 @@ def _surroundings(tokens: Column, rare: list[str], reach: int) -> Column:
     return F.filter(F.transform(tokens, around), lambda x: x.isNotNull())
 
 
-def _common(block: Column, tokens: Column, marks: Column) -> Column:
-    """How many of the distinct ``tokens`` are in ``block``; 0 if one of ``marks`` is not."""
-    return F.when(F.size(F.array_except(marks, block)) == 0,
+def _common(block: Column, tokens: Column, marks: Column, bars: Column) -> Column:
+    """How many of the distinct ``tokens`` are in ``block``; 0 if one of ``marks`` is not, or one
+    of ``bars`` is."""
+    return F.when((F.size(F.array_except(marks, block)) == 0) & ~F.arrays_overlap(bars, block),
                   F.size(F.array_intersect(block, tokens))).otherwise(0)
 
 
-def _most_common(near: Column, tokens: Column, marks: Column, width: Column) -> Column:
+def _most_common(near: Column, tokens: Column, marks: Column, bars: Column, width: Column) -> Column:
     """The largest ``_common`` of any ``width`` consecutive words of ``near``."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(near) - width + 1, F.lit(1)))
-    return F.array_max(F.transform(starts, lambda i: _common(F.slice(near, i, width), tokens, marks)))
+    return F.array_max(F.transform(starts, lambda i: _common(F.slice(near, i, width), tokens, marks, bars)))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
                   templates: dict[str, str] | None = None, threshold: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text",
-                  marks: dict[str, str] | None = None) -> DataFrame:
+                  marks: dict[str, str] | None = None, bars: dict[str, str] | None = None) -> DataFrame:
     """Label documents by the licence notices in their whole text.
 
     ``phrases`` (lower-case words to label) count wherever their words stand consecutively.
-    ``templates`` (label to text) count where a block of the document holds at least
-    ``threshold`` of the template's distinct words, and all words that ``marks`` has for its
-    label (default: ``MARKS`` with the default templates, else none).  A block is one line, or a window of
+    ``templates`` (label to notices, one a line) count where a block of the document holds at
+    least ``threshold`` of a notice's distinct words, all words that ``marks`` has on that line
+    for the label, and none that ``bars`` has (default: ``MARKS`` and ``BARS`` with the default
+    templates, else none).  A block is one line, or a window of
     consecutive words across line ends, as long as the template divided by ``threshold``.
     Blocks are found by an exact set join: template words are ordered from rare to frequent
     in the whole corpus; a block that reaches the threshold must hold one of the rarest words
     of the template (prefix), so windows are only tried around these.  A line must also have
     enough words (length) and have enough of them after the first common one (position).
-    Candidates are verified by their true overlap.
+    Candidates are verified by their true overlap.  A line counts as a whole, so one that names
+    two licences can also get the label of one that has the terms of both.
 
     Returns for each row: ``id_col``, ``n_words``, ``n_base`` (places of phrases),
     ``first_word`` and ``last_word`` (their least and greatest position, else null),
@@ -107,15 +133,22 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     """
     phrases = PHRASES if phrases is None else phrases
     marks = (MARKS if templates is None else {}) if marks is None else marks
+    bars = (BARS if templates is None else {}) if bars is None else bars
     templates = TEMPLATES if templates is None else templates
     spark = docs.sparkSession
-    table = spark.createDataFrame(list(templates.items()), "label string, text string").select(
-        "label", F.array_distinct(words(F.col("text"))).alias("tokens"),
+    notices = [(label, notice, (needed or "").split(), (barred or "").split())
+               for label, text in templates.items()
+               for notice, needed, barred in islice(
+                   zip_longest(text.split("\n"), marks.get(label, "").split("\n"),
+                               bars.get(label, "").split("\n")), text.count("\n") + 1)]
+    table = spark.createDataFrame(
+        notices, "label string, text string, marks array<string>, bars array<string>").select(
+        "label", "marks", "bars", F.array_distinct(words(F.col("text"))).alias("tokens"),
         F.ceil(F.size(words(F.col("text"))) / F.lit(threshold)).cast("int").alias("width"),
     ).where(F.size("tokens") > 0)
     table = table.withColumn("need", F.ceil(F.size("tokens") * F.lit(threshold)).cast("int"))
-    patterns = table.collect()  # as many rows as the parameter has templates
-    vocabulary = sorted({t for r in patterns for t in [*r.tokens, *marks.get(r.label, "").split()]})
+    patterns = table.collect()  # as many rows as the parameter has notices
+    vocabulary = sorted({t for r in patterns for t in [*r.tokens, *r.marks, *r.bars]})
 
     found = F.array(*(F.struct(F.lit(label).alias("label"), _places(F.col("w"), phrase).alias("at"))
                       for phrase, label in phrases.items()))
@@ -132,13 +165,13 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     prefixes = []
     for r in patterns:
         tokens = sorted(r.tokens, key=rank.get)
-        prefixes += [(r.label, tokens, marks.get(r.label, "").split(), r.need, r.width, token, i)
+        prefixes += [(r.label, tokens, r.marks, r.bars, r.need, r.width, token, i)
                      for i, token in enumerate(tokens[:len(tokens) - r.need + 1])]
-    rare = sorted({p[5] for p in prefixes})
+    rare = sorted({p[6] for p in prefixes})
     reach = max((r.width for r in patterns), default=1)
     prefixes = F.broadcast(spark.createDataFrame(
-        prefixes, "label string, tokens array<string>, marks array<string>, need int, width int, "
-                  "token string, place int"))
+        prefixes, "label string, tokens array<string>, marks array<string>, bars array<string>, "
+                  "need int, width int, token string, place int"))
 
     # A block can only hold what its document holds: other documents are not read again.
     possible = reduce(lambda a, b: a | b, [
@@ -156,13 +189,13 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
                 .join(prefixes, "token")
                 .where((F.size("held") >= F.col("need"))
                        & (F.size("held") - F.col("at") >= F.col("need") - F.col("place")))
-                .withColumn("common", _common(F.col("held"), F.col("tokens"), F.col("marks"))))
+                .withColumn("common", _common(F.col("held"), F.col("tokens"), F.col("marks"), F.col("bars"))))
     in_windows = (kept.select("id", "text_hash", words(F.col("text")).alias("w"))
                   .select("id", "text_hash", F.explode(_surroundings(F.col("w"), rare, reach)).alias("spot"))
                   .select("id", "text_hash", "spot.*").join(prefixes, "token")
                   .where(F.size(F.array_intersect("near", "tokens")) >= F.col("need"))
                   .withColumn("common", _most_common(
-                      F.col("near"), F.col("tokens"), F.col("marks"), F.col("width"))))
+                      F.col("near"), F.col("tokens"), F.col("marks"), F.col("bars"), F.col("width"))))
     columns = ["id", "text_hash", "label", "tokens", "need", "common"]
     matches = in_lines.select(columns).union(in_windows.select(columns)).where("common >= need")
     labelled = matches.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(

@@ -94,7 +94,8 @@ def test_license_phrases_and_notices(docs, none):
         assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == \
             brute.phrase_places(text, licenses.PHRASES)
         assert set(r.base_labels) <= set(r["labels"]) and 0 <= r.score <= 1
-        near = {label for label, notice in licenses.TEMPLATES.items() for line in (text or "").split("\n")
+        near = {label for label, notices in licenses.TEMPLATES.items() for notice in notices.split("\n")
+                for line in (text or "").split("\n")
                 if len(set(brute.words(notice)) & set(brute.words(line))) >= 0.8 * len(set(brute.words(notice)))}
         assert set(r["labels"]) == near | set(r.base_labels)
     assert sum("apache-2.0" in r["labels"] for r in found.values()) == 2
@@ -118,10 +119,17 @@ def test_license_notices_wrapped_over_lines(spark):
 def test_license_notices_of_similar_licenses(spark):
     texts = ["Licensed under CC BY 4.0", "Licensed under CC\nBY-NC 4.0",
              "This work is licensed under a Creative Commons Attribution 4.0 International License",
-             "Licensed under the Mozilla License, Version 2.0"]
+             "Licensed under the Mozilla License, Version 2.0",
+             *(f"This work is licensed under a Creative Commons\nAttribution-{terms} 4.0 International License."
+               for terms in ("NonCommercial-ShareAlike", "NonCommercial-NoDerivatives", "NoDerivatives",
+                             "ShareAlike", "NonCommercial")),
+             "Licensed under CC BY-NC-ND 4.0", "Licensed under CC BY-SA 4.0.\n" + prose(30, 1)
+             + "\nLicensed under CC BY-NC 4.0"]
     found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r.doc_id: r["labels"] for r in found.collect()} == {
-        0: ["cc-by"], 1: ["cc-by", "cc-by-nc"], 2: [], 3: []}
+        0: ["cc-by"], 1: ["cc-by", "cc-by-nc"], 2: [], 3: [], 4: ["cc-by-nc-sa"], 5: ["cc-by-nc-nd"],
+        6: ["cc-by-nd"], 7: ["cc-by-sa"], 8: ["cc-by-nc"], 9: ["cc-by", "cc-by-nc-nd"],
+        10: ["cc-by", "cc-by-nc", "cc-by-sa"]}
 
 
 def test_simhash_groups_match_all_pairs(spark, docs, none):
