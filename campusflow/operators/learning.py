@@ -63,12 +63,13 @@ def purchase_journey(payment_fact: DataFrame, lms_fact: DataFrame) -> DataFrame:
         *place, *(merge[name](name).over(before).alias(f"old_{name}") for name in figures))
     bought = (line.select("*", *(x.over(today).alias(name) for name, x in figures.items()))
               .where("bought").join(days, place)
-              .select("stripe_event_id",
+              .select(F.col("stripe_event_id").alias("bought_id"),
                       *((F.col(x) + F.coalesce(f"old_{x}", F.lit(0))).alias(x)
                         for x in ("course_views", "discussion_views")),
                       F.least("first_look_at", "old_first_look_at").alias("first_look_at"),
                       F.greatest("last_look_at", "old_last_look_at").alias("last_look_at")))
-    return purchases.join(bought, "stripe_event_id", "left").select(
+    same = F.col("stripe_event_id").eqNullSafe(F.col("bought_id"))  # a payment may lack its id
+    return purchases.join(bought, same, "left").select(
         "stripe_event_id", "user_id", "course_id", F.col("at").alias("purchased_at"),
         F.coalesce("course_views", F.lit(0)).alias("course_views"),
         F.coalesce("discussion_views", F.lit(0)).alias("discussion_views"),

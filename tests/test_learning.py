@@ -121,3 +121,13 @@ def test_replay_equals_one_relay_with_the_wider_table(spark, data_dir, tmp_path)
         replay_published(spark, published, out, routes)
         sent = spark.read.parquet(out).groupBy("partition", "offset").agg(F.count("*").alias("n")).collect()
         assert {key(r): r.n for r in sent} == {k: 1 for k, r in again.items() if r.route != relay.ERROR_ROUTE}
+
+
+def test_purchase_without_an_id_keeps_its_looks(spark):
+    paid = spark.sql("select string(null) stripe_event_id, 7L user_id, 3L course_id, timestamp_seconds(500) created_at"
+                     " union all select 'evt_1', 7L, 4L, timestamp_seconds(500)")
+    looks = spark.sql("select 7L user_id, 3L course_id, 9L discussion_id, 'viewed' eventname,"
+                      " timestamp_seconds(440) created_at")
+    found = {r.stripe_event_id: (r.discussion_views, r.seconds_to_buy)
+             for r in learning.purchase_journey(paid, looks).collect()}
+    assert found == {None: (1, 60), "evt_1": (0, None)}
