@@ -36,6 +36,10 @@ def _other(v: Column) -> Column:
     ))
 
 
+# A message of the feed is known by these.
+POSITION = ("partition", "offset")
+
+
 def lms_rows(cleaned: DataFrame) -> DataFrame:
     return cleaned.filter(F.col("route") == LMS_ROUTE)
 
@@ -44,14 +48,14 @@ def payment_rows(cleaned: DataFrame) -> DataFrame:
     return cleaned.filter(F.col("route") == PAYMENT_ROUTE)
 
 
-def parse_lms_events(cleaned: DataFrame) -> DataFrame:
-    """The typed 19-field LMS record, keyed by ``partition, offset``.
+def parse_lms_events(cleaned: DataFrame, keys: tuple = POSITION) -> DataFrame:
+    """The typed 19-field LMS record after the columns ``keys`` of the feed.
 
     Strings are kept as sent (a non-string value is null), ids are the relay's integers,
     ``anonymous`` accepts 0/1 and false/true, ``other`` keeps ``username`` and
     ``sessionid``, and ``timecreated`` is a JSON number of epoch seconds.
     """
-    cols = [F.col("partition"), F.col("offset")]
+    cols = [F.col(k) for k in keys]
     for name in ("eventname", "component", "action", "target", "objecttable"):
         cols.append(json_string(field(name)).alias(name))
     cols.append(_cleaned_integer("objectid").alias("objectid"))
@@ -88,8 +92,8 @@ def rename_nested_field(struct_col: Column, name: str, new_name: str) -> Column:
     return struct_col.withField(new_name, struct_col.getField(name)).dropFields(name)
 
 
-def parse_payment_events(cleaned: DataFrame) -> DataFrame:
-    """The full nested payment record, keyed by ``partition, offset``.
+def parse_payment_events(cleaned: DataFrame, keys: tuple = POSITION) -> DataFrame:
+    """The full nested payment record after the columns ``keys`` of the feed.
 
     Parsed with the declared wire schema; the top-level ``created`` becomes a UTC
     timestamp (the charge's own ``created`` stays epoch seconds), ``eventname`` is the
@@ -97,10 +101,10 @@ def parse_payment_events(cleaned: DataFrame) -> DataFrame:
     """
     wire = F.from_json(F.col("value").cast("string"), schemas.PAYMENT_WIRE)
     parsed = payment_rows(cleaned).select(
-        "partition", "offset", "eventname", wire.alias("w"))
+        *keys, "eventname", wire.alias("w"))
     charge = rename_nested_field(F.col("w.data.object"), "order", "_order")
     return parsed.select(
-        "partition", "offset",
+        *keys,
         F.col("w.id").alias("id"),
         F.col("w.object").alias("object"),
         F.col("w.api_version").alias("api_version"),

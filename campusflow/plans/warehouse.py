@@ -338,6 +338,18 @@ def next_offsets(spark, root, read: DataFrame | None = None, previous: DataFrame
     return topics.next_offsets(read if read is not None else read_inbound(spark, root), previous)
 
 
+def routed_rows(cleaned: DataFrame, kind: str, keys: tuple = parse.POSITION) -> DataFrame:
+    """The rows that land for one route of the cleaned feed: ``lms``, ``payment`` or ``error``,
+    after the columns ``keys`` of the feed."""
+    if kind == "lms":
+        return parse.parse_lms_events(cleaned, keys)
+    if kind == "payment":
+        return parse.parse_payment_events(cleaned, keys)
+    return (cleaned.filter(F.col("route") == ERROR_ROUTE)
+            .select(*keys, "reason", F.to_json(F.col("cleaned")).alias("body"),
+                    F.col("value").alias("original"), "timestamp"))
+
+
 def _land(spark, root, kind: str, run_ts=None, previous=None, work=None,
           rows_per_file: int = landing.LANDING_ROWS_PER_FILE, source: dict | None = None) -> tuple[str, str]:
     """One landing run of a route; returns (landing folder, positions folder).
@@ -355,16 +367,7 @@ def _land(spark, root, kind: str, run_ts=None, previous=None, work=None,
     if not ends:
         return out, positions
     env = topics.scan_topic(spark, previous=previous, ends=ends, **topic)
-    cleaned = clean_messages(env)
-    if kind == "lms":
-        rows = parse.parse_lms_events(cleaned)
-    elif kind == "payment":
-        rows = parse.parse_payment_events(cleaned)
-    else:
-        rows = (cleaned.filter(F.col("route") == ERROR_ROUTE)
-                .select("partition", "offset", "reason",
-                        F.to_json(F.col("cleaned")).alias("body"),
-                        F.col("value").alias("original"), "timestamp"))
+    rows = routed_rows(clean_messages(env), kind)
     # A run is named by where it starts, so that a retry before the positions are saved
     # replaces its rows instead of landing them twice.
     starts = sorted((r["topic"], r["partition"], r["next_offset"]) for r in previous.collect()) if previous is not None else []
@@ -409,8 +412,8 @@ def load_raw_events(spark, kind: str, landed: str, warehouse: str, raw: str) ->
     """Load the committed landing runs of one route into its raw table, with the columns that
     the table declares, and archive them."""
     if kind == "lms":
-        schema = f"{LANDED_LMS_DDL}, date string, hour string"
-        transform = lambda rows: models.conform_raw_table(rows, schemas.LMS_EVENT)
+        schema = f"{LANDED_LMS_DDL}, run string, date string, hour string"
+        transform = lambda rows: models.conform_raw_table(rows, f"{schemas.LMS_EVENT}, run string")
     else:
         schema, transform = None, lambda rows: rows.drop("partition", "offset", "date", "hour")
     landing.load_committed_runs(spark, f"{landed}/{kind}", f"{landed}/positions-{kind}", raw,
@@ -486,6 +489,49 @@ def conformed_raw_tables(spark, root) -> dict:
 BUILD_ROWS_PER_FILE = 500_000
 
 
+STAGED = ("stg_course", "stg_category", "stg_enrol", "stg_discussion", "stg_user",
+          "stg_moodle_events", "stg_stripe_events")
+DIMENSIONS = ("dim_course", "dim_category", "dim_discussion", "dim_user", "dim_date")
+
+
+def rebuild_models(spark, root, wh: str) -> dict[str, DataFrame]:
+    """Copy the reference tables into the warehouse ``wh``, without credentials, and rebuild its
+    staging and dimension tables in full; returns the stored staging tables by name."""
+    raw, stg = f"{wh}/raw_layer", f"{wh}/staging_layer"
+    declared = {USERS: schemas.RAW_USER, COURSES: schemas.RAW_COURSE, CATEGORIES: schemas.RAW_CATEGORY,
+                ENROL_METHODS: schemas.RAW_ENROL, DISCUSSIONS: schemas.RAW_DISCUSSION}
+    ref = {}
+    for name, ddl in declared.items():
+        secret = schemas.CREDENTIAL_COLUMNS.get(name, ())
+        snapshot.snapshot_table(lambda n=name: read_table(spark, root, n), f"{raw}/{name}", secret)
+        ref[name] = models.conform_raw_table(spark.read.parquet(f"{raw}/{name}"), ddl, secret)
+    tables_io.materialize(models.stg_course(ref[COURSES]), f"{stg}/stg_course")
+    tables_io.materialize(models.stg_category(ref[CATEGORIES]), f"{stg}/stg_category")
+    tables_io.materialize(models.stg_enrol(ref[ENROL_METHODS]), f"{stg}/stg_enrol")
+    tables_io.materialize(models.stg_discussion(ref[DISCUSSIONS]), f"{stg}/stg_discussion")
+    tables_io.materialize(models.stg_user(ref[USERS]), f"{stg}/stg_user")
+    lms = tables_io.read_if_exists(spark, f"{raw}/moodle_events", schemas.LMS_EVENT)
+    if lms is not None:
+        (models.stg_lms_events(lms).withColumn("day", F.to_date("timecreated"))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{stg}/stg_moodle_events"))
+    payments = tables_io.read_if_exists(spark, f"{raw}/stripe_events")
+    if payments is not None:
+        (models.stg_payment_events(payments).withColumn("day", F.to_date("created"))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{stg}/stg_stripe_events"))
+    found = {n: tables_io.read_if_exists(spark, f"{stg}/{n}") for n in STAGED}
+    staged = {n: df.drop("day") for n, df in found.items() if df is not None}
+    dims = {
+        "dim_course": models.dim_course(staged["stg_course"]),
+        "dim_category": models.dim_category(staged["stg_category"]),
+        "dim_discussion": models.dim_discussion(staged["stg_discussion"]),
+        "dim_user": models.dim_user(staged["stg_user"]),
+        "dim_date": models.dim_date(spark, messages=read_inbound(spark, root).select("timestamp")),
+    }
+    for name, df in dims.items():
+        tables_io.materialize(df, f"{wh}/mart_layer/{name}")
+    return staged
+
+
 def build_warehouse(spark, root, run_ts=None, warehouse_root=None,
                     rows_per_file: int = BUILD_ROWS_PER_FILE, source: dict | None = None):
     """Daily build: land the routes from the saved positions, snapshot the reference tables,
@@ -498,74 +544,31 @@ def build_warehouse(spark, root, run_ts=None, warehouse_root=None,
     use_utc(spark)
     wh = warehouse_root or new_work_dir(spark, "warehouse")
     run_ts = run_ts or _default_run_ts(spark, root)
-    raw, stg, mart = f"{wh}/raw_layer", f"{wh}/staging_layer", f"{wh}/mart_layer"
+    raw, mart = f"{wh}/raw_layer", f"{wh}/mart_layer"
 
     # Land the three routes from the saved positions; positions are saved after the write.
     for kind in ("lms", "payment", "error"):
         previous = landing.last_positions(spark, f"{wh}/landing/positions-{kind}")
         _land(spark, root, kind, run_ts, previous, f"{wh}/landing", rows_per_file, source)
 
-    # Reference tables, credentials left out.
-    from campusflow.schemas import CREDENTIAL_COLUMNS
-    for name in REFERENCE_TABLES:
-        snapshot.snapshot_table(lambda n=name: read_table(spark, root, n), f"{raw}/{name}",
-                                CREDENTIAL_COLUMNS.get(name, ()))
-
-    # Raw event tables: each committed landing run loaded once, then archived.
     load_raw_events(spark, "lms", f"{wh}/landing", wh, f"{raw}/moodle_events")
     load_raw_events(spark, "payment", f"{wh}/landing", wh, f"{raw}/stripe_events")
-
-    # Staging and dimensions, rebuilt in full.
-    declared = {USERS: schemas.RAW_USER, COURSES: schemas.RAW_COURSE, CATEGORIES: schemas.RAW_CATEGORY,
-                ENROL_METHODS: schemas.RAW_ENROL, DISCUSSIONS: schemas.RAW_DISCUSSION}
-    ref = {n: models.conform_raw_table(spark.read.parquet(f"{raw}/{n}"), ddl, CREDENTIAL_COLUMNS.get(n, ()))
-           for n, ddl in declared.items()}
-    staged = {
-        "stg_course": models.stg_course(ref[COURSES]),
-        "stg_category": models.stg_category(ref[CATEGORIES]),
-        "stg_enrol": models.stg_enrol(ref[ENROL_METHODS]),
-        "stg_discussion": models.stg_discussion(ref[DISCUSSIONS]),
-        "stg_user": models.stg_user(ref[USERS]),
-    }
-    for name, df in staged.items():
-        tables_io.materialize(df, f"{stg}/{name}")
-    s = {n: spark.read.parquet(f"{stg}/{n}") for n in staged}
-    lms_raw = tables_io.read_if_exists(spark, f"{raw}/moodle_events", schemas.LMS_EVENT)
-    pay_raw = tables_io.read_if_exists(spark, f"{raw}/stripe_events")
-    if lms_raw is not None:
-        (models.stg_lms_events(lms_raw).withColumn("day", F.to_date("timecreated"))
-         .write.mode("overwrite").partitionBy("day").parquet(f"{stg}/stg_moodle_events"))
-    if pay_raw is not None:
-        (models.stg_payment_events(pay_raw).withColumn("day", F.to_date("created"))
-         .write.mode("overwrite").partitionBy("day").parquet(f"{stg}/stg_stripe_events"))
-    dims = {
-        "dim_course": models.dim_course(s["stg_course"]),
-        "dim_category": models.dim_category(s["stg_category"]),
-        "dim_discussion": models.dim_discussion(s["stg_discussion"]),
-        "dim_user": models.dim_user(s["stg_user"]),
-        "dim_date": models.dim_date(spark, messages=read_inbound(spark, root).select("timestamp")),
-    }
-    for name, df in dims.items():
-        tables_io.materialize(df, f"{mart}/{name}")
+    s = rebuild_models(spark, root, wh)
 
     # Facts: rows newer than each table's latest time, merged by key into touched days.
-    if lms_raw is not None:
-        fact = facts.fact_lms_events(
-            spark.read.parquet(f"{stg}/stg_moodle_events").drop("day"), s["stg_course"],
-            s["stg_category"])
+    if "stg_moodle_events" in s:
+        fact = facts.fact_lms_events(s["stg_moodle_events"], s["stg_course"], s["stg_category"])
         load_fact_incremental(spark, fact, f"{mart}/fact_moodle_events", "moodle_event_id",
                               LMS_CLUSTER, FACT_LMS_DDL, f"{wh}/_staging/fact_moodle_events",
                               key_has_day=True)
-    if pay_raw is not None:
-        fact = facts.fact_payments(
-            spark.read.parquet(f"{stg}/stg_stripe_events").drop("day"), s["stg_enrol"],
-            s["stg_course"])
+    if "stg_stripe_events" in s:
+        fact = facts.fact_payments(s["stg_stripe_events"], s["stg_enrol"], s["stg_course"])
         load_fact_incremental(spark, fact, f"{mart}/fact_stripe_events", "stripe_event_id",
                               PAYMENT_CLUSTER, FACT_PAYMENT_DDL, f"{wh}/_staging/fact_stripe_events")
 
     tables = [("raw_layer", n, f"{raw}/{n}") for n in (*REFERENCE_TABLES, "moodle_events", "stripe_events")]
-    tables += [("staging_layer", n, f"{stg}/{n}") for n in (*staged, "stg_moodle_events", "stg_stripe_events")]
-    tables += [("mart_layer", n, f"{mart}/{n}") for n in (*dims, "fact_moodle_events", "fact_stripe_events")]
+    tables += [("staging_layer", n, f"{wh}/staging_layer/{n}") for n in STAGED]
+    tables += [("mart_layer", n, f"{mart}/{n}") for n in (*DIMENSIONS, "fact_moodle_events", "fact_stripe_events")]
     found = [(layer, n, tables_io.read_if_exists(spark, p)) for layer, n, p in tables]
     counts = [df.agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(layer).alias("layer"), F.lit(n).alias("table"), "rows")

@@ -73,8 +73,8 @@ def load_committed_runs(spark: SparkSession, landing: str, positions: str, raw:
     """Append every committed landing run to the raw table exactly once; returns their names.
 
     Folders of runs without saved positions are left alone: the next landing replaces them.
-    Each run has a folder of its own in the raw table and is noted in ``loads`` when that is
-    complete, so a load that failed or stopped is repeated in place.  With ``archive``, the
+    All new runs are read together.  Each has a folder of its own in the raw table and is noted
+    in ``loads`` when that is complete, so a load that failed or stopped is repeated in place.  With ``archive``, the
     landed rows are copied there in large files, after which the many small landing files may
     expire.
     """
@@ -86,13 +86,15 @@ def load_committed_runs(spark: SparkSession, landing: str, positions: str, raw:
     if done is not None:
         runs = runs.join(done, "run", "left_anti")
     names = [r.run for r in runs.orderBy("number").collect()]  # one for each daily run
-    for run in names:
-        landed = read_if_exists(spark, f"{landing}/run={run}", schema)
-        if landed is not None:  # a run may find nothing to land
-            transform(landed).write.mode("overwrite").parquet(f"{raw}/run={run}")
-            if archive:
-                (landed.hint("rebalance").write.mode("overwrite").partitionBy("date", "hour")
-                 .option("partitionOverwriteMode", "static").parquet(f"{archive}/run={run}"))
-        (spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("loaded_at"))
-         .write.mode("append").parquet(loads))
+    landed = read_if_exists(spark, landing, schema) if names else None
+    if landed is not None:  # a run may find nothing to land
+        landed = landed.withColumn("run", F.col("run").cast("string")).where(F.col("run").isin(names))
+        (transform(landed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run").parquet(raw))
+        if archive:
+            (landed.hint("rebalance", "run", "date", "hour").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("run", "date", "hour").parquet(archive))
+    if names:
+        (spark.createDataFrame([(n,) for n in names], "run string")
+         .select("run", F.current_timestamp().alias("loaded_at")).coalesce(1).write.mode("append").parquet(loads))
     return names
