@@ -512,11 +512,11 @@ def rebuild_models(spark, root, wh: str) -> dict[str, DataFrame]:
     tables_io.materialize(models.stg_user(ref[USERS]), f"{stg}/stg_user")
     lms = tables_io.read_if_exists(spark, f"{raw}/moodle_events", schemas.LMS_EVENT)
     if lms is not None:
-        (models.stg_lms_events(lms).withColumn("day", F.to_date("timecreated"))
+        (tables_io.in_even_parts(models.stg_lms_events(lms).withColumn("day", F.to_date("timecreated")), "day")
          .write.mode("overwrite").partitionBy("day").parquet(f"{stg}/stg_moodle_events"))
     payments = tables_io.read_if_exists(spark, f"{raw}/stripe_events")
     if payments is not None:
-        (models.stg_payment_events(payments).withColumn("day", F.to_date("created"))
+        (tables_io.in_even_parts(models.stg_payment_events(payments).withColumn("day", F.to_date("created")), "day")
          .write.mode("overwrite").partitionBy("day").parquet(f"{stg}/stg_stripe_events"))
     found = {n: tables_io.read_if_exists(spark, f"{stg}/{n}") for n in STAGED}
     staged = {n: df.drop("day") for n, df in found.items() if df is not None}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions.time import LOCAL_TZ
-from campusflow.sources.tables_io import read_if_exists
+from campusflow.sources.tables_io import in_even_parts, read_if_exists
 
 LANDING_ROWS_PER_FILE = 10
 
@@ -89,7 +89,7 @@ def load_committed_runs(spark: SparkSession, landing: str, positions: str, raw:
     landed = read_if_exists(spark, landing, schema) if names else None
     if landed is not None:  # a run may find nothing to land
         landed = landed.withColumn("run", F.col("run").cast("string")).where(F.col("run").isin(names))
-        (transform(landed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (in_even_parts(transform(landed), "run").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run").parquet(raw))
         if archive:
             (landed.hint("rebalance", "run", "date", "hour").write.mode("overwrite")

@@ -14,6 +14,16 @@ def materialize(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def in_even_parts(df: DataFrame, by: str, parts: int = 16) -> DataFrame:
+    """Deal rows out evenly for a write partitioned by ``by``, which sorts the rows of each task.
+
+    A scan task may read so many small or well compressed files that its rows don't fit its memory.
+    Rows with the same ``by`` go to at most ``parts`` tasks, or more where these would be large.
+    """
+    return (df.withColumn("_part", F.monotonically_increasing_id() % parts)
+            .hint("rebalance", by, "_part").drop("_part"))
+
+
 def write_clustered(df: DataFrame, path: str, day_col: str, cluster_by: tuple,
                     mode: str = "overwrite") -> None:
     """Write a fact partitioned by day and sorted by ``cluster_by`` inside each day.

@@ -203,3 +203,20 @@ def test_daily_build_twice(spark, data_dir):
     assert first["moodle_events"] == first["stg_moodle_events"] == first["fact_moodle_events"]
     parsed = warehouse.raw_lms_events(spark, f"{data_dir}/sf0.001").agg(F.count("*")).first()[0]
     assert first["moodle_events"] == parsed
+
+
+def test_a_large_run_is_loaded_in_even_parts(spark, tmp_path):
+    """One scan task may read far more rows than it can sort."""
+    landed, positions, raw = (str(tmp_path / n) for n in ("landed", "positions", "raw"))
+    spark.range(0, 20000, 1, 1).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text")).write.parquet(
+        f"{landed}/run=a/date=2026-03-05/hour=07")
+    landing.commit_run(spark.createDataFrame([("t", 0, 20000)], "topic string, partition int, next_offset bigint"),
+                       positions, "a", 0)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # a small run stands for a large one
+    try:
+        landing.load_committed_runs(spark, landed, positions, raw, str(tmp_path / "loads"), None)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    loaded = spark.read.parquet(raw)
+    assert loaded.count() == loaded.select("id").distinct().count() == 20000
+    assert loaded.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 20000
