@@ -13,11 +13,8 @@ def run_event_store(env: DataFrame, path: str, checkpoint: str, trigger: dict |
 
     Every batch makes folders of its own, so the trigger should be minutes rather than seconds."""
     def add(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            add_batch(batch, path, batch_id)
-        finally:
-            batch.unpersist()
+        # Not cached: a task would read back its whole split unpacked, many times its size on disk.
+        add_batch(batch, path, batch_id)
 
     return (env.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 minutes"})).start())

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from campusflow.operators import enrich, metrics, minutes, parse, relay
 from campusflow.plans import live
+from campusflow.sources import event_store
 from campusflow.sources.event_store import add_messages, open_store
+from campusflow.sources.topics import stream_topic
+from campusflow.streaming import event_stream
 from tests.conftest import COURSE_VIEWED, DISCUSSION_VIEWED, LOGIN, T0, envelope, lms, payment
 
 COURSES = "id long, format string, fullname string"
@@ -91,3 +94,19 @@ def test_trailing_counts_open_few_days(spark, data_dir, capsys):
     live.course_views(spark, f"{data_dir}/sf0.01").explain("formatted")
     plan = capsys.readouterr().out
     assert "PartitionFilters" in plan and "(day" in plan and "GreaterThanOrEqual(minute" in plan
+
+
+def test_streamed_batches_are_not_cached(spark, tmp_path, monkeypatch):
+    """A cached batch is read back unpacked, a whole input split by each task."""
+    envelope(spark, [(0, 0, lms(COURSE_VIEWED, 1, T0, courseid=5), T0)]).write.parquet(str(tmp_path / "feed"))
+    cached = []
+
+    def add(batch, path, batch_id):
+        cached.append(batch.storageLevel.useMemory or batch.storageLevel.useDisk)
+        event_store.add_batch(batch, path, batch_id)
+
+    monkeypatch.setattr(event_stream, "add_batch", add)
+    event_stream.run_event_store(stream_topic(spark, str(tmp_path / "feed")), str(tmp_path / "store"),
+                                 str(tmp_path / "checkpoint"), {"availableNow": True}).awaitTermination()
+    assert cached == [False]
+    assert open_store(spark, str(tmp_path / "store")).lms_events().count() == 1
