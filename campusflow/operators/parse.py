@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from campusflow import schemas
 from campusflow.functions.json_values import (
     MAX_EPOCH_SECONDS, is_json_object, json_epoch_seconds, json_flag, json_number, json_string, json_text)
+from campusflow.functions.plan import in_short_methods
 from campusflow.operators.relay import LMS_ROUTE, PAYMENT_ROUTE
 
 _LMS_STRINGS = ("eventname", "component", "action", "target", "objecttable", "crud")
@@ -66,7 +67,7 @@ def parse_lms_events(cleaned: DataFrame, keys: tuple = POSITION) -> DataFrame:
     cols += [
         json_flag(field("anonymous")).alias("anonymous"),
         _other(field("other")).alias("other"),
-        json_epoch_seconds(field("timecreated")).alias("timecreated"),
+        in_short_methods(json_epoch_seconds(field("timecreated"))).alias("timecreated"),
         json_string(field("host")).alias("host"),
         json_string(field("extra")).alias("extra"),
     ]
