@@ -31,3 +31,17 @@ def test_a_repeated_task_replaces_its_files(spark, tmp_path):
     assert found.dtypes == rows.dtypes
     assert sorted(found.collect()) == sorted(rows.collect())
     assert len(found.inputFiles()) == 12
+
+
+def test_small_files_are_opened_only_for_the_archive(spark, data_dir, tmp_path):
+    work, read_from = str(tmp_path), []
+    warehouse._land(spark, f"{data_dir}/sf0.001", "payment", None, None, work)
+
+    def transform(rows):
+        read_from.extend(rows.inputFiles())
+        return rows
+
+    landing.load_committed_runs(spark, f"{work}/payment", f"{work}/positions-payment", f"{work}/raw",
+                                f"{work}/loads", None, f"{work}/archive", transform)
+    assert len(read_from) == 1 and "/archive/" in read_from[0]
+    assert spark.read.parquet(f"{work}/raw").count() == spark.read.parquet(f"{work}/payment").count() > 0
