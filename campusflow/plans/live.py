@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.time import DEFAULT_HORIZON_SECONDS, LOCAL_TZ, to_ts
 from campusflow.operators import enrich, metrics, minutes, presence, timelines
-from campusflow.operators.relay import COURSE_VIEWED, DISCUSSION_VIEWED
+from campusflow.operators.relay import COURSE_VIEWED, DISCUSSION_VIEWED, ENVELOPE_COLUMNS
 from campusflow.plans.feed import _EPOCH_SQL, _ROUTABLE_BODIES_SQL
 from campusflow.session import new_work_dir, use_utc
 from campusflow.sources.event_store import EventStore, add_messages, open_store
 from campusflow.sources.tables import (
-    COURSES, DISCUSSIONS, ENROL_METHODS, INBOUND, USERS, read_inbound, read_table, table_files)
+    COURSES, DISCUSSIONS, ENROL_METHODS, INBOUND, USERS, read_table, table_files)
 
 # Stores of this session: (application, data root) -> (store path, state of the feed's files).
 _STORES: dict[tuple[str, str], tuple[str, tuple]] = {}
@@ -36,7 +36,7 @@ def event_store(spark: SparkSession, root: str) -> EventStore:
         return open_store(spark, path)
     if path is None or not spark.read.parquet(f"{path}/files").subtract(files).isEmpty():
         path = new_work_dir(spark, "events")
-    store = add_messages(read_inbound(spark, root), path)
+    store = add_messages(read_table(spark, root, INBOUND).select(*ENVELOPE_COLUMNS), path)
     files.write.mode("overwrite").parquet(f"{path}/files")
     _STORES[key] = path, state
     return store

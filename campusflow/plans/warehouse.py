@@ -16,7 +16,7 @@ from campusflow.session import new_work_dir, use_utc
 from campusflow.sources import landing, snapshot, tables_io, topics
 from campusflow.sources.tables import (
     CATEGORIES, COURSES, DISCUSSIONS, ENROL_METHODS, INBOUND, REFERENCE_TABLES, USERS,
-    read_inbound, read_table, table_path)
+    read_inbound, read_table, share_out, table_path)
 
 FACT_LMS_DDL = ("moodle_event_id string, user_id bigint, course_id bigint, discussion_id bigint, "
                 "category_id bigint, eventname string, created_at timestamp, date_key date")
@@ -368,7 +368,7 @@ def _land(spark, root, kind: str, run_ts=None, previous=None, work=None,
         return out, positions
     env = topics.scan_topic(spark, previous=previous, ends=ends, **topic)
     if rows_per_file < landing.SMALL_FILE:
-        env = landing.share_out(env)
+        env = share_out(env)
     rows = routed_rows(clean_messages(env), kind)
     # A run is named by where it starts, so that a retry before the positions are saved
     # replaces its rows instead of landing them twice.

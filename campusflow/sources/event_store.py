@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from campusflow.functions.time import utc_date
 from campusflow.operators import minutes, parse, relay
 from campusflow.sources import topics
+from campusflow.sources.tables import share_out
 from campusflow.sources.tables_io import read_if_exists
 
 LMS_FIELDS = ("eventname string, action string, userid bigint, courseid bigint, objectid bigint, "
@@ -83,7 +84,7 @@ def add_messages(env: DataFrame, path: str) -> EventStore:
     ends = topics.fix_end_positions(env)  # one row a partition
     if not ends:
         return store
-    _write_run(topics.before_end(env, ends), store, run)
+    _write_run(share_out(topics.before_end(env, ends)), store, run)
 
     read = spark.createDataFrame([(t, p, e) for (t, p), e in ends.items()],
                                  "topic string, partition int, next_offset bigint")

@@ -41,13 +41,6 @@ def write_sized_files(df: DataFrame, path: str, rows_per_file: int = LANDING_ROW
     writer.parquet(path)
 
 
-def share_out(df: DataFrame) -> DataFrame:
-    """Deal the messages of a few large files out over all cores, as parsing them and writing many
-    small files takes far longer than moving them."""
-    tasks = 4 * df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(tasks) if df.rdd.getNumPartitions() < tasks else df
-
-
 def write_small_files(df: DataFrame, folder: str, rows_per_file: int) -> None:
     """Add Parquet files of at most ``rows_per_file`` rows each to a mounted folder.
 
