@@ -112,11 +112,10 @@ def test_streamed_batches_are_not_cached(spark, tmp_path, monkeypatch):
     assert open_store(spark, str(tmp_path / "store")).lms_events().count() == 1
 
 
-def test_messages_are_parsed_in_even_tasks(spark, data_dir, tmp_path, monkeypatch):
+def test_messages_are_parsed_in_even_tasks(spark, feed, tmp_path, monkeypatch):
     """With a file more than cores, one core would parse two and the others wait."""
     cores, parsed = spark.sparkContext.defaultParallelism, []
-    (spark.read.parquet(f"{data_dir}/sf0.001/inbound_messages.parquet").repartition(cores + 1)
-     .write.parquet(str(tmp_path / "inbound_messages.parquet")))
+    feed.repartition(cores + 1).write.parquet(str(tmp_path / "inbound_messages.parquet"))
     write = event_store._write_run
 
     def write_run(env, *rest):

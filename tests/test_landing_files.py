@@ -1,16 +1,25 @@
 """Landing in files of a few rows."""
 
-from collections import Counter
-
+import pytest
 from pyspark.sql import functions as F
 
 from campusflow.operators import relay
 from campusflow.plans import warehouse
 from campusflow.sources import landing, tables
+from tests.conftest import COURSE_VIEWED, T0, envelope, lms, payment
+
+
+@pytest.fixture(scope="module")
+def root(spark, tmp_path_factory):
+    """One file of messages made up for the test."""
+    folder = str(tmp_path_factory.mktemp("feed"))
+    rows = [(0, n, payment(f"e{n}", T0 + n, 100) if n % 3 == 0 else lms(COURSE_VIEWED, n % 7, T0 + n, 5), T0 + n)
+            for n in range(900)]
+    envelope(spark, rows).coalesce(1).write.parquet(f"{folder}/inbound_messages.parquet")
+    return folder
 
 
-def test_one_large_file_is_landed_by_many_tasks(spark, data_dir, tmp_path):
-    root = f"{data_dir}/sf0.001"
+def test_one_large_file_is_landed_by_many_tasks(spark, root, tmp_path):
     for _ in range(2):  # a second attempt at the same run replaces the first
         out, _ = warehouse._land(spark, root, "lms", None, None, str(tmp_path))
     landed = landing.read_landed(spark, out, warehouse.LANDED_LMS_DDL).drop("date", "hour")
@@ -18,7 +27,7 @@ def test_one_large_file_is_landed_by_many_tasks(spark, data_dir, tmp_path):
     assert landed.exceptAll(parsed).isEmpty() and parsed.exceptAll(landed).isEmpty()
     sizes = landed.groupBy(F.input_file_name().alias("file")).count().collect()
     assert max(r["count"] for r in sizes) == landing.LANDING_ROWS_PER_FILE
-    tasks = Counter(r["file"].rsplit("/", 1)[1].split("-")[1] for r in sizes)
+    tasks = {r["file"].rsplit("/", 1)[1].split("-")[1] for r in sizes}
     assert len(tasks) >= spark.sparkContext.defaultParallelism
 
 
@@ -33,9 +42,9 @@ def test_a_repeated_task_replaces_its_files(spark, tmp_path):
     assert len(found.inputFiles()) == 12
 
 
-def test_small_files_are_opened_only_for_the_archive(spark, data_dir, tmp_path):
+def test_small_files_are_opened_only_for_the_archive(spark, root, tmp_path):
     work, read_from = str(tmp_path), []
-    warehouse._land(spark, f"{data_dir}/sf0.001", "payment", None, None, work)
+    warehouse._land(spark, root, "payment", None, None, work)
 
     def transform(rows):
         read_from.extend(rows.inputFiles())
