@@ -356,7 +356,7 @@ def _land(spark, root, kind: str, run_ts=None, previous=None, work=None,
 
     ``source`` takes the arguments of ``topics.scan_topic`` that name another topic than the
     feed of ``root``, such as ``source``, ``fmt``, ``options`` and ``partitions`` for Kafka."""
-    from campusflow.operators.relay import clean_messages
+    from campusflow.operators.relay import clean_messages, may_take
     use_utc(spark)
     run_ts = run_ts or _default_run_ts(spark, root)
     work = work or new_work_dir(spark, f"landing-{kind}")
@@ -366,7 +366,7 @@ def _land(spark, root, kind: str, run_ts=None, previous=None, work=None,
     ends = topics.fix_end_positions(topics.scan_topic(spark, previous=previous, **topic))
     if not ends:
         return out, positions
-    env = topics.scan_topic(spark, previous=previous, ends=ends, **topic)
+    env = topics.scan_topic(spark, previous=previous, ends=ends, **topic).where(may_take(kind))
     if rows_per_file < landing.SMALL_FILE:
         env = share_out(env)
     rows = routed_rows(clean_messages(env), kind)

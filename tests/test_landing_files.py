@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from campusflow.operators import relay
 from campusflow.plans import warehouse
 from campusflow.sources import landing, tables
-from tests.conftest import COURSE_VIEWED, T0, envelope, lms, payment
+from tests.conftest import COURSE_VIEWED, T0, body, envelope, lms, payment
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +54,25 @@ def test_small_files_are_opened_only_for_the_archive(spark, root, tmp_path):
                                 f"{work}/loads", None, f"{work}/archive", transform)
     assert len(read_from) == 1 and "/archive/" in read_from[0]
     assert spark.read.parquet(f"{work}/raw").count() == spark.read.parquet(f"{work}/payment").count() > 0
+
+
+def test_only_messages_that_can_land_are_parsed(spark, tmp_path, monkeypatch):
+    """Event names may be written with escaped characters; all messages are made up for the test."""
+    paid, viewed = body(payment("e1", T0, 100)), body(lms(COURSE_VIEWED, 1, T0, 5))
+    bodies = [paid, paid.replace(b"charge.", b"\\u0063harge."), viewed, viewed.replace(b"course_", b"\\u0063ourse_"),
+              viewed.replace(b"course_viewed", b"course_deleted"), b"not JSON", None]
+    envelope(spark, [(0, n, value, T0 + n) for n, value in enumerate(bodies)]).write.parquet(
+        f"{tmp_path}/inbound_messages.parquet")
+    parsed, clean = {}, relay.clean_messages
+
+    def clean_messages(env):
+        parsed[kind] = {r["offset"] for r in env.collect()}
+        return clean(env)
+
+    monkeypatch.setattr(relay, "clean_messages", clean_messages)
+    landed = {}
+    for kind in ("payment", "lms", "error"):
+        out, _ = warehouse._land(spark, str(tmp_path), kind, None, None, f"{tmp_path}/{kind}")
+        landed[kind] = {r["offset"] for r in spark.read.parquet(out).collect()}
+    assert landed == {"payment": {0, 1}, "lms": {2, 3}, "error": {4, 5, 6}}
+    assert parsed == {"payment": {0, 1, 3}, "lms": {1, 2, 3}, "error": set(range(7))}
