@@ -176,21 +176,17 @@ def vocabulary(counts: DataFrame, size: int = 30_000, least: int | None = None)
                       parent, right, odds, keys, np.log(n / after) if len(n) else n)
 
 
-def _add_rows(into: np.ndarray, squares: np.ndarray, seen: np.ndarray, at: np.ndarray,
-              slope: np.ndarray, rate: float) -> None:
-    """Adagrad step for the rows ``at``, which may repeat; ``seen`` counts them."""
-    order = np.argsort(at)
-    rows = at.take(order)
-    starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-    total = np.add.reduceat(slope.take(order, axis=0), starts)
-    rows = rows[starts]
-    seen[rows] += np.diff(starts, append=len(at))
-    squares[rows] += np.einsum("ij,ij->i", total, total) / total.shape[1]
-    into[rows] -= total * (rate / np.sqrt(squares[rows] + 1e-8))[:, None]
+def _runs(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal ``rows`` starts, and its length."""
+    new = np.empty(len(rows) + 1, bool)
+    new[:1] = new[-1:] = True
+    np.not_equal(rows[1:], rows[:-1], out=new[1:-1])
+    edges = np.flatnonzero(new)
+    return edges[:-1], edges[1:] - edges[:-1]
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(z, -80, 80)))
+    return 1 / (1 + np.exp(np.minimum(-z, 80)))
 
 
 def _log_sigmoid(z: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -217,6 +213,32 @@ class WindowNetwork:
         self.weights[:words.size, :-1] = rng.normal(0, 0.3, (words.size, hidden))
         self.weights[self.nodes:self.offsets, -1] = words.odds
         self.weights[self.offsets:, :-1] = rng.normal(0, 1, (len(OFFSETS), hidden))
+        self._find_ways()
+
+    def _find_ways(self) -> None:
+        """The way from the root to each code: rows of inner nodes and sides taken, all in one
+        piece.  A code's way is from ``first`` to ``last``, below the top from ``low``.  In the order
+        ``rank`` of the leaves, codes below the same node are neighbours; a way of more than the 64
+        choices that it can tell apart would take a corpus of over 10**13 words."""
+        words, root = self.words, len(self.words.parent) - 1
+        at = node = np.arange(words.size)
+        key, length, steps = np.zeros(words.size, np.uint64), np.zeros(words.size, int), []
+        while len(at := at[on := node != root]):
+            node = node[on]
+            up, right = words.parent[node], words.right[node]
+            key[at] = key[at] >> np.uint64(1) | right.astype(np.uint64) << np.uint64(63)
+            length[at] += 1
+            steps.append((at, up + self.nodes - words.size, right))
+            node = up
+        self.last = np.cumsum(length)
+        self.first = self.last - length
+        self.low = self.first.copy()
+        self.rows, self.sides = np.zeros(length.sum(), np.int32), np.zeros(length.sum(), bool)
+        for i, (at, rows, right) in enumerate(steps, 1):
+            self.rows[self.last[at] - i], self.sides[self.last[at] - i] = rows, right
+            self.low[at] += rows >= self.top
+        self.rank = np.empty(words.size, np.int32)
+        self.rank[np.argsort(key)] = np.arange(words.size)
 
     def hidden(self, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Inputs of a line of codes, and hidden values of all but its first and last ``GAP``."""
@@ -236,69 +258,84 @@ class WindowNetwork:
             self.space = np.empty((len(hidden), self.offsets - self.top), np.float32)
         return np.matmul(hidden, self.weights[self.top:self.offsets].T, out=self.space[:len(hidden)])
 
-    def choices(self, codes: np.ndarray) -> tuple[list[tuple[np.ndarray, ...]], tuple[np.ndarray, ...]]:
-        """The way of each code to the root: places in ``codes``, rows of inner nodes, and sides
-        taken.  Below the top by level, then the top in one piece.  Totals, and with them row
-        numbers, rise towards the root."""
-        shift = self.nodes - self.words.size
-        root = len(self.words.parent) - 1
-        at, node, low, top = np.arange(len(codes)), codes, [], []
-        up = self.words.parent.take(node)
-        ends = []
+    def choices_at_top(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The choices at top nodes on the way to ``codes``: places in ``at_top``, as one
+        array, and sides taken.  Places rise with those in ``codes``."""
+        first = self.first.take(codes)
+        n = self.low.take(codes) - first
+        ends = np.cumsum(n)
+        way = np.arange(ends[-1]) + np.repeat(first - ends + n, n)
+        width = self.offsets - self.top
+        return self.rows.take(way) + np.repeat(np.arange(len(codes)) * width - self.top, n), self.sides.take(way)
+
+    def choices_below(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The choices below the top by level, from above: places in ``codes``, rows of inner
+        nodes, and sides taken.  A node is in one level only."""
+        way, last = self.low.take(codes), self.last.take(codes)
+        at = np.flatnonzero(way < last)
+        way, last = way[at], last[at]
         while len(at):
-            deep = up + shift < self.top
-            ends.append((at[~deep], node[~deep]))
-            at, node, up = at[deep], node[deep], up[deep]
-            low.append((at, up + shift, self.words.right.take(node)))
-            node, up = up, self.words.parent.take(up)
-        at, node = (np.concatenate(x) for x in zip(*ends)) if ends else (at, node)
-        while len(at := at[on := node != root]):
-            node = node[on]
-            up = self.words.parent.take(node)
-            top.append((at, up + shift, self.words.right.take(node)))
-            node = up
-        empty = np.zeros(0, int), np.zeros(0, int), np.zeros(0, bool)
-        return low[:-1], tuple(np.concatenate(x) for x in zip(empty, *top))
+            yield at, self.rows.take(way), self.sides.take(way)
+            way = way + 1
+            on = np.flatnonzero(way < last)
+            at, way, last = at.take(on), way.take(on), last.take(on)
 
     def log_likelihood(self, line: np.ndarray) -> np.ndarray:
         """Log-probability of each code of ``line`` but the first and last ``GAP``; 0 for blanks."""
         _, hidden = self.hidden(line)
         inner = line[GAP:-GAP]
+        out = np.zeros(len(inner))
         real = np.flatnonzero(inner != self.words.size)
-        hidden, found = hidden.take(real, axis=0), np.zeros(len(real))
-        low, (at, rows, right) = self.choices(inner[real])
-        z = self.at_top(hidden).ravel().take(at * (self.offsets - self.top) + rows - self.top)
-        found += np.bincount(at, _log_sigmoid(z, right), len(real))
-        for at, rows, right in low:
+        if not len(real):
+            return out
+        real = real[np.argsort(self.rank.take(inner[real]))]
+        hidden, codes = hidden.take(real, axis=0), inner[real]
+        place, right = self.choices_at_top(codes)
+        z = self.at_top(hidden).ravel().take(place)
+        found = np.bincount(place // (self.offsets - self.top), _log_sigmoid(z, right), len(real))
+        for at, rows, right in self.choices_below(codes):
             z = np.einsum("ij,ij->i", hidden.take(at, axis=0), self.weights.take(rows, axis=0))
             found[at] += _log_sigmoid(z, right)
-        out = np.zeros(len(inner))
         out[real] = found
         return out
 
     def learn(self, line: np.ndarray, squares: np.ndarray, seen: np.ndarray, rate: float) -> None:
-        """One step towards all codes of ``line`` but the first and last ``GAP``."""
+        """One Adagrad step towards all codes of ``line`` but the first and last ``GAP``.  ``seen``
+        counts how often each row took part.
+
+        Codes are taken in the order of the tree's leaves, so that the slopes of a node are
+        neighbours and can be added up where they are."""
         inputs, hidden = self.hidden(line)
         inner = line[GAP:-GAP]
         real = np.flatnonzero(inner != self.words.size)
         if not len(real):
             return
-        active = hidden.take(real, axis=0)
-        low, (at, rows, right) = self.choices(inner[real])
-        top = self.weights[self.top:self.offsets]
-        place = at * len(top) + rows - self.top
+
+        def move(rows: np.ndarray, slope: np.ndarray, times: np.ndarray | int) -> None:
+            seen[rows] += times
+            total = squares.take(rows) + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+            squares[rows] = total
+            slope *= (rate / np.sqrt(total + 1e-8))[:, None]
+            self.weights[rows] = self.weights.take(rows, axis=0) - slope
+
+        real = real[np.argsort(self.rank.take(inner[real]))]
+        active, codes = hidden.take(real, axis=0), inner[real]
+        place, right = self.choices_at_top(codes)
         error = self.at_top(active)
         wrong = _sigmoid(error.ravel().take(place)) - right
         error.fill(0)
         error.ravel()[place] = wrong
-        back = error @ top
-        changed, slopes = [np.arange(self.top, self.offsets)], [error.T @ active]
-        for at, rows, right in low:
+        back = error @ self.weights[self.top:self.offsets]
+        move(np.arange(self.top, self.offsets), error.T @ active, 1)
+        for at, rows, right in self.choices_below(codes):
             before, node = active.take(at, axis=0), self.weights.take(rows, axis=0)
             error = (_sigmoid(np.einsum("ij,ij->i", before, node)) - right).astype(np.float32)[:, None]
-            back[at] += error * node
-            changed.append(rows)
-            slopes.append(error * before)
+            node *= error
+            node += back.take(at, axis=0)
+            back[at] = node
+            before *= error
+            starts, times = _runs(rows)
+            move(rows.take(starts), np.add.reduceat(before, starts), times)
         slope = np.zeros_like(hidden)
         slope[real] = back * (1 - active ** 2)
         change, turn = np.zeros_like(inputs), np.empty((len(OFFSETS), inputs.shape[1]), np.float32)
@@ -306,11 +343,12 @@ class WindowNetwork:
             part = slice(GAP + o, GAP + o + len(slope))
             change[part] += slope * self.weights[self.offsets + i]
             turn[i] = np.einsum("ij,ij->j", slope, inputs[part])
-        words = np.flatnonzero(line != self.words.size)
-        changed += [line[words], np.arange(self.offsets, len(self.weights))]
-        slopes += [change.take(words, axis=0), turn]
-        _add_rows(self.weights, squares, seen, np.concatenate(changed).astype(np.int32),
-                  np.concatenate(slopes), rate)
+        order = np.argsort(line)
+        rows = line[order]
+        rows = rows[:np.searchsorted(rows, self.words.size)]  # blanks, which come last, stay as they are
+        starts, times = _runs(rows)
+        move(rows.take(starts), np.add.reduceat(change.take(order[:len(rows)], axis=0), starts), times)
+        move(np.arange(self.offsets, len(self.weights)), turn, 1)
 
 
 def _line(codes: np.ndarray, sizes: np.ndarray, blank: int) -> tuple[np.ndarray, np.ndarray]:
